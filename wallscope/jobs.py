@@ -323,3 +323,180 @@ def user_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return features.user_feature_table(
         t.posts, t.comments, t.likes, t.friends, t.followers, t.group_subs, t.group_profiles, t.lexicon
     )
+
+
+# --- all source jobs, written and resumable ----------------------------------
+
+MANIFEST_SCHEMA = "table_name STRING, path STRING, rows BIGINT"
+
+# The seventeen original feature jobs, in the order they are written.
+SOURCE_JOBS = [
+    "user_activity_counts",
+    "user_network_counts",
+    "profile_media_counters",
+    "incoming_comments_per_post",
+    "incoming_comments_stats",
+    "incoming_likes_per_item",
+    "incoming_likes_stats",
+    "posts_per_author",
+    "group_openness_counts",
+    "reposts_subscribed",
+    "reposts_unsubscribed",
+    "friend_edges_by_owner_status",
+    "friend_comment_stats",
+    "friend_like_stats",
+    "follower_comment_stats",
+    "follower_like_stats",
+    "emoji_sentiment_by_user",
+]
+
+
+def _completed(spark: SparkSession, manifest: str) -> dict[str, tuple[str, int]]:
+    """Tables recorded as complete: name -> (path, rows). At most one entry per job."""
+    from wallscope.sources.storage import try_read
+
+    done: dict[str, tuple[str, int]] = {}
+    m = try_read(spark, manifest, MANIFEST_SCHEMA)
+    if m is None:
+        return done
+    for row in m.orderBy("table_name", "path").collect():
+        done.setdefault(row["table_name"], (row["path"], row["rows"]))
+    return done
+
+
+def all_feature_tables_into(
+    spark: SparkSession, root: str, out: str, only: list[str] | None = None
+) -> DataFrame:
+    """Write every source job's result as its own Parquet table under ``out``.
+
+    A table counts as complete once its row is in ``out/_manifest``; the row
+    is appended only after the table's files are committed. A rerun skips
+    complete tables and writes the others to new attempt folders, so an
+    interrupted write is never read, nothing complete is overwritten, and
+    no row is lost or duplicated. ``incoming_likes_stats`` reads the written
+    ``incoming_likes_per_item`` table. ``only`` limits the run to some jobs.
+
+    Returns one row per completed job: ``table_name`` and ``rows`` written.
+    """
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    manifest = f"{out}/_manifest"
+    done = _completed(spark, manifest)
+    t = Tables(spark, root)
+    for name in SOURCE_JOBS:
+        if name in done or (only is not None and name not in only):
+            continue
+        if name == "incoming_likes_stats":
+            if "incoming_likes_per_item" not in done:
+                raise RuntimeError("incoming_likes_stats needs the written incoming_likes_per_item table")
+            result = engagement.incoming_likes_stats(reload_table(spark, done["incoming_likes_per_item"][0]))
+        else:
+            result = globals()[name](spark, t.root)
+        path = f"{out}/{name}/attempt-{uuid.uuid4().hex}"
+        write_new_table(result, path)
+        rows = reload_table(spark, path).count()
+        spark.createDataFrame([(name, path, rows)], MANIFEST_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(manifest)
+        done[name] = (path, rows)
+    return (
+        spark.read.schema(MANIFEST_SCHEMA)
+        .parquet(manifest)
+        .groupBy("table_name")
+        .agg(F.min_by("rows", "path").alias("rows"))
+    )
+
+
+def all_feature_tables(spark: SparkSession, root: str) -> DataFrame:
+    return all_feature_tables_into(spark, root, fresh_dir(spark, "feature_tables"))
+
+
+# --- streams over the table files --------------------------------------------
+
+
+def _stream_sources(root: str, tables: list[str]):
+    from wallscope.streaming.incremental import StreamSources
+
+    return StreamSources.from_table_files(root, tables)
+
+
+def incoming_likes_stream(spark: SparkSession, root: str) -> DataFrame:
+    from wallscope.streaming import incremental
+
+    return incremental.incoming_likes_stream(
+        spark, _stream_sources(root, ["wall_likes"]), fresh_dir(spark, "incoming_likes_stream")
+    )
+
+
+def incoming_comments_stream(spark: SparkSession, root: str) -> DataFrame:
+    from wallscope.streaming import incremental
+
+    return incremental.incoming_comments_stream(
+        spark, _stream_sources(root, ["wall_comments"]), fresh_dir(spark, "incoming_comments_stream")
+    )
+
+
+def emoji_sentiment_stream(spark: SparkSession, root: str) -> DataFrame:
+    from wallscope.streaming import incremental
+
+    return incremental.emoji_sentiment_stream(
+        spark, _stream_sources(root, ["wall_posts", "wall_comments"]), Tables(spark, root).lexicon,
+        fresh_dir(spark, "emoji_sentiment_stream"),
+    )
+
+
+def user_activity_stream(spark: SparkSession, root: str) -> DataFrame:
+    from wallscope.streaming import incremental
+
+    return incremental.user_activity_stream(
+        spark, _stream_sources(root, ["wall_posts", "wall_comments", "wall_likes"]),
+        fresh_dir(spark, "user_activity_stream"),
+    )
+
+
+def daily_activity_stream(spark: SparkSession, root: str) -> DataFrame:
+    from wallscope.streaming import incremental
+
+    return incremental.daily_activity_stream(
+        spark, _stream_sources(root, ["wall_posts", "wall_comments"]), fresh_dir(spark, "daily_activity_stream")
+    )
+
+
+# --- learning ------------------------------------------------------------------
+
+NETWORK_FEATURES = ["friends", "followers", "in_friend_lists", "in_follower_lists", "groups"]
+PROFILE_FEATURES = ["media_counters", "videos", "audios", "photos", "gifts"]
+
+
+def deactivation_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predict deactivated profiles from activity, network, group, emoji and profile features."""
+    from pyspark.sql import functions as F
+
+    from wallscope.plans import models
+
+    t = Tables(spark, root)
+    feats = user_feature_table(spark, root)
+    in_deg = network.contact_in_degrees(t.friends, t.followers).select(
+        "user_id", "in_friend_lists", "in_follower_lists"
+    )
+    subs = groups.parsed_subscriptions(t.group_subs).where(F.col("user_id") > 0).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("groups")
+    )
+    media = t.follower_profiles.groupBy(F.col("id").alias("user_id")).agg(
+        F.max(F.col("counters").isNotNull().cast("int")).alias("media_counters"),
+        *[F.max(f"counters.{c}").alias(c) for c in ("videos", "audios", "photos", "gifts")],
+    )
+    columns = [c for c in features.FEATURE_COLUMNS if c not in ("friends", "followers")]
+    columns += NETWORK_FEATURES + PROFILE_FEATURES
+    status = network.profile_status_resolved(t.friend_profiles, t.follower_profiles)
+    dataset = models.deactivation_dataset([feats, in_deg, subs, media], status, columns)
+    return models.deactivation_classifier(dataset, columns)
+
+
+def user_segment_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Segment users by their per-user feature vectors."""
+    from wallscope.plans import models
+
+    return models.user_segment_clusters(user_feature_table(spark, root), features.FEATURE_COLUMNS)
