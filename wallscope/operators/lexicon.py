@@ -1,9 +1,10 @@
 """Looking emoji up in the sentiment lexicon.
 
 The lexicon is a small dimension table (hundreds of entries). It is read
-once, its size is checked, and it is shipped to every task as a literal map,
-so labelling an emoji is a hash lookup inside generated code: no join, no
-shuffle, and per-text counts keep the grain of the text rows.
+once, its size is checked, and each class is shipped to every task as a
+literal set, which Spark evaluates as a hash-set membership test inside
+generated code: no join, no shuffle, and per-text counts keep the grain of
+the text rows.
 """
 
 from __future__ import annotations
@@ -17,36 +18,39 @@ SENTIMENTS = ("pos", "neu", "neg")
 MAX_LEXICON_ENTRIES = 100_000
 
 
-def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> Column:
-    """A ``map<string,string>`` literal from emoji to sentiment.
+class Lexicon:
+    """Emoji of each sentiment class, read once from a lexicon table.
 
-    Rows with a NULL emoji are ignored; if one emoji were listed twice the
-    alphabetically last sentiment would win (the lexicon promises no repeats).
+    Rows with a NULL emoji or a class other than ``pos``, ``neu`` and ``neg``
+    cannot label anything and are ignored.
     """
-    entries = lexicon.where(F.col("emoji").isNotNull()).select("emoji", "sentiment").distinct()
-    ensure_bounded(entries, max_entries, "emoji lexicon")
-    mapping: dict[str, str | None] = {}
-    for row in entries.orderBy("emoji", "sentiment").collect():
-        mapping[row["emoji"]] = row["sentiment"]
-    if not mapping:
-        return F.create_map().cast("map<string,string>")
-    args: list[Column] = []
-    for emoji, sentiment in mapping.items():
-        args.append(F.lit(emoji))
-        args.append(F.lit(sentiment).cast("string"))
-    return F.create_map(*args)
 
-
-def sentiment_of(lex: Column, emoji: Column) -> Column:
-    """Lexicon sentiment of ``emoji``; NULL when unlisted."""
-    return F.try_element_at(lex, emoji)
-
-
-def sentiment_counts(lex: Column, tokens: Column, prefix: str = "Emoji_") -> list[Column]:
-    """``pos``, ``neu`` and ``neg`` occurrence counts of a token array (ints)."""
-    labels = F.transform(tokens, lambda t: sentiment_of(lex, t["emoji"]))
-
-    def count_of(cls: str) -> Column:
-        return F.size(F.filter(labels, lambda s: s == F.lit(cls))).alias(f"{prefix}{cls}")
-
-    return [count_of(cls) for cls in SENTIMENTS]
+    def __init__(self, lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES):
+        entries = (
+            lexicon.where(F.col("emoji").isNotNull() & F.col("sentiment").isin(*SENTIMENTS))
+            .select("emoji", "sentiment")
+            .distinct()
+        )
+        ensure_bounded(entries, max_entries, "emoji lexicon")
+        self.by_class: dict[str, list[str]] = {cls: [] for cls in SENTIMENTS}
+        for row in entries.orderBy("sentiment", "emoji").collect():
+            self.by_class[row["sentiment"]].append(row["emoji"])
+
+    def contains(self, cls: str, emoji: Column) -> Column:
+        members = self.by_class[cls]
+        return emoji.isin(*members) if members else F.lit(False)
+
+    def sentiment(self, emoji: Column) -> Column:
+        """Lexicon sentiment of ``emoji``; NULL when unlisted."""
+        label = F.lit(None).cast("string")
+        for cls in reversed(SENTIMENTS):
+            label = F.when(self.contains(cls, emoji), F.lit(cls)).otherwise(label)
+        return label
+
+    def counts(self, tokens: Column, prefix: str = "Emoji_") -> list[Column]:
+        """``pos``, ``neu`` and ``neg`` occurrence counts of a token array (ints)."""
+
+        def count_of(cls: str) -> Column:
+            return F.size(F.filter(tokens, lambda t: self.contains(cls, t["emoji"]))).alias(f"{prefix}{cls}")
+
+        return [count_of(cls) for cls in SENTIMENTS]

@@ -58,3 +58,16 @@ def zero_fill(df: DataFrame, columns: list[str]) -> DataFrame:
 def either(*conds: Column) -> Column:
     """Logical OR of conditions."""
     return reduce(lambda a, b: a | b, conds)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A scan yields one partition per Parquet row group; a table stored as a
+    few large row groups would otherwise keep most cores idle during
+    tokenising. On a cluster reading many files this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -13,11 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallscope.functions.emoji import TOKEN_PATTERN, emoji_tokens, is_base_code_point, sql_emoji_list
-from wallscope.operators.lexicon import SENTIMENTS, lexicon_map, sentiment_counts, sentiment_of
+from wallscope.operators.lexicon import SENTIMENTS, Lexicon
+from wallscope.operators.relational import spread
 
 TEXT_KEYS = ["source", "owner_id", "post_id", "comment_id", "from_id"]
 
 
+def tokenized(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` plus the ``tokens`` array of each text, tokenised once per row."""
+    return spread(texts).select(*keys, emoji_tokens("text").alias("tokens"))
+
+
 def wall_texts(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Post and comment texts with the keys that identify where they were written."""
     return posts.select(
@@ -41,7 +47,7 @@ def wall_texts(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 def occurrences_of(texts: DataFrame, keys: list[str]) -> DataFrame:
     """One row per kept token: ``keys`` + ``position`` (1-based), ``token``, ``emoji``."""
-    return texts.select(*keys, F.posexplode(emoji_tokens("text")).alias("pos", "t")).select(
+    return spread(texts).select(*keys, F.posexplode(emoji_tokens("text")).alias("pos", "t")).select(
         *keys,
         (F.col("pos") + 1).cast("int").alias("position"),
         F.col("t.token").alias("token"),
@@ -56,15 +62,15 @@ def emoji_occurrences(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 def emoji_occurrence_sentiment(posts: DataFrame, comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Occurrences labelled with the lexicon sentiment of their bare form (NULL if unlisted)."""
-    lex = lexicon_map(lexicon)
-    return emoji_occurrences(posts, comments).withColumn("sentiment", sentiment_of(lex, F.col("emoji")))
+    lex = Lexicon(lexicon)
+    return emoji_occurrences(posts, comments).withColumn("sentiment", lex.sentiment(F.col("emoji")))
 
 
 def emoji_scores_per_text(posts: DataFrame, comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Positive, neutral and negative emoji counts for each post and comment row."""
-    lex = lexicon_map(lexicon)
-    return wall_texts(posts, comments).select(
-        *TEXT_KEYS, *sentiment_counts(lex, emoji_tokens("text"))
+    lex = Lexicon(lexicon)
+    return tokenized(wall_texts(posts, comments), TEXT_KEYS).select(
+        *TEXT_KEYS, *lex.counts(F.col("tokens"))
     )
 
 
@@ -76,9 +82,9 @@ def _class_sums(scored: DataFrame, key: Column, names: dict[str, str]) -> DataFr
 
 def emoji_sentiment_by_user(posts: DataFrame, comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per author (groups and NULL included): positive, neutral, negative emoji occurrences."""
-    lex = lexicon_map(lexicon)
-    scored = wall_texts(posts, comments).select(
-        "from_id", *sentiment_counts(lex, emoji_tokens("text"))
+    lex = Lexicon(lexicon)
+    scored = tokenized(wall_texts(posts, comments), ["from_id"]).select(
+        "from_id", *lex.counts(F.col("tokens"))
     )
     return _class_sums(
         scored, F.col("from_id"), {"pos": "Emoji_pos", "neu": "Emoji_neu", "neg": "Emoji_neg"}
@@ -87,12 +93,10 @@ def emoji_sentiment_by_user(posts: DataFrame, comments: DataFrame, lexicon: Data
 
 def emoji_totals_by_user(posts: DataFrame, comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per authoring user: all emoji, positive, negative and other (neutral or unlisted)."""
-    lex = lexicon_map(lexicon)
-    tokens = emoji_tokens("text")
-    scored = (
-        wall_texts(posts, comments)
-        .where(F.col("from_id") > 0)
-        .select("from_id", F.size(tokens).alias("n_all"), *sentiment_counts(lex, tokens))
+    lex = Lexicon(lexicon)
+    tokens = F.col("tokens")
+    scored = tokenized(wall_texts(posts, comments).where(F.col("from_id") > 0), ["from_id"]).select(
+        "from_id", F.size(tokens).alias("n_all"), *lex.counts(tokens)
     )
     return (
         scored.groupBy("from_id")
@@ -107,30 +111,29 @@ def emoji_totals_by_user(posts: DataFrame, comments: DataFrame, lexicon: DataFra
 
 def incoming_comment_sentiment(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per wall owner: sentiment of emoji in comments written by others."""
-    lex = lexicon_map(lexicon)
-    scored = comments.where(F.col("from_id") != F.col("post_owner_id")).select(
-        "post_owner_id", *sentiment_counts(lex, emoji_tokens("text"))
-    )
+    lex = Lexicon(lexicon)
+    kept = comments.where(F.col("from_id") != F.col("post_owner_id"))
+    scored = tokenized(kept, ["post_owner_id"]).select("post_owner_id", *lex.counts(F.col("tokens")))
     return _class_sums(scored, F.col("post_owner_id"), {"pos": "pos", "neu": "neu", "neg": "neg"})
 
 
 def emoji_usage_counts(posts: DataFrame, comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per distinct emoji: occurrences, distinct authors and lexicon sentiment."""
-    lex = lexicon_map(lexicon)
+    lex = Lexicon(lexicon)
     per_emoji = (
         emoji_occurrences(posts, comments)
         .groupBy("emoji")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("from_id").alias("authors"))
     )
-    return per_emoji.withColumn("sentiment", sentiment_of(lex, F.col("emoji")))
+    return per_emoji.withColumn("sentiment", lex.sentiment(F.col("emoji")))
 
 
 def unlisted_emoji_counts(posts: DataFrame, comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Emoji found in texts but missing from the lexicon, with their volume."""
-    lex = lexicon_map(lexicon)
+    lex = Lexicon(lexicon)
     return (
         emoji_occurrences(posts, comments)
-        .where(sentiment_of(lex, F.col("emoji")).isNull())
+        .where(lex.sentiment(F.col("emoji")).isNull())
         .groupBy("emoji")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("from_id").alias("authors"))
     )
@@ -161,11 +164,11 @@ def check_lexicon(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
     point and whether a token's bare form can ever equal it; ``quarantine``
     holds every other row with the reason.
     """
-    per_emoji = lexicon.groupBy("emoji").agg(
+    per_emoji = lexicon.groupBy(F.col("emoji").alias("e")).agg(
         (F.count_distinct("sentiment") + F.max(F.col("sentiment").isNull().cast("int"))).alias("classes")
     )
-    rows = lexicon.join(per_emoji, lexicon["emoji"].eqNullSafe(per_emoji["emoji"])).select(
-        lexicon["emoji"], lexicon["sentiment"], "classes"
+    rows = lexicon.join(per_emoji, F.col("emoji").eqNullSafe(F.col("e"))).select(
+        "emoji", "sentiment", "classes"
     )
     reason = (
         F.when(F.col("emoji").isNull() | (F.char_length("emoji") != 1), F.lit("not one code point"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wallscope.functions.emoji import emoji_tokens
-from wallscope.operators.lexicon import lexicon_map, sentiment_counts
+from wallscope.operators.lexicon import Lexicon
 from wallscope.sources.storage import try_read
 from wallscope.sources.tables import TABLE_SCHEMAS
 
@@ -95,9 +95,10 @@ def incoming_comments_counts(comments: DataFrame) -> DataFrame:
     )
 
 
-def emoji_sentiment_counts(posts: DataFrame, comments: DataFrame, lex: Column) -> DataFrame:
+def emoji_sentiment_counts(posts: DataFrame, comments: DataFrame, lex: Lexicon) -> DataFrame:
     texts = posts.select("from_id", "text").unionByName(comments.select("from_id", "text"))
-    scored = texts.select("from_id", *sentiment_counts(lex, emoji_tokens("text")))
+    tokenized = texts.select("from_id", emoji_tokens("text").alias("tokens"))
+    scored = tokenized.select("from_id", *lex.counts(F.col("tokens")))
     return scored.groupBy("from_id").agg(
         F.sum("Emoji_pos").cast("bigint").alias("Emoji_pos"),
         F.sum("Emoji_neu").cast("bigint").alias("Emoji_neu"),
@@ -233,7 +234,7 @@ def incoming_comments_stream(spark: SparkSession, sources: StreamSources, out: s
 def emoji_sentiment_stream(spark: SparkSession, sources: StreamSources, lexicon: DataFrame, out: str) -> DataFrame:
     """Process all arrived posts and comments into ``out``; current per-author sentiment."""
     counts = emoji_sentiment_counts(
-        sources.read(spark, "wall_posts"), sources.read(spark, "wall_comments"), lexicon_map(lexicon)
+        sources.read(spark, "wall_posts"), sources.read(spark, "wall_comments"), Lexicon(lexicon)
     )
     run_to_end(start_counts(counts, out))
     return current_counts(spark, out, ["from_id"], EMOJI_SENTIMENT_SCHEMA)
