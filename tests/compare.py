@@ -17,15 +17,15 @@ def _norm(v):
     return (3, str(v))
 
 
-def _sorted(rows):
+def sorted_rows(rows):
     return sorted((tuple(r) for r in rows), key=lambda r: tuple(_norm(x) for x in r))
 
 
 def assert_same_rows(spark_df, columns, rows, rel=1e-9):
     """``spark_df`` holds exactly ``rows`` (any order) under ``columns``."""
     assert list(spark_df.columns) == list(columns), (list(spark_df.columns), list(columns))
-    got = _sorted(spark_df.collect())
-    want = _sorted(rows)
+    got = sorted_rows(spark_df.collect())
+    want = sorted_rows(rows)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)}"
     for g, w in zip(got, want):
         for a, b in zip(g, w):

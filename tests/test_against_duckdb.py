@@ -9,7 +9,8 @@ import pytest
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import duck_for
 from wallscope import jobs
-from wallscope.plans import activity, emoji, engagement, groups, network
+from wallscope.plans import activity, emoji, engagement, features, groups, network
+from wallscope.streaming import incremental
 
 CASES = [
     ("user_activity_counts", jobs.user_activity_counts, activity.USER_ACTIVITY_COUNTS_SQL),
@@ -60,6 +61,12 @@ CASES = [
     ("contact_list_sizes", jobs.contact_list_sizes, network.CONTACT_LIST_SIZES_SQL),
     ("contact_in_degrees", jobs.contact_in_degrees, network.CONTACT_IN_DEGREES_SQL),
     ("mutual_friend_pairs", jobs.mutual_friend_pairs, network.MUTUAL_FRIEND_PAIRS_SQL),
+    ("user_feature_table", jobs.user_feature_table, features.USER_FEATURE_TABLE_SQL),
+    ("incoming_likes_stream", jobs.incoming_likes_stream, engagement.INCOMING_LIKES_PER_ITEM_SQL),
+    ("incoming_comments_stream", jobs.incoming_comments_stream, engagement.INCOMING_COMMENTS_PER_POST_SQL),
+    ("emoji_sentiment_stream", jobs.emoji_sentiment_stream, emoji.EMOJI_SENTIMENT_BY_USER_SQL),
+    ("user_activity_stream", jobs.user_activity_stream, activity.USER_AUTHORED_ACTIVITY_SQL),
+    ("daily_activity_stream", jobs.daily_activity_stream, incremental.DAILY_ACTIVITY_SQL),
 ]
 
 

@@ -46,3 +46,27 @@ def user_feature_table(
         .groupBy("user_id")
         .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in FEATURE_COLUMNS])
     )
+
+
+def _feature_sql() -> str:
+    parts = [
+        ("user_authored_activity", activity.USER_AUTHORED_ACTIVITY_SQL, "from_id",
+         ["posts", "original_posts", "reposts", "comments", "likes"]),
+        ("geo_tagged_posts", activity.GEO_TAGGED_POSTS_SQL, "from_id", ["geo_posts"]),
+        ("contact_list_sizes", network.CONTACT_LIST_SIZES_SQL, "user_id", ["friends", "followers"]),
+        ("group_privacy_counts", groups.GROUP_PRIVACY_COUNTS_SQL, "from_id", ["open_groups", "closed_groups"]),
+        ("engaged_users_per_owner", engagement.ENGAGED_USERS_PER_OWNER_SQL, "owner_id", ["engaged_users"]),
+        ("emoji_totals_by_user", emoji.EMOJI_TOTALS_BY_USER_SQL, "from_id",
+         ["emoji_all", "emoji_pos", "emoji_neg", "emoji_other"]),
+    ]
+    selects = []
+    for _, sql, key, cols in parts:
+        values = ", ".join(f"{c} AS {c}" if c in cols else f"0 AS {c}" for c in FEATURE_COLUMNS)
+        selects.append(f"SELECT {key} AS user_id, {values} FROM ({sql}) x")
+    stacked = "\nUNION ALL\n".join(selects)
+    sums = ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in FEATURE_COLUMNS)
+    return f"SELECT user_id, {sums} FROM ({stacked}) s WHERE user_id > 0 GROUP BY user_id"
+
+
+# DuckDB statement for the combined table, built from the component statements.
+USER_FEATURE_TABLE_SQL = _feature_sql()
