@@ -356,7 +356,7 @@ def _completed(spark: SparkSession, manifest: str) -> dict[str, tuple[str, int]]
     from wallscope.sources.storage import try_read
 
     done: dict[str, tuple[str, int]] = {}
-    m = try_read(spark, manifest, MANIFEST_SCHEMA)
+    m = try_read(spark, f"{manifest}/*", MANIFEST_SCHEMA)
     if m is None:
         return done
     for row in m.orderBy("table_name", "path").collect():
@@ -365,45 +365,59 @@ def _completed(spark: SparkSession, manifest: str) -> dict[str, tuple[str, int]]
 
 
 def all_feature_tables_into(
-    spark: SparkSession, root: str, out: str, only: list[str] | None = None
+    spark: SparkSession, root: str, out: str, only: list[str] | None = None, parallel: int = 4
 ) -> DataFrame:
     """Write every source job's result as its own Parquet table under ``out``.
 
-    A table counts as complete once its row is in ``out/_manifest``; the row
-    is appended only after the table's files are committed. A rerun skips
-    complete tables and writes the others to new attempt folders, so an
-    interrupted write is never read, nothing complete is overwritten, and
-    no row is lost or duplicated. ``incoming_likes_stats`` reads the written
-    ``incoming_likes_per_item`` table. ``only`` limits the run to some jobs.
+    A table counts as complete once its record is in ``out/_manifest``; the
+    record is written (as its own small folder) only after the table's files
+    are committed. A rerun skips complete tables and writes the others to new
+    attempt folders, so an interrupted write is never read, nothing complete
+    is overwritten, and no row is lost or duplicated. Independent tables are
+    written by ``parallel`` concurrent Spark jobs; ``incoming_likes_stats``
+    starts once the ``incoming_likes_per_item`` table it reads is complete.
+    ``only`` limits the run to some jobs.
 
     Returns one row per completed job: ``table_name`` and ``rows`` written.
     """
+    import threading
     import uuid
+    from concurrent.futures import ThreadPoolExecutor
 
     from pyspark.sql import functions as F
 
     manifest = f"{out}/_manifest"
     done = _completed(spark, manifest)
-    t = Tables(spark, root)
-    for name in SOURCE_JOBS:
-        if name in done or (only is not None and name not in only):
-            continue
+    lock = threading.Lock()
+
+    def write(name: str) -> None:
         if name == "incoming_likes_stats":
-            if "incoming_likes_per_item" not in done:
+            with lock:
+                per_item = done.get("incoming_likes_per_item")
+            if per_item is None:
                 raise RuntimeError("incoming_likes_stats needs the written incoming_likes_per_item table")
-            result = engagement.incoming_likes_stats(reload_table(spark, done["incoming_likes_per_item"][0]))
+            result = engagement.incoming_likes_stats(reload_table(spark, per_item[0]))
         else:
-            result = globals()[name](spark, t.root)
-        path = f"{out}/{name}/attempt-{uuid.uuid4().hex}"
+            result = globals()[name](spark, root)
+        run = uuid.uuid4().hex
+        path = f"{out}/{name}/attempt-{run}"
         write_new_table(result, path)
         rows = reload_table(spark, path).count()
-        spark.createDataFrame([(name, path, rows)], MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(manifest)
-        done[name] = (path, rows)
+        record = spark.createDataFrame([(name, path, rows)], MANIFEST_SCHEMA).coalesce(1)
+        write_new_table(record, f"{manifest}/{name}-{run}")
+        with lock:
+            done[name] = (path, rows)
+
+    todo = [n for n in SOURCE_JOBS if n not in done and (only is None or n in only)]
+    first = [n for n in todo if n != "incoming_likes_stats"]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(write, n) for n in first]:
+            future.result()
+    if "incoming_likes_stats" in todo:
+        write("incoming_likes_stats")
     return (
         spark.read.schema(MANIFEST_SCHEMA)
-        .parquet(manifest)
+        .parquet(f"{manifest}/*")
         .groupBy("table_name")
         .agg(F.min_by("rows", "path").alias("rows"))
     )

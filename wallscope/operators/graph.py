@@ -81,6 +81,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-6,
     max_iter: int = 500,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """``(vertex, rank)`` by power iteration over distinct directed edges.
 
@@ -88,8 +89,18 @@ def pagerank(
     over all vertices. Stops when no rank changes by more than ``tol``
     relative to its value in one iteration, which bounds the remaining
     relative error by about ``tol * damping / (1 - damping)``.
+
+    The weighted edge table is hash-partitioned by source once and the
+    vertex table by vertex with the same number of partitions, so each
+    iteration joins ranks to edges without moving the edges; only the
+    per-destination contributions are shuffled (after map-side summing).
+    Ranks stay in memory between iterations and are written as a reliable
+    checkpoint every ``checkpoint_every`` iterations, which bounds lineage
+    (and the work a lost executor causes) to a few iterations.
     """
-    work_root(edges.sparkSession)
+    spark = edges.sparkSession
+    work_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
         F.col("src") != F.col("dst")
     ).distinct()
@@ -100,28 +111,31 @@ def pagerank(
         .distinct()
         .join(outdeg, "vertex", "left")
         .select("vertex", F.coalesce("outdeg", F.lit(0)).alias("outdeg"))
+        .repartition(parts, "vertex")
         .checkpoint()
     )
     n = vertices.count()
     if n == 0:
         return vertices.select("vertex", F.lit(0.0).alias("rank"))
-    weighted = e.join(outdeg.withColumnRenamed("vertex", "src"), "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w")
-    ).checkpoint()
-    ranks = vertices.select("vertex", "outdeg", F.lit(1.0 / n).alias("rank")).checkpoint()
+    weighted = (
+        e.join(outdeg.withColumnRenamed("vertex", "src"), "src")
+        .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
+        .repartition(parts, "src")
+        .checkpoint()
+    )
+    ranks = vertices.select("vertex", "outdeg", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    for i in range(1, max_iter + 1):
         contrib = (
             weighted.join(ranks.select(F.col("vertex").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("vertex"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (
-            vertices.join(contrib, "vertex", "left")
-            .select("vertex", "outdeg", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"))
-            .checkpoint()
+        new = vertices.join(contrib, "vertex", "left").select(
+            "vertex", "outdeg", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")
         )
+        new = new.checkpoint() if i % checkpoint_every == 0 else new.persist()
         stats = (
             new.join(ranks.select("vertex", F.col("rank").alias("old")), "vertex")
             .agg(
@@ -130,6 +144,7 @@ def pagerank(
             )
             .first()
         )
+        ranks.unpersist()
         ranks = new
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
