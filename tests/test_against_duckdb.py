@@ -78,5 +78,5 @@ def test_query_matches_sql(spark, name, job, sql, dataset):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
     result = job(spark, folder)
     columns, expected = duck_rows(duck_for(folder), sql)
-    assert len(expected) > 0, f"{name}: reference statement is empty on {dataset}"
+    assert len(expected) > 0, f"{name}: DuckDB statement is empty on {dataset}"
     assert_same_rows(result, columns, expected)

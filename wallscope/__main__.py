@@ -7,7 +7,7 @@
 
 ``run`` fails if PATH exists. For the validating queries it writes the typed
 table to PATH/typed and the rejected rows to PATH/quarantine. ``all`` writes
-the seventeen original feature tables under DIR and can be rerun after a
+the seventeen core feature tables under DIR and can be rerun after a
 stop. ``stream`` keeps a streaming feature table up to date in DIR.
 """
 

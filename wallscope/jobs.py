@@ -325,11 +325,11 @@ def user_feature_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# --- all source jobs, written and resumable ----------------------------------
+# --- the core feature tables, written and resumable --------------------------
 
 MANIFEST_SCHEMA = "table_name STRING, path STRING, rows BIGINT"
 
-# The seventeen original feature jobs, in the order they are written.
+# The seventeen core feature tables, in the order they are written.
 SOURCE_JOBS = [
     "user_activity_counts",
     "user_network_counts",
@@ -367,7 +367,7 @@ def _completed(spark: SparkSession, manifest: str) -> dict[str, tuple[str, int]]
 def all_feature_tables_into(
     spark: SparkSession, root: str, out: str, only: list[str] | None = None, parallel: int = 4
 ) -> DataFrame:
-    """Write every source job's result as its own Parquet table under ``out``.
+    """Write every core feature table as its own Parquet table under ``out``.
 
     A table counts as complete once its record is in ``out/_manifest``; the
     record is written (as its own small folder) only after the table's files

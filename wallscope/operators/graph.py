@@ -1,6 +1,6 @@
 """Iterative graph algorithms expressed as DataFrame joins and aggregations.
 
-Each iteration is a handful of shuffles over edge tables; the driver only
+Each iteration is a handful of shuffles over edge tables; the Spark driver only
 decides when to stop (from one scalar per iteration). Lineage is cut every
 iteration with a reliable ``checkpoint()`` into the session's shared
 checkpoint folder, so a lost executor recomputes one step, not the history.

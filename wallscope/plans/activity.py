@@ -18,8 +18,8 @@ from wallscope.operators.relational import join_on_key
 def user_activity_counts(posts: DataFrame, comments: DataFrame, likes: DataFrame) -> DataFrame:
     """Posts authored, posts on one's own wall, comments received, likes given.
 
-    Keeps only ids that have all four counts, as the original job's chain of
-    inner joins did. Comments are counted by wall owner (received, own
+    Keeps only ids that have all four counts (an inner join of the four
+    per-id counts). Comments are counted by wall owner (received, own
     included); likes by liker (given).
     """
     authored = (

@@ -48,8 +48,9 @@ FROM a JOIN b ON a.id = b.id JOIN c ON a.id = c.id
 def friend_edges_by_owner_status(friends: DataFrame, friend_profiles: DataFrame) -> DataFrame:
     """Friend-list rows joined to the list owner's profile rows, split by ``deactivated``.
 
-    Labels follow the original job: ``act_friends`` counts pairs whose
-    profile row has a non-NULL ``deactivated``; ``deact_friends`` the others.
+    The column names are kept for existing consumers although they read the
+    other way round: ``act_friends`` counts pairs whose profile row has a
+    non-NULL ``deactivated``; ``deact_friends`` the others.
     Both sides are reduced to per-id counts first, so the join multiplies
     counts rather than rows.
     """
