@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wallscope.operators.relational import ensure_bounded
 
 SENTIMENTS = ("pos", "neu", "neg")
 MAX_LEXICON_ENTRIES = 100_000
@@ -31,9 +30,12 @@ class Lexicon:
             .select("emoji", "sentiment")
             .distinct()
         )
-        ensure_bounded(entries, max_entries, "emoji lexicon")
+        # One bounded read: never more than max_entries + 1 rows reach the driver.
+        rows = entries.limit(max_entries + 1).collect()
+        if len(rows) > max_entries:
+            raise ValueError(f"emoji lexicon has more than {max_entries} entries; refusing to broadcast it")
         self.by_class: dict[str, list[str]] = {cls: [] for cls in SENTIMENTS}
-        for row in entries.orderBy("sentiment", "emoji").collect():
+        for row in sorted(rows, key=lambda r: (r["sentiment"], r["emoji"])):
             self.by_class[row["sentiment"]].append(row["emoji"])
 
     def contains(self, cls: str, emoji: Column) -> Column:

@@ -40,16 +40,6 @@ def join_on_key(tables: list[DataFrame], key: str, how: str = "inner") -> DataFr
     return reduce(lambda left, right: left.join(right, key, how), tables)
 
 
-def ensure_bounded(df: DataFrame, max_rows: int, what: str) -> None:
-    """Fail fast if a table meant to be shipped to every task is too large.
-
-    Only ``max_rows + 1`` rows are ever read, so the check stays cheap even
-    when the table is unexpectedly big.
-    """
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to broadcast it")
-
-
 def zero_fill(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace NULL counts by 0 in ``columns``."""
     return df.fillna(0, subset=columns)
