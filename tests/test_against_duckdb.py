@@ -62,6 +62,11 @@ CASES = [
     ("contact_in_degrees", jobs.contact_in_degrees, network.CONTACT_IN_DEGREES_SQL),
     ("mutual_friend_pairs", jobs.mutual_friend_pairs, network.MUTUAL_FRIEND_PAIRS_SQL),
     ("user_feature_table", jobs.user_feature_table, features.USER_FEATURE_TABLE_SQL),
+    ("user_emoji_trend", jobs.user_emoji_trend, emoji.USER_EMOJI_TREND_SQL),
+    ("emoji_occurrences", jobs.emoji_occurrences, emoji.EMOJI_OCCURRENCES_SQL),
+    ("emoji_occurrence_sentiment", jobs.emoji_occurrence_sentiment, emoji.EMOJI_OCCURRENCE_SENTIMENT_SQL),
+    ("emoji_lexicon_checked", jobs.emoji_lexicon_checked, emoji.EMOJI_LEXICON_CHECKED_SQL),
+    ("repost_sources_per_user", jobs.repost_sources_per_user, groups.REPOST_SOURCES_PER_USER_SQL),
     ("incoming_likes_stream", jobs.incoming_likes_stream, engagement.INCOMING_LIKES_PER_ITEM_SQL),
     ("incoming_comments_stream", jobs.incoming_comments_stream, engagement.INCOMING_COMMENTS_PER_POST_SQL),
     ("emoji_sentiment_stream", jobs.emoji_sentiment_stream, emoji.EMOJI_SENTIMENT_BY_USER_SQL),

@@ -116,6 +116,22 @@ def sql_emoji_list(text_sql: str) -> str:
     """DuckDB expression: list of modifier-free emoji of a text, for test queries."""
     return (
         f"list_filter(list_transform(regexp_extract_all(coalesce({text_sql}, ''), "
-        f"'{TOKEN_PATTERN}'), lambda t: regexp_replace(t, '{MODIFIER_CLASS}', '', 'g')), "
+        f"'{TOKEN_PATTERN}'), lambda tok: regexp_replace(tok, '{MODIFIER_CLASS}', '', 'g')), "
         f"lambda e: e <> '')"
     )
+
+
+def sql_token_structs(text_sql: str) -> str:
+    """DuckDB expression: list of ``{token, emoji}`` of a text, for test queries."""
+    return (
+        f"list_filter(list_transform(regexp_extract_all(coalesce({text_sql}, ''), '{TOKEN_PATTERN}'), "
+        f"lambda tok: {{'token': tok, 'emoji': regexp_replace(tok, '{MODIFIER_CLASS}', '', 'g')}}), "
+        f"lambda kept: kept.emoji <> '')"
+    )
+
+
+def sql_is_base_code_point(cp_sql: str) -> str:
+    """DuckDB form of :func:`is_base_code_point`, for test queries."""
+    base = " OR ".join(f"{cp_sql} BETWEEN {lo} AND {hi}" for lo, hi in BASE_RANGES)
+    modifier = " OR ".join(f"{cp_sql} BETWEEN {lo} AND {hi}" for lo, hi in MODIFIER_RANGES)
+    return f"(({base}) AND NOT ({modifier}))"

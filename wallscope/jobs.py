@@ -110,6 +110,11 @@ def unlisted_emoji_counts(spark: SparkSession, root: str) -> DataFrame:
     return emoji.unlisted_emoji_counts(t.posts, t.comments, t.lexicon)
 
 
+def user_emoji_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return emoji.user_emoji_trend(t.posts, t.comments, t.lexicon)
+
+
 def approx_top_emoji(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return emoji.approx_top_emoji(t.posts, t.comments)
@@ -246,6 +251,11 @@ def repost_subscription_split(spark: SparkSession, root: str) -> DataFrame:
     return repost_subscription_split_into(spark, root, fresh_dir(spark, "repost_subscription_split"))
 
 
+def repost_sources_per_user(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return groups.repost_sources_per_user(t.posts, t.group_subs)
+
+
 def group_subs_normalized(spark: SparkSession, root: str) -> DataFrame:
     return groups.group_subs_normalized(Tables(spark, root).group_subs)
 

@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wallscope.functions.emoji import TOKEN_PATTERN, emoji_tokens, is_base_code_point, sql_emoji_list
+from wallscope.functions.emoji import (
+    TOKEN_PATTERN,
+    emoji_tokens,
+    is_base_code_point,
+    sql_emoji_list,
+    sql_is_base_code_point,
+    sql_token_structs,
+)
 from wallscope.operators.lexicon import SENTIMENTS, Lexicon
 from wallscope.operators.relational import spread
 
@@ -263,3 +270,63 @@ FROM ({_OCCURRENCES_SQL}) o GROUP BY ALL
 
 # Regular expression exposed for readers who want to reuse the tokeniser elsewhere.
 EMOJI_TOKEN_REGEX = TOKEN_PATTERN
+
+
+def user_emoji_trend(posts: DataFrame, comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per authoring user and UTC calendar month: emoji occurrences by sentiment.
+
+    One row per user id greater than 0 and month in which the user wrote at
+    least one post or comment; ``month`` is the first day of that month.
+    Follows how a user's tone changes over time.
+    """
+    lex = Lexicon(lexicon)
+    texts = posts.select("from_id", "date", "text").unionByName(comments.select("from_id", "date", "text"))
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_micros("date") / F.lit(86_400_000_000)).cast("int")), "month")
+    tokens = F.col("tokens")
+    scored = (
+        spread(texts.where((F.col("from_id") > 0) & F.col("date").isNotNull()))
+        .select("from_id", month.alias("month"), emoji_tokens("text").alias("tokens"))
+        .select("from_id", "month", F.size(tokens).alias("n_all"), *lex.counts(tokens))
+    )
+    return scored.groupBy("from_id", "month").agg(
+        F.sum("n_all").cast("bigint").alias("emoji_all"),
+        *[F.sum(f"Emoji_{c}").cast("bigint").alias(f"emoji_{c}") for c in SENTIMENTS],
+    )
+
+
+USER_EMOJI_TREND_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS rid, from_id, CAST(date_trunc('month', timezone('UTC', date)) AS DATE) AS month, text
+           FROM (SELECT from_id, date, text FROM wall_posts UNION ALL SELECT from_id, date, text FROM wall_comments) x
+           WHERE from_id > 0 AND date IS NOT NULL),
+     l AS (SELECT rid, {sql_emoji_list('text')} AS emojis FROM t),
+     o AS (SELECT rid, unnest(emojis) AS emoji FROM l),
+     c AS (SELECT o.rid, count(*) FILTER (WHERE x.sentiment = 'pos') AS p,
+                  count(*) FILTER (WHERE x.sentiment = 'neu') AS u,
+                  count(*) FILTER (WHERE x.sentiment = 'neg') AS n
+           FROM o LEFT JOIN emoji_lexicon x ON x.emoji = o.emoji GROUP BY o.rid)
+SELECT t.from_id, t.month, CAST(sum(len(l.emojis)) AS BIGINT) AS emoji_all,
+       CAST(sum(coalesce(c.p, 0)) AS BIGINT) AS emoji_pos, CAST(sum(coalesce(c.u, 0)) AS BIGINT) AS emoji_neu,
+       CAST(sum(coalesce(c.n, 0)) AS BIGINT) AS emoji_neg
+FROM t JOIN l USING (rid) LEFT JOIN c USING (rid) GROUP BY t.from_id, t.month
+"""
+
+
+EMOJI_OCCURRENCES_SQL = f"""
+WITH l AS (SELECT *, {sql_token_structs('text')} AS toks FROM ({_TEXTS_SQL}) t)
+SELECT source, owner_id, post_id, comment_id, from_id, CAST(i AS INTEGER) AS position,
+       toks[i].token AS token, toks[i].emoji AS emoji
+FROM l, LATERAL (SELECT unnest(range(1, len(toks) + 1)) AS i) r
+"""
+
+EMOJI_OCCURRENCE_SENTIMENT_SQL = f"""
+SELECT o.*, x.sentiment FROM ({EMOJI_OCCURRENCES_SQL}) o LEFT JOIN emoji_lexicon x ON x.emoji = o.emoji
+"""
+
+EMOJI_LEXICON_CHECKED_SQL = f"""
+WITH c AS (SELECT emoji, count(DISTINCT sentiment) + max(CASE WHEN sentiment IS NULL THEN 1 ELSE 0 END) AS classes
+           FROM emoji_lexicon GROUP BY emoji)
+SELECT DISTINCT l.emoji, l.sentiment, unicode(l.emoji) AS code_point,
+       {sql_is_base_code_point('unicode(l.emoji)')} AS matchable
+FROM emoji_lexicon l JOIN c ON c.emoji IS NOT DISTINCT FROM l.emoji
+WHERE l.emoji IS NOT NULL AND length(l.emoji) = 1 AND l.sentiment IN ('pos', 'neu', 'neg') AND c.classes = 1
+"""

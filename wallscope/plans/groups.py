@@ -313,3 +313,44 @@ SELECT -orig_owner_id AS group_id, count(*) AS reposts, count(DISTINCT from_id)
        count(*) FILTER (WHERE k IN (SELECT "key" FROM group_subs WHERE "key" IS NOT NULL)) AS subscribed_reposts
 FROM ({_GROUP_REPOSTS_SQL}) r GROUP BY orig_owner_id
 """
+
+
+def repost_sources_per_user(posts: DataFrame, subs: DataFrame) -> DataFrame:
+    """Per reposting user: reposts, distinct source walls and groups, and subscribed-group reposts.
+
+    Reposts are posts with ``is_reposted`` true and a known source owner.
+    ``sources`` counts distinct source owners (users or groups),
+    ``group_sources`` distinct source groups, and ``subscribed_group_reposts``
+    the reposts of a group whose ``<author>_<group>`` key appears in the
+    subscriptions. Shows how much of a user's reposting follows their groups.
+    """
+    keys = subs.where(F.col("key").isNotNull()).select("key").distinct().withColumn("subscribed", F.lit(True))
+    reposts = posts.where(
+        F.col("is_reposted") & (F.col("from_id") > 0) & F.col("repost_info.orig_owner_id").isNotNull()
+    ).select(
+        "from_id",
+        F.col("repost_info.orig_owner_id").alias("source"),
+        subscription_key("from_id", "repost_info.orig_owner_id").alias("key"),
+    )
+    flagged = reposts.join(keys, "key", "left")
+    per_source = flagged.groupBy("from_id", "source").agg(
+        F.count(F.lit(1)).alias("reposts"),
+        F.count_if(F.col("subscribed").isNotNull() & (F.col("source") < 0)).alias("subscribed"),
+    )
+    return per_source.groupBy("from_id").agg(
+        F.sum("reposts").cast("bigint").alias("reposts"),
+        F.count(F.lit(1)).alias("sources"),
+        F.count_if(F.col("source") < 0).alias("group_sources"),
+        F.sum("subscribed").cast("bigint").alias("subscribed_group_reposts"),
+    )
+
+
+REPOST_SOURCES_PER_USER_SQL = """
+WITH r AS (SELECT from_id, repost_info.orig_owner_id AS source,
+                  CAST(from_id AS VARCHAR) || '_' || CAST(repost_info.orig_owner_id AS VARCHAR) AS k
+           FROM wall_posts WHERE is_reposted AND from_id > 0 AND repost_info.orig_owner_id IS NOT NULL)
+SELECT from_id, count(*) AS reposts, count(DISTINCT source) AS sources,
+       count(DISTINCT source) FILTER (WHERE source < 0) AS group_sources,
+       count(*) FILTER (WHERE source < 0 AND k IN (SELECT "key" FROM group_subs WHERE "key" IS NOT NULL)) AS subscribed_group_reposts
+FROM r GROUP BY from_id
+"""
