@@ -53,6 +53,27 @@ def test_stream_resumes_after_stop(spark):
     assert_same_rows(again, columns, expected)
 
 
+def test_snapshots_keep_results_exact(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    work = tempfile.mkdtemp(prefix="stream-compact-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    staging = os.path.join(work, "staging")
+    os.makedirs(staging)
+    files = _split_table(folder, "wall_comments", staging, 6)
+    out = os.path.join(work, "out")
+    sources = incremental.StreamSources({"wall_comments": landing}, max_files_per_trigger=1)
+    for p in files[:3]:
+        os.rename(p, os.path.join(landing, os.path.basename(p)))
+    incremental.incoming_comments_stream(spark, sources, out, compact_every=2)
+    for p in files[3:]:
+        os.rename(p, os.path.join(landing, os.path.basename(p)))
+    result = incremental.incoming_comments_stream(spark, sources, out, compact_every=2)
+    assert sorted(os.listdir(os.path.join(out, "snapshots"))) == ["upto=2", "upto=4"]
+    columns, expected = duck_rows(duck_for(folder), engagement.INCOMING_COMMENTS_PER_POST_SQL)
+    assert_same_rows(result, columns, expected)
+
+
 def test_replayed_batch_is_not_double_counted(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     work = tempfile.mkdtemp(prefix="stream-replay-")

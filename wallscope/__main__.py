@@ -74,18 +74,23 @@ def run_stream(spark: SparkSession, name: str, sources: dict[str, str], lexicon_
     src = incremental.StreamSources(sources)
     if name == "incoming_likes_stream":
         counts = incremental.incoming_likes_counts(src.read(spark, "wall_likes"))
+        keys, schema = ["ownerId", "itemId"], incremental.INCOMING_LIKES_SCHEMA
     elif name == "incoming_comments_stream":
         counts = incremental.incoming_comments_counts(src.read(spark, "wall_comments"))
+        keys, schema = ["post_owner_id", "post_id"], incremental.INCOMING_COMMENTS_SCHEMA
     elif name == "emoji_sentiment_stream":
         lex = incremental.Lexicon(Tables(spark, lexicon_data).lexicon)
         counts = incremental.emoji_sentiment_counts(src.read(spark, "wall_posts"), src.read(spark, "wall_comments"), lex)
+        keys, schema = ["from_id"], incremental.EMOJI_SENTIMENT_SCHEMA
     elif name == "user_activity_stream":
         counts = incremental.user_activity_counts(
             src.read(spark, "wall_posts"), src.read(spark, "wall_comments"), src.read(spark, "wall_likes")
         )
+        keys, schema = ["from_id"], incremental.USER_ACTIVITY_SCHEMA
     else:
         counts = incremental.daily_counts(src.read(spark, "wall_posts"), src.read(spark, "wall_comments"))
-    query = incremental.start_counts(counts, out, available_now=every is None, processing_time=every)
+        keys, schema = ["day"], incremental.DAILY_ACTIVITY_SCHEMA
+    query = incremental.start_counts(counts, out, keys, schema, available_now=every is None, processing_time=every)
     incremental.run_to_end(query)
 
 

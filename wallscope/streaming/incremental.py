@@ -156,30 +156,97 @@ def daily_counts(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 # --- running, committing and reading -----------------------------------------
 
+SNAPSHOT_COMMITS_SCHEMA = "upto BIGINT, attempt STRING"
 
-def _batch_writer(out: str):
+
+def _committed_updates(spark: SparkSession, out: str, schema: str, after: int | None) -> DataFrame | None:
+    commits = try_read(spark, f"{out}/commits", COMMITS_SCHEMA)
+    if commits is None:
+        return None
+    updates = spark.read.schema(f"{schema}, batch_id BIGINT, attempt STRING").parquet(f"{out}/updates")
+    if after is not None:
+        # batch_id is a partition column, so this prunes whole batch folders.
+        updates = updates.where(F.col("batch_id") > after)
+        commits = commits.where(F.col("batch_id") > after)
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return updates.join(chosen, ["batch_id", "attempt"], "left_semi")
+
+
+def _latest_snapshot(spark: SparkSession, out: str) -> tuple[int, str] | None:
+    """``(upto, path)`` of the newest committed snapshot, if any."""
+    commits = try_read(spark, f"{out}/snapshot_commits/*", SNAPSHOT_COMMITS_SCHEMA)
+    if commits is None:
+        return None
+    row = commits.orderBy(F.desc("upto"), F.asc("attempt")).first()
+    if row is None:
+        return None
+    return row["upto"], f"{out}/snapshots/upto={row['upto']}/attempt={row['attempt']}"
+
+
+def current_counts(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
+    """The latest committed count of every key written under ``out``.
+
+    Reads the newest snapshot (if any) plus the committed batches after it,
+    and keeps each key's row from its latest batch.
+    """
+    snapshot = _latest_snapshot(spark, out)
+    upto = snapshot[0] if snapshot else None
+    parts = []
+    if snapshot is not None:
+        parts.append(spark.read.schema(schema).parquet(snapshot[1]).withColumn("batch_id", F.lit(upto)))
+    updates = _committed_updates(spark, out, schema, upto)
+    if updates is not None:
+        parts.append(updates.drop("attempt"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in spark.createDataFrame([], schema).columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, out: str, keys: list[str], schema: str, upto: int) -> None:
+    """Write the counts as of batch ``upto`` as a snapshot, then commit it.
+
+    Later reads start from the snapshot, so their cost follows the number of
+    keys, not the number of batches seen so far.
+    """
+    attempt = uuid.uuid4().hex
+    current = current_counts(spark, out, keys, schema)
+    current.write.mode("errorifexists").parquet(f"{out}/snapshots/upto={upto}/attempt={attempt}")
+    spark.createDataFrame([(upto, attempt)], SNAPSHOT_COMMITS_SCHEMA).coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(f"{out}/snapshot_commits/{upto}-{attempt}")
+
+
+def _batch_writer(out: str, keys: list[str], schema: str, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         batch.write.mode("errorifexists").parquet(f"{out}/updates/batch_id={batch_id}/attempt={attempt}")
-        batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMITS_SCHEMA).coalesce(1).write.mode(
+        spark = batch.sparkSession
+        spark.createDataFrame([(batch_id, attempt)], COMMITS_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(f"{out}/commits")
+        if compact_every > 0 and batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, out, keys, schema, batch_id)
 
     return write
 
 
-def start_counts(counts: DataFrame, out: str, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
-    """Start maintaining ``counts`` (a streaming aggregation) into ``out``.
+def start_counts(counts: DataFrame, out: str, keys: list[str], schema: str, available_now: bool = True,
+                 processing_time: str | None = None, compact_every: int = 20) -> StreamingQuery:
+    """Start maintaining ``counts`` (a streaming aggregation on ``keys``) into ``out``.
 
     Progress and state are kept in ``out/_checkpoint``; starting again with
     the same ``out`` resumes. ``available_now`` processes what has arrived
     and stops; otherwise the query runs on a ``processing_time`` trigger.
+    Every ``compact_every`` micro-batches a snapshot of the counts is
+    written so that reads stay proportional to the number of keys.
     """
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out}/_checkpoint")
-        .foreachBatch(_batch_writer(out))
+        .foreachBatch(_batch_writer(out, keys, schema, compact_every))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -188,22 +255,6 @@ def start_counts(counts: DataFrame, out: str, available_now: bool = True,
     return writer.start()
 
 
-def current_counts(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
-    """The latest committed count of every key written under ``out``."""
-    commits = try_read(spark, f"{out}/commits", COMMITS_SCHEMA)
-    if commits is None:
-        return spark.createDataFrame([], schema)
-    updates_schema = f"{schema}, batch_id BIGINT, attempt STRING"
-    updates = spark.read.schema(updates_schema).parquet(f"{out}/updates")
-    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    committed = updates.join(chosen, ["batch_id", "attempt"], "left_semi")
-    values = [c for c in spark.createDataFrame([], schema).columns if c not in keys]
-    latest = committed.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("v")
-    )
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
 def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -219,40 +270,44 @@ USER_ACTIVITY_SCHEMA = "from_id BIGINT, posts BIGINT, reposts BIGINT, comments B
 DAILY_ACTIVITY_SCHEMA = "day DATE, posts BIGINT, comments BIGINT"
 
 
-def incoming_likes_stream(spark: SparkSession, sources: StreamSources, out: str) -> DataFrame:
+def incoming_likes_stream(spark: SparkSession, sources: StreamSources, out: str, compact_every: int = 20) -> DataFrame:
     """Process all arrived likes into ``out`` and return the current per-item counts."""
-    run_to_end(start_counts(incoming_likes_counts(sources.read(spark, "wall_likes")), out))
-    return current_counts(spark, out, ["ownerId", "itemId"], INCOMING_LIKES_SCHEMA)
+    keys = ["ownerId", "itemId"]
+    counts = incoming_likes_counts(sources.read(spark, "wall_likes"))
+    run_to_end(start_counts(counts, out, keys, INCOMING_LIKES_SCHEMA, compact_every=compact_every))
+    return current_counts(spark, out, keys, INCOMING_LIKES_SCHEMA)
 
 
-def incoming_comments_stream(spark: SparkSession, sources: StreamSources, out: str) -> DataFrame:
+def incoming_comments_stream(spark: SparkSession, sources: StreamSources, out: str, compact_every: int = 20) -> DataFrame:
     """Process all arrived comments into ``out`` and return the current per-post counts."""
-    run_to_end(start_counts(incoming_comments_counts(sources.read(spark, "wall_comments")), out))
-    return current_counts(spark, out, ["post_owner_id", "post_id"], INCOMING_COMMENTS_SCHEMA)
+    keys = ["post_owner_id", "post_id"]
+    counts = incoming_comments_counts(sources.read(spark, "wall_comments"))
+    run_to_end(start_counts(counts, out, keys, INCOMING_COMMENTS_SCHEMA, compact_every=compact_every))
+    return current_counts(spark, out, keys, INCOMING_COMMENTS_SCHEMA)
 
 
-def emoji_sentiment_stream(spark: SparkSession, sources: StreamSources, lexicon: DataFrame, out: str) -> DataFrame:
+def emoji_sentiment_stream(spark: SparkSession, sources: StreamSources, lexicon: DataFrame, out: str, compact_every: int = 20) -> DataFrame:
     """Process all arrived posts and comments into ``out``; current per-author sentiment."""
     counts = emoji_sentiment_counts(
         sources.read(spark, "wall_posts"), sources.read(spark, "wall_comments"), Lexicon(lexicon)
     )
-    run_to_end(start_counts(counts, out))
+    run_to_end(start_counts(counts, out, ["from_id"], EMOJI_SENTIMENT_SCHEMA, compact_every=compact_every))
     return current_counts(spark, out, ["from_id"], EMOJI_SENTIMENT_SCHEMA)
 
 
-def user_activity_stream(spark: SparkSession, sources: StreamSources, out: str) -> DataFrame:
+def user_activity_stream(spark: SparkSession, sources: StreamSources, out: str, compact_every: int = 20) -> DataFrame:
     """Process all arrived activity into ``out``; current per-user authored activity."""
     counts = user_activity_counts(
         sources.read(spark, "wall_posts"), sources.read(spark, "wall_comments"), sources.read(spark, "wall_likes")
     )
-    run_to_end(start_counts(counts, out))
+    run_to_end(start_counts(counts, out, ["from_id"], USER_ACTIVITY_SCHEMA, compact_every=compact_every))
     return current_counts(spark, out, ["from_id"], USER_ACTIVITY_SCHEMA).select(
         "from_id", "posts", (F.col("posts") - F.col("reposts")).alias("original_posts"), "reposts", "comments", "likes"
     )
 
 
-def daily_activity_stream(spark: SparkSession, sources: StreamSources, out: str) -> DataFrame:
+def daily_activity_stream(spark: SparkSession, sources: StreamSources, out: str, compact_every: int = 20) -> DataFrame:
     """Process all arrived posts and comments into ``out``; current per-day counts."""
     counts = daily_counts(sources.read(spark, "wall_posts"), sources.read(spark, "wall_comments"))
-    run_to_end(start_counts(counts, out))
+    run_to_end(start_counts(counts, out, ["day"], DAILY_ACTIVITY_SCHEMA, compact_every=compact_every))
     return current_counts(spark, out, ["day"], DAILY_ACTIVITY_SCHEMA)
