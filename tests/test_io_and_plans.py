@@ -87,3 +87,15 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_session_sizing(spark):
+    from wallscope.session import input_bytes, shuffle_partitions_for
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    total = input_bytes(spark, folder)
+    on_disk = sum(os.path.getsize(os.path.join(folder, f"{t}.parquet")) for t in TABLE_SCHEMAS)
+    assert total == on_disk
+    assert shuffle_partitions_for(10) == 200
+    assert shuffle_partitions_for(100 * 1024**4) == 100_000
+    assert shuffle_partitions_for(64 * 1024**3) == 512

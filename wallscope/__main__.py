@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 
 from wallscope import jobs
 from wallscope.plans import emoji, groups, network
+from wallscope.session import configure
 from wallscope.sources.storage import write_new_table
 from wallscope.sources.tables import Tables
 
@@ -118,6 +119,7 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(batch_queries() + sorted(STREAMS)))
         return 0
     spark = SparkSession.builder.appName(f"wallscope-{args.cmd}").getOrCreate()
+    configure(spark, getattr(args, "data", None))
     if args.cmd == "run":
         run_query(spark, args.name, args.data, args.out)
     elif args.cmd == "all":
