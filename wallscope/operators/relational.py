@@ -57,7 +57,11 @@ def spread(df: DataFrame) -> DataFrame:
     few large row groups would otherwise keep most cores idle during
     tokenising. On a cluster reading many files this is a no-op.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a Spark Connect session exposes neither; leave the plan as it is
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df

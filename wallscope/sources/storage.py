@@ -44,8 +44,14 @@ def work_root(spark: SparkSession) -> str:
     Uses the session's checkpoint folder. Only a local-mode session without
     one (a developer machine or a unit test) gets a private temporary folder.
     """
-    sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server's checkpoint folder applies
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    configured = sc.getCheckpointDir() or configured
     if configured:
         return configured.rstrip("/")
     if sc.master.startswith("local"):
