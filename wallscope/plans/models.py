@@ -62,7 +62,7 @@ def deactivation_classifier(dataset: DataFrame, columns: list[str]) -> DataFrame
         stages=[
             VectorAssembler(inputCols=columns, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, tol=1e-5, regParam=0.001),
         ]
     ).fit(data.where(F.col("split") == "train"))
     scored = model.transform(data)
@@ -86,7 +86,7 @@ def user_segment_clusters(features: DataFrame, columns: list[str], k: int = 6, s
         stages=[
             VectorAssembler(inputCols=columns, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50),
+            KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=20),
         ]
     ).fit(data)
     centres = model.stages[-1].clusterCenters()
