@@ -39,8 +39,8 @@ TABLE_SCHEMAS: dict[str, str] = {
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under the data folder ``root``."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+    """Location of table ``name`` under the data folder ``root`` (a string or path)."""
+    return f"{str(root).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
