@@ -408,7 +408,7 @@ def all_feature_tables_into(
                 raise RuntimeError("incoming_likes_stats needs the written incoming_likes_per_item table")
             result = engagement.incoming_likes_stats(reload_table(spark, per_item[0]))
         else:
-            result = globals()[name](spark, root)
+            result = CORE_TABLE_QUERIES[name](spark, root)
         run = uuid.uuid4().hex
         path = f"{out}/{name}/attempt-{run}"
         write_new_table(result, path)
@@ -433,6 +433,28 @@ def all_feature_tables_into(
     )
 
 
+# The queries behind the core feature tables (incoming_likes_stats is read from
+# the written per-item table instead).
+CORE_TABLE_QUERIES = {
+    "user_activity_counts": user_activity_counts,
+    "user_network_counts": user_network_counts,
+    "profile_media_counters": profile_media_counters,
+    "incoming_comments_per_post": incoming_comments_per_post,
+    "incoming_comments_stats": incoming_comments_stats,
+    "incoming_likes_per_item": incoming_likes_per_item,
+    "posts_per_author": posts_per_author,
+    "group_openness_counts": group_openness_counts,
+    "reposts_subscribed": reposts_subscribed,
+    "reposts_unsubscribed": reposts_unsubscribed,
+    "friend_edges_by_owner_status": friend_edges_by_owner_status,
+    "friend_comment_stats": friend_comment_stats,
+    "friend_like_stats": friend_like_stats,
+    "follower_comment_stats": follower_comment_stats,
+    "follower_like_stats": follower_like_stats,
+    "emoji_sentiment_by_user": emoji_sentiment_by_user,
+}
+
+
 def all_feature_tables(spark: SparkSession, root: str) -> DataFrame:
     return all_feature_tables_into(spark, root, fresh_dir(spark, "feature_tables"))
 
