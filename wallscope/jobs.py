@@ -512,32 +512,49 @@ def daily_activity_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # --- learning ------------------------------------------------------------------
 
+ACTIVITY_FEATURES = ["posts", "original_posts", "reposts", "comments", "likes", "geo_posts", "engaged_users"]
 NETWORK_FEATURES = ["friends", "followers", "in_friend_lists", "in_follower_lists", "groups"]
+EMOJI_FEATURES = ["emoji_all", "emoji_texts"]
 PROFILE_FEATURES = ["media_counters", "videos", "audios", "photos", "gifts"]
 
 
 def deactivation_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Predict deactivated profiles from activity, network, group, emoji and profile features."""
+    """Predict deactivated profiles from activity, network, emoji and profile features.
+
+    Uses the walls, contact lists, subscriptions and profile tables only; emoji
+    features are occurrence counts, which need no lexicon.
+    """
     from pyspark.sql import functions as F
 
     from wallscope.plans import models
 
     t = Tables(spark, root)
-    feats = user_feature_table(spark, root)
-    in_deg = network.contact_in_degrees(t.friends, t.followers).select(
-        "user_id", "in_friend_lists", "in_follower_lists"
-    )
+    authored = activity.user_authored_activity(t.posts, t.comments, t.likes).withColumnRenamed("from_id", "user_id")
+    geo = activity.geo_tagged_posts(t.posts).withColumnRenamed("from_id", "user_id")
+    engaged = engagement.engaged_users_per_owner(t.comments, t.likes).withColumnRenamed("owner_id", "user_id")
+    lists = network.contact_list_sizes(t.friends, t.followers)
+    in_deg = network.contact_in_degrees(t.friends, t.followers)
     subs = groups.parsed_subscriptions(t.group_subs).where(F.col("user_id") > 0).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("groups")
     )
+    texts = emoji.wall_texts(t.posts, t.comments).where(F.col("from_id") > 0)
+    emoji_use = (
+        emoji.tokenized(texts, ["from_id"])
+        .groupBy(F.col("from_id").alias("user_id"))
+        .agg(
+            F.sum(F.size("tokens")).cast("bigint").alias("emoji_all"),
+            F.count_if(F.size("tokens") > 0).alias("emoji_texts"),
+        )
+    )
     media = t.follower_profiles.groupBy(F.col("id").alias("user_id")).agg(
         F.max(F.col("counters").isNotNull().cast("int")).alias("media_counters"),
         *[F.max(f"counters.{c}").alias(c) for c in ("videos", "audios", "photos", "gifts")],
     )
-    columns = [c for c in features.FEATURE_COLUMNS if c not in ("friends", "followers")]
-    columns += NETWORK_FEATURES + PROFILE_FEATURES
+    columns = ACTIVITY_FEATURES + NETWORK_FEATURES + EMOJI_FEATURES + PROFILE_FEATURES
     status = network.profile_status_resolved(t.friend_profiles, t.follower_profiles)
-    dataset = models.deactivation_dataset([feats, in_deg, subs, media], status, columns)
+    dataset = models.deactivation_dataset(
+        [authored, geo, engaged, lists, in_deg, subs, emoji_use, media], status, columns
+    )
     return models.deactivation_classifier(dataset, columns)
 
 

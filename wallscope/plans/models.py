@@ -8,6 +8,8 @@ to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -16,8 +18,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wallscope.operators.relational import join_on_key
-
 
 def log_features(df: DataFrame, columns: list[str]) -> DataFrame:
     """``log1p`` of non-negative counts, so heavy-tailed counts do not dominate."""
@@ -36,11 +36,14 @@ def deactivation_dataset(
 ) -> DataFrame:
     """One row per profiled user: zero-filled features and the ``is_deactivated`` label.
 
-    ``feature_tables`` are per-user tables keyed by ``user_id``; a user
-    missing from one of them gets zeros for its columns.
+    ``feature_tables`` are per-user tables keyed by ``user_id``, each with
+    its own columns; a user missing from one of them gets zeros for its
+    columns. The tables are stacked and aggregated once per user (one
+    shuffle) rather than joined one after another.
     """
     labelled = status.select(F.col("id").alias("user_id"), "is_deactivated")
-    feats = join_on_key(feature_tables, "user_id", "full")
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feature_tables)
+    feats = stacked.groupBy("user_id").agg(*[F.max(c).alias(c) for c in columns])
     data = labelled.join(feats, "user_id", "left").fillna(0, subset=columns)
     return log_features(data, columns).join(labelled, "user_id")
 
