@@ -19,6 +19,13 @@ from wallscope.sources.tables import Tables
 # --- activity ----------------------------------------------------------------
 
 
+def late_row_report(spark: SparkSession, root: str) -> DataFrame:
+    from wallscope.plans import arrival
+
+    t = Tables(spark, root)
+    return arrival.late_row_report(t.posts, t.comments)
+
+
 def user_activity_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return activity.user_activity_counts(t.posts, t.comments, t.likes)
