@@ -70,6 +70,10 @@ def test_snapshots_keep_results_exact(spark):
         os.rename(p, os.path.join(landing, os.path.basename(p)))
     result = incremental.incoming_comments_stream(spark, sources, out, compact_every=2)
     assert sorted(os.listdir(os.path.join(out, "snapshots"))) == ["upto=2", "upto=4"]
+    # Batches 0-2 precede the first snapshot, 3-4 follow it, 5 follows the second.
+    updates = os.path.join(out, "updates")
+    assert sorted(os.listdir(updates)) == ["after=-1", "after=2", "after=4"]
+    assert sorted(os.listdir(os.path.join(updates, "after=4"))) == ["batch_id=5"]
     columns, expected = duck_rows(duck_for(folder), engagement.INCOMING_COMMENTS_PER_POST_SQL)
     assert_same_rows(result, columns, expected)
 
@@ -87,7 +91,7 @@ def test_replayed_batch_is_not_double_counted(spark):
     incremental.user_activity_stream(spark, sources, out)
     # Simulate a batch whose output was written but whose commit raced a failure:
     # a second, uncommitted attempt of batch 0 must be ignored by readers.
-    bogus = os.path.join(out, "updates", "batch_id=0", "attempt=zzzz")
+    bogus = os.path.join(out, "updates", "after=-1", "batch_id=0", "attempt=zzzz")
     spark.createDataFrame([(1, 999, 999, 999, 999)], incremental.USER_ACTIVITY_SCHEMA).write.parquet(bogus)
     result = incremental.current_counts(spark, out, ["from_id"], incremental.USER_ACTIVITY_SCHEMA)
     got = result.select("from_id", "posts", (result.posts - result.reposts).alias("original_posts"),

@@ -5,12 +5,13 @@ running counts in its state store, and progress (source offsets) plus state
 live in the query's checkpoint folder, so a restarted query resumes exactly
 where the last committed micro-batch ended.
 
-The sink writes, per micro-batch, the rows whose counts changed into
-``<out>/updates/batch_id=<n>/attempt=<id>`` and then appends a commit record
-to ``<out>/commits``. A micro-batch replayed after a failure writes a new
-attempt; readers use one committed attempt per batch and take each key's
-row from its latest batch, so replays never double-count and a partly
-written attempt is never read.
+The sink writes, per micro-batch, the rows whose counts changed into a new
+attempt folder and then appends a commit record. A micro-batch replayed
+after a failure writes a new attempt; readers use one committed attempt per
+batch and take each key's row from its latest batch, so replays never
+double-count and a partly written attempt is never read. Every few batches
+the counts are written as a snapshot, and later batches are filed under it,
+so reads list and scan only the newest snapshot and what came after.
 
 Counts do not depend on event time, so no watermark is needed and late rows
 always count. The one time-keyed stream (per calendar day) holds one state
@@ -155,32 +156,48 @@ def daily_counts(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 # --- running, committing and reading -----------------------------------------
+#
+# Layout under ``out``:
+#   updates/after=<S>/batch_id=<B>/attempt=<A>/   changed rows of batch B
+#   commits/after=<S>/                            (B, A) once B's rows are complete
+#   snapshots/upto=<S>/attempt=<A>/               all counts as of batch S
+#   snapshot_commits/<S>-<A>/                     (S, A) once the snapshot is complete
+# Batch B is filed under the newest snapshot S < B (-1 before the first), so a
+# reader lists only the snapshot it starts from and the batches written since.
 
 SNAPSHOT_COMMITS_SCHEMA = "upto BIGINT, attempt STRING"
+NO_SNAPSHOT = -1
 
 
-def _committed_updates(spark: SparkSession, out: str, schema: str, after: int | None) -> DataFrame | None:
-    commits = try_read(spark, f"{out}/commits", COMMITS_SCHEMA)
+def _snapshots(spark: SparkSession, out: str) -> dict[int, str]:
+    """Committed snapshots: upto -> attempt (the first committed attempt of each)."""
+    commits = try_read(spark, f"{out}/snapshot_commits/*", SNAPSHOT_COMMITS_SCHEMA)
+    found: dict[int, str] = {}
     if commits is None:
-        return None
-    updates = spark.read.schema(f"{schema}, batch_id BIGINT, attempt STRING").parquet(f"{out}/updates")
-    if after is not None:
-        # batch_id is a partition column, so this prunes whole batch folders.
-        updates = updates.where(F.col("batch_id") > after)
-        commits = commits.where(F.col("batch_id") > after)
-    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return updates.join(chosen, ["batch_id", "attempt"], "left_semi")
+        return found
+    for row in commits.orderBy("upto", "attempt").collect():
+        found.setdefault(row["upto"], row["attempt"])
+    return found
 
 
-def _latest_snapshot(spark: SparkSession, out: str) -> tuple[int, str] | None:
-    """``(upto, path)`` of the newest committed snapshot, if any."""
-    commits = try_read(spark, f"{out}/snapshot_commits/*", SNAPSHOT_COMMITS_SCHEMA)
+def _generation(batch_id: int, snapshot_uptos: list[int]) -> int:
+    earlier = [u for u in snapshot_uptos if u < batch_id]
+    return max(earlier) if earlier else NO_SNAPSHOT
+
+
+def _committed_updates(spark: SparkSession, out: str, schema: str, generation: int) -> DataFrame | None:
+    commits = try_read(spark, f"{out}/commits/after={generation}", COMMITS_SCHEMA)
     if commits is None:
         return None
-    row = commits.orderBy(F.desc("upto"), F.asc("attempt")).first()
-    if row is None:
-        return None
-    return row["upto"], f"{out}/snapshots/upto={row['upto']}/attempt={row['attempt']}"
+    updates = spark.read.schema(f"{schema}, batch_id BIGINT, attempt STRING").parquet(
+        f"{out}/updates/after={generation}"
+    )
+    chosen = (
+        commits.where(F.col("batch_id") > generation)
+        .groupBy("batch_id")
+        .agg(F.min("attempt").alias("attempt"))
+    )
+    return updates.join(chosen, ["batch_id", "attempt"], "left_semi")
 
 
 def current_counts(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
@@ -189,11 +206,12 @@ def current_counts(spark: SparkSession, out: str, keys: list[str], schema: str)
     Reads the newest snapshot (if any) plus the committed batches after it,
     and keeps each key's row from its latest batch.
     """
-    snapshot = _latest_snapshot(spark, out)
-    upto = snapshot[0] if snapshot else None
+    snapshots = _snapshots(spark, out)
+    upto = max(snapshots) if snapshots else NO_SNAPSHOT
     parts = []
-    if snapshot is not None:
-        parts.append(spark.read.schema(schema).parquet(snapshot[1]).withColumn("batch_id", F.lit(upto)))
+    if snapshots:
+        path = f"{out}/snapshots/upto={upto}/attempt={snapshots[upto]}"
+        parts.append(spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(upto)))
     updates = _committed_updates(spark, out, schema, upto)
     if updates is not None:
         parts.append(updates.drop("attempt"))
@@ -209,7 +227,7 @@ def compact(spark: SparkSession, out: str, keys: list[str], schema: str, upto: i
     """Write the counts as of batch ``upto`` as a snapshot, then commit it.
 
     Later reads start from the snapshot, so their cost follows the number of
-    keys, not the number of batches seen so far.
+    keys and the batches since, not the age of the stream.
     """
     attempt = uuid.uuid4().hex
     current = current_counts(spark, out, keys, schema)
@@ -220,15 +238,24 @@ def compact(spark: SparkSession, out: str, keys: list[str], schema: str, upto: i
 
 
 def _batch_writer(out: str, keys: list[str], schema: str, compact_every: int):
+    known: list[int] | None = None
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(f"{out}/updates/batch_id={batch_id}/attempt={attempt}")
+        nonlocal known
         spark = batch.sparkSession
+        if known is None:
+            known = sorted(_snapshots(spark, out))
+        generation = _generation(batch_id, known)
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(
+            f"{out}/updates/after={generation}/batch_id={batch_id}/attempt={attempt}"
+        )
         spark.createDataFrame([(batch_id, attempt)], COMMITS_SCHEMA).coalesce(1).write.mode(
             "append"
-        ).parquet(f"{out}/commits")
-        if compact_every > 0 and batch_id > 0 and batch_id % compact_every == 0:
+        ).parquet(f"{out}/commits/after={generation}")
+        if compact_every > 0 and batch_id > 0 and batch_id % compact_every == 0 and batch_id not in known:
             compact(spark, out, keys, schema, batch_id)
+            known = sorted(known + [batch_id])
 
     return write
 
