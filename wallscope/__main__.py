@@ -1,7 +1,7 @@
 """Command line: run a query and write its result as a new Parquet table.
 
     python -m wallscope list
-    python -m wallscope run NAME --data DIR --out PATH
+    python -m wallscope run NAME --data DIR --out PATH [--preview N]
     python -m wallscope all --data DIR --out DIR
     python -m wallscope stream NAME --source TABLE=DIR [...] --lexicon-data DIR --out DIR [--every 1 minute]
 
@@ -68,6 +68,17 @@ def run_query(spark: SparkSession, name: str, data: str, out: str) -> None:
     write_new_table(bad, f"{out}/quarantine")
 
 
+def preview(spark: SparkSession, out: str, rows: int) -> None:
+    """Print some rows of what was written (read back, not recomputed)."""
+    from wallscope.sources.storage import try_read
+
+    for path in (out, f"{out}/typed", f"{out}/combined", f"{out}/incoming_likes_stats"):
+        df = try_read(spark, path)
+        if df is not None and df.columns:
+            df.show(rows, truncate=False)
+            return
+
+
 def run_stream(spark: SparkSession, name: str, sources: dict[str, str], lexicon_data: str | None,
                out: str, every: str | None) -> None:
     from wallscope.streaming import incremental
@@ -104,6 +115,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("name")
     run.add_argument("--data", required=True)
     run.add_argument("--out", required=True)
+    run.add_argument("--preview", type=int, default=0, help="show this many rows of the written table")
     everything = sub.add_parser("all")
     everything.add_argument("--data", required=True)
     everything.add_argument("--out", required=True)
@@ -122,6 +134,8 @@ def main(argv: list[str] | None = None) -> int:
     configure(spark, getattr(args, "data", None))
     if args.cmd == "run":
         run_query(spark, args.name, args.data, args.out)
+        if args.preview > 0:
+            preview(spark, args.out, args.preview)
     elif args.cmd == "all":
         run_query(spark, "all_feature_tables", args.data, args.out)
     else:
