@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallscope.functions.emoji import (
-    TOKEN_PATTERN,
     emoji_tokens,
     is_base_code_point,
     sql_emoji_list,
@@ -268,9 +267,6 @@ SELECT source, owner_id, post_id, comment_id, from_id, emoji, count(*) AS n
 FROM ({_OCCURRENCES_SQL}) o GROUP BY ALL
 """
 
-# Regular expression exposed for readers who want to reuse the tokeniser elsewhere.
-EMOJI_TOKEN_REGEX = TOKEN_PATTERN
-
 
 def user_emoji_trend(posts: DataFrame, comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per authoring user and UTC calendar month: emoji occurrences by sentiment.
