@@ -261,14 +261,16 @@ def _batch_writer(out: str, keys: list[str], schema: str, compact_every: int):
 
 
 def start_counts(counts: DataFrame, out: str, keys: list[str], schema: str, available_now: bool = True,
-                 processing_time: str | None = None, compact_every: int = 20) -> StreamingQuery:
+                 processing_time: str | None = None, compact_every: int = 100) -> StreamingQuery:
     """Start maintaining ``counts`` (a streaming aggregation on ``keys``) into ``out``.
 
     Progress and state are kept in ``out/_checkpoint``; starting again with
     the same ``out`` resumes. ``available_now`` processes what has arrived
     and stops; otherwise the query runs on a ``processing_time`` trigger.
     Every ``compact_every`` micro-batches a snapshot of the counts is
-    written so that reads stay proportional to the number of keys.
+    written so that reads stay proportional to the number of keys. A
+    snapshot rewrites every key, so the interval trades snapshot cost
+    against how many batches of changes a read has to merge.
     """
     writer = (
         counts.writeStream.outputMode("update")
@@ -297,7 +299,7 @@ USER_ACTIVITY_SCHEMA = "from_id BIGINT, posts BIGINT, reposts BIGINT, comments B
 DAILY_ACTIVITY_SCHEMA = "day DATE, posts BIGINT, comments BIGINT"
 
 
-def incoming_likes_stream(spark: SparkSession, sources: StreamSources, out: str, compact_every: int = 20) -> DataFrame:
+def incoming_likes_stream(spark: SparkSession, sources: StreamSources, out: str, compact_every: int = 100) -> DataFrame:
     """Process all arrived likes into ``out`` and return the current per-item counts."""
     keys = ["ownerId", "itemId"]
     counts = incoming_likes_counts(sources.read(spark, "wall_likes"))
@@ -305,7 +307,7 @@ def incoming_likes_stream(spark: SparkSession, sources: StreamSources, out: str,
     return current_counts(spark, out, keys, INCOMING_LIKES_SCHEMA)
 
 
-def incoming_comments_stream(spark: SparkSession, sources: StreamSources, out: str, compact_every: int = 20) -> DataFrame:
+def incoming_comments_stream(spark: SparkSession, sources: StreamSources, out: str, compact_every: int = 100) -> DataFrame:
     """Process all arrived comments into ``out`` and return the current per-post counts."""
     keys = ["post_owner_id", "post_id"]
     counts = incoming_comments_counts(sources.read(spark, "wall_comments"))
@@ -313,7 +315,7 @@ def incoming_comments_stream(spark: SparkSession, sources: StreamSources, out: s
     return current_counts(spark, out, keys, INCOMING_COMMENTS_SCHEMA)
 
 
-def emoji_sentiment_stream(spark: SparkSession, sources: StreamSources, lexicon: DataFrame, out: str, compact_every: int = 20) -> DataFrame:
+def emoji_sentiment_stream(spark: SparkSession, sources: StreamSources, lexicon: DataFrame, out: str, compact_every: int = 100) -> DataFrame:
     """Process all arrived posts and comments into ``out``; current per-author sentiment."""
     counts = emoji_sentiment_counts(
         sources.read(spark, "wall_posts"), sources.read(spark, "wall_comments"), Lexicon(lexicon)
@@ -322,7 +324,7 @@ def emoji_sentiment_stream(spark: SparkSession, sources: StreamSources, lexicon:
     return current_counts(spark, out, ["from_id"], EMOJI_SENTIMENT_SCHEMA)
 
 
-def user_activity_stream(spark: SparkSession, sources: StreamSources, out: str, compact_every: int = 20) -> DataFrame:
+def user_activity_stream(spark: SparkSession, sources: StreamSources, out: str, compact_every: int = 100) -> DataFrame:
     """Process all arrived activity into ``out``; current per-user authored activity."""
     counts = user_activity_counts(
         sources.read(spark, "wall_posts"), sources.read(spark, "wall_comments"), sources.read(spark, "wall_likes")
@@ -333,7 +335,7 @@ def user_activity_stream(spark: SparkSession, sources: StreamSources, out: str,
     )
 
 
-def daily_activity_stream(spark: SparkSession, sources: StreamSources, out: str, compact_every: int = 20) -> DataFrame:
+def daily_activity_stream(spark: SparkSession, sources: StreamSources, out: str, compact_every: int = 100) -> DataFrame:
     """Process all arrived posts and comments into ``out``; current per-day counts."""
     counts = daily_counts(sources.read(spark, "wall_posts"), sources.read(spark, "wall_comments"))
     run_to_end(start_counts(counts, out, ["day"], DAILY_ACTIVITY_SCHEMA, compact_every=compact_every))
