@@ -169,20 +169,26 @@ SNAPSHOT_COMMITS_SCHEMA = "upto BIGINT, attempt STRING"
 NO_SNAPSHOT = -1
 
 
-def _snapshots(spark: SparkSession, out: str) -> dict[int, str]:
-    """Committed snapshots: upto -> attempt (the first committed attempt of each)."""
+def _newest_snapshot(spark: SparkSession, out: str, below: int | None = None) -> tuple[int, str] | None:
+    """``(upto, attempt)`` of the newest committed snapshot (optionally with upto < ``below``)."""
     commits = try_read(spark, f"{out}/snapshot_commits/*", SNAPSHOT_COMMITS_SCHEMA)
-    found: dict[int, str] = {}
     if commits is None:
-        return found
-    for row in commits.orderBy("upto", "attempt").collect():
-        found.setdefault(row["upto"], row["attempt"])
-    return found
+        return None
+    if below is not None:
+        commits = commits.where(F.col("upto") < below)
+    row = (
+        commits.groupBy("upto")
+        .agg(F.min("attempt").alias("attempt"))
+        .orderBy(F.desc("upto"))
+        .limit(1)
+        .first()
+    )
+    return None if row is None else (row["upto"], row["attempt"])
 
 
-def _generation(batch_id: int, snapshot_uptos: list[int]) -> int:
-    earlier = [u for u in snapshot_uptos if u < batch_id]
-    return max(earlier) if earlier else NO_SNAPSHOT
+def _snapshot_exists(spark: SparkSession, out: str, upto: int) -> bool:
+    commits = try_read(spark, f"{out}/snapshot_commits/*", SNAPSHOT_COMMITS_SCHEMA)
+    return commits is not None and not commits.where(F.col("upto") == upto).isEmpty()
 
 
 def _committed_updates(spark: SparkSession, out: str, schema: str, generation: int) -> DataFrame | None:
@@ -206,11 +212,11 @@ def current_counts(spark: SparkSession, out: str, keys: list[str], schema: str)
     Reads the newest snapshot (if any) plus the committed batches after it,
     and keeps each key's row from its latest batch.
     """
-    snapshots = _snapshots(spark, out)
-    upto = max(snapshots) if snapshots else NO_SNAPSHOT
+    newest = _newest_snapshot(spark, out)
+    upto = newest[0] if newest else NO_SNAPSHOT
     parts = []
-    if snapshots:
-        path = f"{out}/snapshots/upto={upto}/attempt={snapshots[upto]}"
+    if newest:
+        path = f"{out}/snapshots/upto={upto}/attempt={newest[1]}"
         parts.append(spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(upto)))
     updates = _committed_updates(spark, out, schema, upto)
     if updates is not None:
@@ -238,14 +244,21 @@ def compact(spark: SparkSession, out: str, keys: list[str], schema: str, upto: i
 
 
 def _batch_writer(out: str, keys: list[str], schema: str, compact_every: int):
+    # Snapshots this run knows of, newest last: the newest one before the run's
+    # first batch, that batch's own snapshot if a previous run took it, and
+    # every snapshot taken since. Batch ids only grow within a run.
     known: list[int] | None = None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         nonlocal known
         spark = batch.sparkSession
         if known is None:
-            known = sorted(_snapshots(spark, out))
-        generation = _generation(batch_id, known)
+            before = _newest_snapshot(spark, out, below=batch_id)
+            known = [before[0]] if before else []
+            if _snapshot_exists(spark, out, batch_id):
+                known.append(batch_id)
+        earlier = [u for u in known if u < batch_id]
+        generation = max(earlier) if earlier else NO_SNAPSHOT
         attempt = uuid.uuid4().hex
         batch.write.mode("errorifexists").parquet(
             f"{out}/updates/after={generation}/batch_id={batch_id}/attempt={attempt}"
