@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wallscope.operators.relational import shuffle_partitions
 from wallscope.sources.storage import work_root
 
 
@@ -100,7 +101,7 @@ def pagerank(
     """
     spark = edges.sparkSession
     work_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(spark)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
         F.col("src") != F.col("dst")
     ).distinct()

@@ -39,3 +39,12 @@ def spread(df: DataFrame) -> DataFrame:
     if partitions < cores:
         return df.repartition(cores)
     return df
+
+
+def shuffle_partitions(spark) -> int:
+    """The session's shuffle partition count, or the default parallelism if it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        return int(value)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism

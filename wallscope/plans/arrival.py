@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wallscope.operators.relational import shuffle_partitions
 from wallscope.streaming.incremental import utc_day
 
 ORDER = ["file", "row"]
@@ -38,7 +39,7 @@ def arrivals(scan: DataFrame) -> DataFrame:
 def latest_before(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Adds ``before``: the latest ``date`` among rows that arrived earlier (NULL for the first)."""
     spark = rows.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or shuffle_partitions(spark)
     ranged = rows.repartitionByRange(parts, *ORDER).withColumn("part", F.spark_partition_id())
     within = Window.partitionBy("part").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("local_before", F.max("date").over(within)).checkpoint()
