@@ -1,5 +1,7 @@
 """Readers and writers, and properties of the physical plans."""
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -13,7 +15,11 @@ from wallscope.sources.tables import TABLE_SCHEMAS, read_table
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("formatted")
+    return buffer.getvalue()
 
 
 def test_tables_read_with_declared_schemas(spark):
@@ -71,9 +77,7 @@ def test_batch_plans_stay_in_the_jvm(spark, name):
 
 def test_top_items_limit_before_the_shuffle(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    df = jobs.most_liked_posts_per_owner(spark, folder)
-    plan = df._jdf.queryExecution().sparkPlan().toString()
-    assert "WindowGroupLimit" in plan
+    assert "WindowGroupLimit" in _plan(jobs.most_liked_posts_per_owner(spark, folder))
 
 
 def test_results_do_not_depend_on_partitioning(spark):
