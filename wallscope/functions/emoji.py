@@ -71,9 +71,26 @@ _UNIT = f"{BASE_CLASS}{MODIFIER_CLASS}*"
 # One token: a flag, or a base with modifiers joined by zero-width joiners.
 TOKEN_PATTERN = f"{FLAG}|{_UNIT}(?:\\x{{{ZERO_WIDTH_JOINER:X}}}{_UNIT})*"
 
-# The same token behind a lookahead that lets the matcher skip plain ASCII
-# (and Latin-1 below the copyright sign) without trying every alternative.
-SCAN_PATTERN = f"(?=[^\\x00-\\xA8])(?:{TOKEN_PATTERN})"
+
+
+def _start_ranges() -> list[tuple[int, int]]:
+    """A few wide ranges that contain every base code point.
+
+    The isolated bases below U+2000 stay single; the other basic-plane bases
+    collapse into one span and the supplementary ones keep their range. Latin
+    and Cyrillic letters, digits and punctuation fall outside, so most text
+    positions are rejected by four comparisons.
+    """
+    low = [r for r in BASE_RANGES if r[1] < 0x2000]
+    mid = [r for r in BASE_RANGES if r[0] >= 0x2000 and r[1] < 0x10000]
+    high = [r for r in BASE_RANGES if r[0] >= 0x10000]
+    span = [(min(lo for lo, _ in mid), max(hi for _, hi in mid))] if mid else []
+    return sorted(low) + span + high
+
+
+# The same token behind a lookahead on those ranges: a position that cannot
+# start a token is skipped without trying the alternatives.
+SCAN_PATTERN = f"(?={_char_class(_start_ranges())})(?:{TOKEN_PATTERN})"
 
 
 def raw_tokens(text: str | Column) -> Column:
