@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wallscope.functions.emoji import emoji_tokens
+from wallscope.operators.lexicon import Lexicon
+from wallscope.operators.relational import spread
 from wallscope.plans import activity, emoji, engagement, groups, network
 
 FEATURE_COLUMNS = [
@@ -16,6 +19,64 @@ FEATURE_COLUMNS = [
 ]
 
 
+def authored_features(posts: DataFrame, comments: DataFrame, likes: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per user id > 0: what they wrote, their geo-tagged posts and their emoji, in one pass.
+
+    Posts, comments and likes are each read once; texts are tokenised once;
+    one aggregation by user produces the columns of user_authored_activity,
+    geo_tagged_posts and emoji_totals_by_user together.
+    """
+    lex = Lexicon(lexicon)
+    texts = posts.select(
+        F.col("from_id").alias("uid"),
+        F.lit(1).alias("p"),
+        F.when(F.col("is_reposted"), 1).otherwise(0).alias("r"),
+        F.lit(0).alias("c"),
+        F.when(F.col("geo").rlike("\\S"), 1).otherwise(0).alias("g"),
+        "text",
+    ).unionByName(
+        comments.select(
+            F.col("from_id").alias("uid"),
+            F.lit(0).alias("p"),
+            F.lit(0).alias("r"),
+            F.lit(1).alias("c"),
+            F.lit(0).alias("g"),
+            "text",
+        )
+    ).where(F.col("uid") > 0)
+    tokens = F.col("tokens")
+    scored = (
+        spread(texts)
+        .select("uid", "p", "r", "c", "g", emoji_tokens("text").alias("tokens"))
+        .select(
+            "uid", "p", "r", "c", "g", F.lit(0).alias("l"),
+            F.size(tokens).alias("e_all"), *lex.counts(tokens, prefix="e_"),
+        )
+    )
+    liked = likes.where(F.col("likerId") > 0).select(
+        F.col("likerId").alias("uid"),
+        *[F.lit(0).alias(c) for c in ("p", "r", "c", "g")],
+        F.lit(1).alias("l"),
+        *[F.lit(0).alias(c) for c in ("e_all", "e_pos", "e_neu", "e_neg")],
+    )
+    sums = scored.unionByName(liked).groupBy(F.col("uid").alias("user_id")).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("p", "r", "c", "l", "g", "e_all", "e_pos", "e_neg")]
+    )
+    return sums.select(
+        "user_id",
+        F.col("p").alias("posts"),
+        (F.col("p") - F.col("r")).alias("original_posts"),
+        F.col("r").alias("reposts"),
+        F.col("c").alias("comments"),
+        F.col("l").alias("likes"),
+        F.col("g").alias("geo_posts"),
+        F.col("e_all").alias("emoji_all"),
+        F.col("e_pos").alias("emoji_pos"),
+        F.col("e_neg").alias("emoji_neg"),
+        (F.col("e_all") - F.col("e_pos") - F.col("e_neg")).alias("emoji_other"),
+    )
+
+
 def user_feature_table(
     posts: DataFrame,
     comments: DataFrame,
@@ -28,17 +89,19 @@ def user_feature_table(
 ) -> DataFrame:
     """One zero-filled feature row per user found in any of the component results.
 
-    Instead of a chain of five full outer joins, the six per-user results are
-    stacked (each filling only its own columns) and summed per user: one
-    shuffle on the user id, with map-side partial aggregation.
+    The components are user_authored_activity, geo_tagged_posts,
+    contact_list_sizes, group_privacy_counts, engaged_users_per_owner and
+    emoji_totals_by_user. The three that aggregate a user's own writing share
+    one pass (:func:`authored_features`). Instead of a chain of full outer
+    joins, the per-user results are stacked (each filling only its own
+    columns) and summed per user: one shuffle on the user id, with map-side
+    partial aggregation.
     """
     parts = [
-        activity.user_authored_activity(posts, comments, likes).withColumnRenamed("from_id", "user_id"),
-        activity.geo_tagged_posts(posts).withColumnRenamed("from_id", "user_id"),
+        authored_features(posts, comments, likes, lexicon),
         network.contact_list_sizes(friends, followers),
         groups.group_privacy_counts(subs, group_profiles).withColumnRenamed("from_id", "user_id"),
         engagement.engaged_users_per_owner(comments, likes).withColumnRenamed("owner_id", "user_id"),
-        emoji.emoji_totals_by_user(posts, comments, lexicon).withColumnRenamed("from_id", "user_id"),
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return (
