@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +13,6 @@ def max_mean(df: DataFrame, key: str, value: str, maximum: str, mean: str) -> Da
     )
 
 
-def join_on_key(tables: list[DataFrame], key: str, how: str = "inner") -> DataFrame:
-    """Join per-key feature tables on one shared key column.
-
-    The inputs are aggregates already hash-partitioned on ``key``, so the
-    joins reuse that partitioning instead of shuffling again.
-    """
-    return reduce(lambda left, right: left.join(right, key, how), tables)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-row work at least one partition per core.
 

@@ -12,36 +12,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wallscope.operators.relational import join_on_key
 
 
 def user_activity_counts(posts: DataFrame, comments: DataFrame, likes: DataFrame) -> DataFrame:
     """Posts authored, posts on one's own wall, comments received, likes given.
 
-    Keeps only ids that have all four counts (an inner join of the four
-    per-id counts). Comments are counted by wall owner (received, own
-    included); likes by liker (given).
+    Keeps only ids that have all four counts (as an inner join of the four
+    per-id counts would). Comments are counted by wall owner (received, own
+    included); likes by liker (given). The three tables are stacked and
+    aggregated once by id: one shuffle and no joins.
     """
-    authored = (
-        posts.where(F.col("from_id").isNotNull())
-        .groupBy("from_id")
-        .agg(
-            F.count(F.lit(1)).alias("all_posts_count"),
-            F.count_if(F.col("from_id") == F.col("owner_id")).alias("original_posts_count"),
+    def tagged(df: DataFrame, uid: str, p, o, c: int, l_: int) -> DataFrame:
+        return df.select(
+            F.col(uid).alias("from_id"), p.alias("p"), o.alias("o"), F.lit(c).alias("c"), F.lit(l_).alias("l")
         )
-        .where(F.col("original_posts_count") > 0)
+
+    stacked = (
+        tagged(posts, "from_id", F.lit(1), F.when(F.col("from_id") == F.col("owner_id"), 1).otherwise(0), 0, 0)
+        .unionByName(tagged(comments, "post_owner_id", F.lit(0), F.lit(0), 1, 0))
+        .unionByName(tagged(likes, "likerId", F.lit(0), F.lit(0), 0, 1))
+        .where(F.col("from_id").isNotNull())
     )
-    received = (
-        comments.where(F.col("post_owner_id").isNotNull())
-        .groupBy(F.col("post_owner_id").alias("from_id"))
-        .agg(F.count(F.lit(1)).alias("all_comments_count"))
+    counts = stacked.groupBy("from_id").agg(
+        F.sum("p").cast("bigint").alias("all_posts_count"),
+        F.sum("o").cast("bigint").alias("original_posts_count"),
+        F.sum("c").cast("bigint").alias("all_comments_count"),
+        F.sum("l").cast("bigint").alias("all_likes_count"),
     )
-    given = (
-        likes.where(F.col("likerId").isNotNull())
-        .groupBy(F.col("likerId").alias("from_id"))
-        .agg(F.count(F.lit(1)).alias("all_likes_count"))
+    return counts.where(
+        (F.col("all_posts_count") > 0)
+        & (F.col("original_posts_count") > 0)
+        & (F.col("all_comments_count") > 0)
+        & (F.col("all_likes_count") > 0)
     )
-    return join_on_key([authored, received, given], "from_id")
 
 
 USER_ACTIVITY_COUNTS_SQL = """

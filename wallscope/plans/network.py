@@ -13,26 +13,32 @@ from pyspark.sql import functions as F
 from wallscope.functions.ids import parse_id, sql_parse_id
 from wallscope.operators.contacts import FOLLOWER, FRIEND, both_relations, contact_set, parsed_edges
 from wallscope.operators.graph import connected_components, pagerank
-from wallscope.operators.relational import join_on_key
 
 
 def user_network_counts(followers: DataFrame, friends: DataFrame, subs: DataFrame) -> DataFrame:
-    """Follower-list rows, friend-list rows and subscriptions per user; users with all three."""
-    def per_id(df: DataFrame, column: str, name: str) -> DataFrame:
-        return (
-            df.select(parse_id(column).alias("from_id"))
-            .where(F.col("from_id").isNotNull())
-            .groupBy("from_id")
-            .agg(F.count(F.lit(1)).alias(name))
+    """Follower-list rows, friend-list rows and subscriptions per user; users with all three.
+
+    The three tables are stacked and aggregated once by parsed id: one
+    shuffle and no joins.
+    """
+    def tagged(df: DataFrame, column: str, a: int, b: int, c: int) -> DataFrame:
+        return df.select(
+            parse_id(column).alias("from_id"), F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c")
         )
 
-    return join_on_key(
-        [
-            per_id(followers, "profile", "all_followers_count"),
-            per_id(friends, "profile", "all_friends_count"),
-            per_id(subs, "user", "all_groups_count"),
-        ],
-        "from_id",
+    stacked = (
+        tagged(followers, "profile", 1, 0, 0)
+        .unionByName(tagged(friends, "profile", 0, 1, 0))
+        .unionByName(tagged(subs, "user", 0, 0, 1))
+        .where(F.col("from_id").isNotNull())
+    )
+    counts = stacked.groupBy("from_id").agg(
+        F.sum("a").cast("bigint").alias("all_followers_count"),
+        F.sum("b").cast("bigint").alias("all_friends_count"),
+        F.sum("c").cast("bigint").alias("all_groups_count"),
+    )
+    return counts.where(
+        (F.col("all_followers_count") > 0) & (F.col("all_friends_count") > 0) & (F.col("all_groups_count") > 0)
     )
 
 
