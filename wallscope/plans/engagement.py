@@ -339,23 +339,34 @@ def _incoming_like_actors(likes: DataFrame) -> DataFrame:
 
 
 def post_engagement_summary(posts: DataFrame, comments: DataFrame, likes: DataFrame) -> DataFrame:
-    """Per wall post: incoming comments and likes, distinct commenters and likers, zero-filled."""
-    c = _incoming_comment_actors(comments).groupBy(
-        F.col("post_owner_id").alias("owner_id"), F.col("post_id").alias("id")
-    ).agg(F.count(F.lit(1)).alias("incoming_comments"), F.count_distinct("from_id").alias("commenters"))
-    lk = _incoming_like_actors(likes).groupBy(
-        F.col("ownerId").alias("owner_id"), F.col("itemId").alias("id")
-    ).agg(F.count(F.lit(1)).alias("incoming_likes"), F.count_distinct("likerId").alias("likers"))
+    """Per wall post: incoming comments and likes, distinct commenters and likers, zero-filled.
+
+    Incoming comments and likes are stacked and counted per (post, kind,
+    actor), then per post: two shuffles for both kinds together, and the
+    per-post result is already partitioned for the join with the posts.
+    """
+    acts = _incoming_comment_actors(comments).select(
+        F.col("post_owner_id").alias("owner_id"), F.col("post_id").alias("id"),
+        F.lit("c").alias("kind"), F.col("from_id").alias("actor"),
+    ).unionByName(
+        _incoming_like_actors(likes).select(
+            F.col("ownerId").alias("owner_id"), F.col("itemId").alias("id"),
+            F.lit("l").alias("kind"), F.col("likerId").alias("actor"),
+        )
+    )
+    per_actor = acts.groupBy("owner_id", "id", "kind", "actor").agg(F.count(F.lit(1)).alias("n"))
+    per_post = per_actor.groupBy("owner_id", "id").agg(
+        F.sum(F.when(F.col("kind") == "c", F.col("n")).otherwise(0)).cast("bigint").alias("incoming_comments"),
+        F.sum(F.when(F.col("kind") == "l", F.col("n")).otherwise(0)).cast("bigint").alias("incoming_likes"),
+        F.count_if(F.col("kind") == "c").alias("commenters"),
+        F.count_if(F.col("kind") == "l").alias("likers"),
+    )
     return (
         _posts(posts)
-        .join(c, ["owner_id", "id"], "left")
-        .join(lk, ["owner_id", "id"], "left")
+        .join(per_post, ["owner_id", "id"], "left")
         .select(
             "owner_id", "id",
-            F.coalesce("incoming_comments", F.lit(0)).alias("incoming_comments"),
-            F.coalesce("incoming_likes", F.lit(0)).alias("incoming_likes"),
-            F.coalesce("commenters", F.lit(0)).alias("commenters"),
-            F.coalesce("likers", F.lit(0)).alias("likers"),
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("incoming_comments", "incoming_likes", "commenters", "likers")],
         )
     )
 
