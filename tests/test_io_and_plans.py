@@ -103,3 +103,22 @@ def test_session_sizing(spark):
     assert shuffle_partitions_for(10) == 200
     assert shuffle_partitions_for(100 * 1024**4) == 100_000
     assert shuffle_partitions_for(64 * 1024**3) == 512
+
+
+def test_configure_keeps_deployed_settings(spark):
+    from wallscope.session import DEFAULTS, configure
+
+    keys = list(DEFAULTS) + ["spark.sql.shuffle.partitions"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        configure(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+        # The test session was built with 8 shuffle partitions; that setting wins.
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") in (str(256 * 1024 * 1024), "256m")
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
