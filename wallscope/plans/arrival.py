@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wallscope.operators.relational import shuffle_partitions
+from wallscope.sources.storage import work_root
 from wallscope.streaming.incremental import utc_day
 
 ORDER = ["file", "row"]
@@ -39,6 +40,7 @@ def arrivals(scan: DataFrame) -> DataFrame:
 def latest_before(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Adds ``before``: the latest ``date`` among rows that arrived earlier (NULL for the first)."""
     spark = rows.sparkSession
+    work_root(spark)  # reliable checkpoints need the shared folder
     parts = partitions or shuffle_partitions(spark)
     ranged = rows.repartitionByRange(parts, *ORDER).withColumn("part", F.spark_partition_id())
     within = Window.partitionBy("part").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)

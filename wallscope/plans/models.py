@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wallscope.sources.storage import work_root
+
 
 def log_features(df: DataFrame, columns: list[str]) -> DataFrame:
     """``log1p`` of non-negative counts, so heavy-tailed counts do not dominate."""
@@ -56,6 +58,7 @@ def deactivation_classifier(dataset: DataFrame, columns: list[str]) -> DataFrame
     quality can be measured on the test rows. The training set is
     checkpointed once because the optimiser passes over it many times.
     """
+    work_root(dataset.sparkSession)  # reliable checkpoints need the shared folder
     data = (
         dataset.withColumn("split", F.when(held_out(), "test").otherwise("train"))
         .withColumn("label", F.col("is_deactivated").cast("double"))
@@ -84,6 +87,7 @@ def user_segment_clusters(features: DataFrame, columns: list[str], k: int = 6, s
     Returns ``user_id, segment`` and the squared distance to the segment
     centre (``distance``), in the standardised feature space.
     """
+    work_root(features.sparkSession)
     data = log_features(features, columns).checkpoint()
     model = Pipeline(
         stages=[
