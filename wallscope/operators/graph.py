@@ -62,10 +62,16 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
     e = _canonical(edges, a, b).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        if nxt.count() == e.count() and nxt.join(e, ["lo", "hi"], "left_anti").isEmpty():
-            e = nxt
-            break
+        # Both are distinct edge sets; they are equal when no edge is in only one of them.
+        changed = (
+            nxt.withColumn("new", F.lit(True))
+            .join(e.withColumn("old", F.lit(True)), ["lo", "hi"], "full_outer")
+            .where(F.col("new").isNull() | F.col("old").isNull())
+        )
+        converged = changed.isEmpty()
         e = nxt
+        if converged:
+            break
     else:
         raise RuntimeError("connected components did not converge")
     return (
