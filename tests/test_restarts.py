@@ -124,3 +124,27 @@ def test_feature_tables_resume(spark):
     again = {r.table_name: r.rows for r in jobs.all_feature_tables_into(spark, folder, out).collect()}
     assert again == full
     assert jobs._completed(spark, f"{out}/_manifest") == after
+
+
+def test_daily_stream_counts_late_rows_after_restart(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    work = tempfile.mkdtemp(prefix="stream-daily-")
+    landings, staged = {}, {}
+    for table in ("wall_posts", "wall_comments"):
+        landings[table] = os.path.join(work, table)
+        os.makedirs(landings[table])
+        stage = os.path.join(work, f"{table}-staging")
+        os.makedirs(stage)
+        staged[table] = _split_table(folder, table, stage, 3)
+        # The first file arrives before the run; the rest (with the latest-arriving rows) after it.
+        first = staged[table][0]
+        os.rename(first, os.path.join(landings[table], os.path.basename(first)))
+    out = os.path.join(work, "out")
+    sources = incremental.StreamSources(landings, max_files_per_trigger=1)
+    incremental.daily_activity_stream(spark, sources, out, compact_every=2)
+    for table, files in staged.items():
+        for p in files[1:]:
+            os.rename(p, os.path.join(landings[table], os.path.basename(p)))
+    result = incremental.daily_activity_stream(spark, sources, out, compact_every=2)
+    columns, expected = duck_rows(duck_for(folder), incremental.DAILY_ACTIVITY_SQL)
+    assert_same_rows(result, columns, expected)
