@@ -115,3 +115,15 @@ def test_top_emoji_within_error(spark):
     for e, n in exact.items():
         if n > twentieth + 0.01 * total:
             assert e in got
+
+
+def test_oversized_lexicon_is_refused(spark):
+    import pytest
+
+    from wallscope.operators.lexicon import Lexicon
+
+    # Made-up lexicon with more entries than may be shipped to every task.
+    big = spark.range(30).selectExpr("cast(id as string) as emoji", "'pos' as sentiment")
+    with pytest.raises(ValueError):
+        Lexicon(big, max_entries=20)
+    assert len(Lexicon(big, max_entries=30).by_class["pos"]) == 30

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 
 SENTIMENTS = ("pos", "neu", "neg")
-MAX_LEXICON_ENTRIES = 100_000
+# Each entry becomes a literal in the query plan (evaluated as a hash set), so
+# the bound keeps plans small; emoji lexicons have a few thousand entries.
+MAX_LEXICON_ENTRIES = 10_000
 
 
 class Lexicon:
