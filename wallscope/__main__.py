@@ -2,7 +2,7 @@
 
     python -m wallscope list
     python -m wallscope run NAME --data DIR --out PATH [--preview N]
-    python -m wallscope all --data DIR --out DIR [--only NAME ...]
+    python -m wallscope all --data DIR --out DIR [--only NAME ...] [--parallel N]
     python -m wallscope stream NAME --source TABLE=DIR [...] --lexicon-data DIR --out DIR [--every 1 minute]
 
 ``run`` fails if PATH exists. For the validating queries it writes the typed
@@ -120,6 +120,7 @@ def main(argv: list[str] | None = None) -> int:
     everything.add_argument("--data", required=True)
     everything.add_argument("--out", required=True)
     everything.add_argument("--only", nargs="+", choices=jobs.SOURCE_JOBS, help="write only these tables")
+    everything.add_argument("--parallel", type=int, default=4, help="tables written at the same time")
     stream = sub.add_parser("stream")
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("--source", action="append", default=[], help="TABLE=FOLDER of appended files")
@@ -138,7 +139,9 @@ def main(argv: list[str] | None = None) -> int:
         if args.preview > 0:
             preview(spark, args.out, args.preview)
     elif args.cmd == "all":
-        jobs.all_feature_tables_into(spark, args.data, args.out, only=args.only).show(truncate=False)
+        jobs.all_feature_tables_into(
+            spark, args.data, args.out, only=args.only, parallel=args.parallel
+        ).show(truncate=False)
     else:
         sources = dict(s.split("=", 1) for s in args.source)
         missing = [t for t in STREAMS[args.name] if t not in sources]
