@@ -401,7 +401,6 @@ def all_feature_tables_into(
     import uuid
     from concurrent.futures import ThreadPoolExecutor
 
-    from pyspark.sql import Observation
     from pyspark.sql import functions as F
 
     manifest = f"{out}/_manifest"
@@ -419,10 +418,9 @@ def all_feature_tables_into(
             result = CORE_TABLE_QUERIES[name](spark, root)
         run = uuid.uuid4().hex
         path = f"{out}/{name}/attempt-{run}"
-        # Count the rows as they are written instead of reading the table back.
-        written = Observation(f"{name}-{run}")
-        write_new_table(result.observe(written, F.count(F.lit(1)).alias("rows")), path)
-        rows = written.get["rows"]
+        write_new_table(result, path)
+        # Counting the committed files reads only Parquet footers.
+        rows = reload_table(spark, path).count()
         record = spark.createDataFrame([(name, path, rows)], MANIFEST_SCHEMA).coalesce(1)
         write_new_table(record, f"{manifest}/{name}-{run}")
         with lock:
