@@ -156,4 +156,7 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
-    return ranks.select("vertex", "rank")
+    # Hand back ranks backed by checkpoint files, not by memory this session keeps.
+    final = ranks.checkpoint()
+    ranks.unpersist()
+    return final.select("vertex", "rank")
