@@ -59,3 +59,14 @@ def test_quarantine_outputs(spark):
     ).fetchall()[0][0]
     assert typed.agg({"copies": "sum"}).first()[0] + bad.count() == total
     assert bad.where("relation NOT IN ('friend', 'follower')").count() == 0
+
+
+def test_all_writes_a_subset_then_resumes(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "features")
+    assert main(["all", "--data", folder, "--out", out, "--only", "posts_per_author", "--parallel", "2"]) == 0
+    assert sorted(os.listdir(out)) == ["_manifest", "posts_per_author"]
+    assert main(["all", "--data", folder, "--out", out, "--only", "posts_per_author", "user_network_counts"]) == 0
+    # The complete table is kept, not written again.
+    assert len(os.listdir(os.path.join(out, "posts_per_author"))) == 1
+    assert sorted(d for d in os.listdir(out) if not d.startswith("_")) == ["posts_per_author", "user_network_counts"]
