@@ -1,9 +1,9 @@
 """Iterative graph algorithms expressed as DataFrame joins and aggregations.
 
 Each iteration is a handful of shuffles over edge tables; the Spark driver only
-decides when to stop (from one scalar per iteration). Lineage is cut every
-iteration with a reliable ``checkpoint()`` into the session's shared
-checkpoint folder, so a lost executor recomputes one step, not the history.
+decides when to stop (from one row per iteration). Lineage is cut in the
+session's shared checkpoint folder, so a lost executor recomputes one step,
+not the history.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallscope.operators.relational import shuffle_partitions
-from wallscope.sources.storage import work_root
+from wallscope.sources.storage import discard, store, work_root
 
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -29,25 +29,32 @@ def _large_star(e: DataFrame) -> DataFrame:
     sym = e.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         e.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     )
-    smallest = sym.groupBy("u").agg(F.min("v").alias("m")).select(
-        "u", F.least("u", "m").alias("m")
-    )
-    return (
-        sym.where(F.col("v") > F.col("u"))
-        .join(smallest, "u")
-        .select(F.col("m").alias("lo"), F.col("v").alias("hi"))
-        .where(F.col("lo") != F.col("hi"))
-        .distinct()
-    )
+    smallest = store(sym.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "smallest")
+    moved = sym.where(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("m").alias("lo"), F.col("v").alias("hi"))
+    return _replaced(moved.where(F.col("lo") != F.col("hi")).distinct(), e, smallest)
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Attach a vertex and its smaller neighbours to the smallest of them."""
-    smallest = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    smallest = store(e.groupBy("hi").agg(F.min("lo").alias("m")), "smallest")
     moved = e.join(smallest, "hi").select(
         F.least("lo", "m").alias("lo"), F.greatest("lo", "m").alias("hi")
     ).where(F.col("lo") != F.col("hi"))
-    return moved.unionByName(smallest.select(F.col("m").alias("lo"), F.col("hi"))).distinct()
+    return _replaced(moved.unionByName(smallest.select(F.col("m").alias("lo"), F.col("hi"))).distinct(), e, smallest)
+
+
+def _replaced(new: DataFrame, *old: DataFrame) -> DataFrame:
+    """``new`` as a stored table; the stored tables it was made from are deleted."""
+    new = store(new, "edges")
+    for df in old:
+        discard(df)
+    return new
+
+
+def _signature(e: DataFrame) -> tuple:
+    """Equal for equal sets of distinct edges, and different otherwise but for a hash collision."""
+    h = F.xxhash64("lo", "hi")
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h.cast("decimal(38,0)"))).first())
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 200) -> DataFrame:
@@ -55,29 +62,24 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
 
     Alternates large-star and small-star steps until the edge set stops
     changing, at which point every component is a star around its smallest
-    vertex. Needs O(log n) rounds; hubs are handled by map-side ``min``
-    aggregation and adaptive skew-join splitting.
+    vertex. Needs O(log n) rounds. A vertex with very many neighbours does not
+    slow a round down: the minima of neighbourhoods are stored before they are
+    joined, so both sides of the join come straight from a shuffle and adaptive
+    execution splits the hot partition.
     """
-    work_root(edges.sparkSession)  # make sure reliable checkpoints have a home
-    e = _canonical(edges, a, b).checkpoint()
+    e = store(_canonical(edges, a, b), "edges")
+    before = _signature(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        # Both are distinct edge sets; they are equal when no edge is in only one of them.
-        changed = (
-            nxt.withColumn("new", F.lit(True))
-            .join(e.withColumn("old", F.lit(True)), ["lo", "hi"], "full_outer")
-            .where(F.col("new").isNull() | F.col("old").isNull())
-        )
-        converged = changed.isEmpty()
-        e = nxt
-        if converged:
+        e = _small_star(_large_star(e))
+        after = _signature(e)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     return (
         e.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
-        .unionByName(e.select(F.col("lo").alias("vertex"), F.col("lo").alias("component")))
-        .distinct()
+        .unionByName(e.select(F.col("lo").alias("vertex"), F.col("lo").alias("component")).distinct())
     )
 
 

@@ -64,6 +64,33 @@ def work_root(spark: SparkSession) -> str:
     )
 
 
+_STORED: set[str] = set()  # folders that store() made in this process
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared working folder and read back.
+
+    Cuts the lineage: steps that build on the result never compute ``df``
+    again, also after an executor is lost. Spark knows the written size, so it
+    broadcasts small tables on its own and splits skewed joins of large ones.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    _STORED.add(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the table behind the result of :func:`store`, once nothing reads it any more."""
+    folders = {f.rpartition("/")[0] for f in df.inputFiles()}
+    for path in [p for p in _STORED if any(f.endswith(p.split(":", 1)[-1]) for f in folders)]:
+        jvm = df.sparkSession.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        _STORED.remove(path)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under :func:`work_root` for one run."""
     return f"{work_root(spark)}/wallscope/{label}-{uuid.uuid4().hex}"
