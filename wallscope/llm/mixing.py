@@ -46,17 +46,33 @@ def targets(sizes: DataFrame, share: float, most: float) -> DataFrame:
     return levels.select("source", "source_size", F.least(full, F.max("level").over(W.partitionBy()) * F.col("weight")).alias("target"))
 
 
-def mix_sources(df: DataFrame, weight_cycle: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,
-                text: str = "text", source: str = "source", doc_id: str = "doc_id", seed: int = 42) -> DataFrame:
+def mix_sources(df: DataFrame, **options) -> DataFrame:
     """``df`` with ``copies``, how often the mix takes each document, and ``size``, ``source_size``, ``target`` in words.
 
-    Sources in the order of their names, null last, get the weights of
+    ``options`` are those of :func:`_mix`. Sources in the order of their names, null last, get the weights of
     ``weight_cycle`` in turn. A source's taken words come within about one short
     document of its target, and no document is taken more than ``most`` times.
     Null and empty texts have size 0 and are taken like others of their
     source. Rows equal in id, source and text are taken alike. Columns named
     like an added one are replaced.
     """
+    added = ["copies", "size", "source_size", "target"]
+    return _mix(df, **options).select(*[F.col(f"row.`{c}`") for c in df.columns if c not in added], *added)
+
+
+def draw_mix(df: DataFrame, **options) -> DataFrame:
+    """The rows of ``df`` as often as :func:`mix_sources` takes them."""
+    taken = _mix(df, **options).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+
+
+def _mix(df: DataFrame, weight_cycle: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,
+         text: str = "text", source: str = "source", doc_id: str = "doc_id", seed: int = 42) -> DataFrame:
+    """The rows of ``df`` as structs, with their copies and sizes.
+
+    ``weight_cycle``: weights of the sources in turn; ``share``: all targets
+    together, in sizes of the corpus; ``most``: copies of a document at most.
+    """
     body, name = F.col(f"`{text}`").cast("string"), F.col(f"`{source}`").cast("string")
     sized = df.select(
         F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), name.alias("source"), word_count(body).alias("size"),
@@ -82,8 +98,7 @@ def mix_sources(df: DataFrame, weight_cycle: tuple[float, ...] = (3, 1, 2), shar
     final = (_ranked(sized, plan).join(cut.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left")
              .join(picked, "draw", "left"))
     copies = F.col("whole") + F.when(F.col("step") < F.col("cut"), 1).otherwise(F.coalesce("picked", F.lit(0)))
-    new = {"copies": copies.cast("int"), "size": F.col("size"), "source_size": F.col("source_size"), "target": F.col("target")}
-    return final.select(*[F.col(f"row.`{c}`") for c in df.columns if c not in new], *[c.alias(k) for k, c in new.items()])
+    return final.select("row", copies.cast("int").alias("copies"), "size", "source_size", "target")
 
 
 def _ranked(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -121,9 +136,3 @@ def _pick(rows: pd.DataFrame) -> pd.DataFrame:
     if others and min(others)[0] < 2 * left:
         taken.append(min(others)[1])
     return pd.DataFrame({"draw": pd.Series(taken, dtype="int64")})
-
-
-def expand_copies(mixed: DataFrame) -> DataFrame:
-    """Each row of a mix as often as it is taken, without the columns the mix added."""
-    rows = mixed.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return rows.drop("copies", "size", "source_size", "target")

@@ -17,12 +17,12 @@ from wallscope.sources.storage import store
 #: For each adaptive measure: its value, and the least distance from the median that can be odd.
 MEASURES = {
     "symbols": ("n_symbols / n_words", 0.1),
-    "lines": ("n_dup_lines / n_lines", 0.3),
-    "repeats": ("n_repeat_words / n_words", 0.2),
+    "lines": ("n_dup_lines / n_lines", 0.6),
+    "repeats": ("n_repeat_words / n_words", 0.3),
     "length": ("word_chars / n_words", 3.0),
 }
-#: How many times the distance from the median to the 5th or 95th percentile is odd.
-FAR = 6.0
+#: How many times the distance from the median to the lower or upper quartile is odd.
+FAR = 8.0
 
 
 def _let(value: Column, body) -> Column:
@@ -77,7 +77,7 @@ def judge_quality(df: DataFrame, text: str = "text", group: tuple[str, ...] = ("
     values = {k: F.expr(f"case when n_words > 0 and n_lines > 0 then {v} end") for k, (v, _) in MEASURES.items()}
 
     sketches = rows.groupBy("kind").agg(*[F.kll_sketch_agg_double(v).alias(k) for k, v in values.items()])
-    quantiles = F.array(F.lit(0.05), F.lit(0.5), F.lit(0.95))
+    quantiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     ranges = sketches.select("kind", *[F.when(F.kll_sketch_get_n_double(k) > 0, F.kll_sketch_get_quantile_double(k, quantiles)).alias(k) for k in MEASURES])
     limits = store(ranges.select(F.col("kind").alias("limit_kind"), *[_limits(F.col(k), least).alias(k) for k, (_, least) in MEASURES.items()]), "limits")
 

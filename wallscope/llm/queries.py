@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallscope.llm import mixing, quality, repeated_passages, sharding, simhash
+from wallscope.llm import (decontamination, license_rules, mixing, personal_data, quality, repeated_passages,
+                           sharding, simhash, toxicity, url_templates)
 from wallscope.sources.tables import table_path
 
 
@@ -44,5 +45,45 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: a toxicity score from a model trained on four fifths of the labelled documents."""
+    documents, held_out = _read(spark, root, "documents"), _held_out(F.col("doc_id"))
+    model = toxicity.train_from(documents, _read(spark, root, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(documents, model, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: the parts of its URL, the rule that covers it, and whether to allow or block it."""
+    return url_templates.judge_urls(_read(spark, root, "pages"), keep=["page_id"])
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how often well-known licence phrases occur and where, and the labels of all licences found."""
+    found = license_rules.scan_licenses(_read(spark, root, "documents"), keep=["doc_id"])
+    return found.withColumn("base_labels", F.array_join("base_labels", ",")).withColumn("labels", F.array_join("labels", ","))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its words inside benchmark passages and the items they come from."""
+    found = decontamination.find_contamination(_read(spark, root, "documents"), _read(spark, root, "benchmark"), keep=["doc_id"])
+    names = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: counts of personal data by kind, a digest of the exact patterns' spans, and all spans found."""
+    documents = _read(spark, root, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.train_from(documents), keep=["doc_id"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def _held_out(doc_id: Column) -> Column:
+    """Whether a document belongs to the fifth that no model learns from; a null id does."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
+
+
 def _hex(x: Column) -> Column:
     return F.lower(F.lpad(F.hex(x), 16, "0"))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallscope.llm.words import LOWER, find_words, joined_words, map_text
@@ -121,23 +121,35 @@ def near_duplicates(df: DataFrame, text: str = "text", doc_id: str = "doc_id", s
     included. Null ids count as larger than all others. Texts without words
     share fingerprint zero and are linked like any others.
     """
-    docs = store(with_fingerprints(df, text, shingle, [doc_id]).select(F.col(f"`{doc_id}`").alias("id"), F.col("fingerprint").alias("fp")), "fingerprints")
-    distinct = store(docs.groupBy("fp").agg(F.min("id").alias("id")), "distinct")
-    linked = connected_components(fingerprint_links(distinct.select("fp"), radius)).withColumnsRenamed({"vertex": "fp"})
-    known = distinct.join(linked, "fp", "left").select("fp", "id", F.coalesce("component", "fp").alias("component"))
-    known = store(known, "classes")
-    smallest = store(known.groupBy("component").agg(F.min("id").alias("component_id")), "smallest")
-    classes = store(known.join(smallest, "component").select("fp", "component_id"), "classes")
-    return docs.join(classes, "fp").select(F.col("id").alias(doc_id), F.col("fp").alias("fingerprint"), "component_id")
+    docs, components = _components(df, text, doc_id, shingle, radius)
+    return docs.join(components, "fp").select(F.col("row.id").alias(doc_id), F.col("fp").alias("fingerprint"), F.col("best.id").alias("component_id"))
 
 
 def drop_near_duplicates(df: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4, radius: int = 4) -> DataFrame:
     """The rows of ``df`` without near-duplicates: of each group of linked documents the one with the smallest id stays.
 
-    Of several rows with that id, one stays. A group whose ids are all null
-    keeps one row.
+    Of several rows with that id, one stays.
     """
-    found = near_duplicates(df, text, doc_id, shingle, radius)
-    keepers = found.where(F.col(doc_id).eqNullSafe(F.col("component_id"))).select(F.col(doc_id).alias("keep_id")).distinct()
-    kept = df.join(keepers, df[doc_id].eqNullSafe(F.col("keep_id")), "left_semi")
-    return kept.dropDuplicates([doc_id])
+    best = _components(df, text, doc_id, shingle, radius)[1].select("best").distinct()
+    own = df.select(_row(df, text, doc_id).alias("best"), F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("all"))
+    # Equal rows shrink to one before they move, so a row repeated very often gathers nowhere.
+    return own.groupBy("best").agg(F.first("all").alias("all")).join(best, "best", "left_semi").select("all.*")
+
+
+def _row(df: DataFrame, text: str, doc_id: str) -> Column:
+    """Orders rows by id, null last, then by a hash of the text."""
+    row_id = F.col(f"`{doc_id}`")
+    return F.struct(row_id.isNull().alias("last"), row_id.alias("id"), F.xxhash64(F.col(f"`{text}`")).alias("version"))
+
+
+def _components(df: DataFrame, text: str, doc_id: str, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """All rows with their fingerprints, and the first row of each fingerprint's component."""
+    rows = df.select(_row(df, text, doc_id).alias("row"), F.col(f"`{text}`").alias("text"))
+    docs = store(with_fingerprints(rows, "text", shingle, ["row"]).select("row", F.col("fingerprint").alias("fp")), "fingerprints")
+    distinct = store(docs.groupBy("fp").agg(F.min("row").alias("best")), "distinct")
+    linked = connected_components(fingerprint_links(distinct.select("fp"), radius)).withColumnRenamed("vertex", "fp")
+    alone = distinct.join(linked, "fp", "left_anti")
+    known = store(distinct.join(linked, "fp"), "linked")
+    best = store(known.groupBy("component").agg(F.min("best").alias("best")), "best")
+    together = known.select("fp", "component").join(best, "component").select("fp", "best")
+    return docs, store(alone.unionByName(together), "components")

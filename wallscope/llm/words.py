@@ -31,21 +31,22 @@ PLAIN = ((SAME >= 48) & (SAME <= 57)) | ((SAME >= 97) & (SAME <= 122)) | (SAME >
 
 
 def map_text(df: DataFrame, compute: Callable[[pa.Array], list], fields: str, text: str = "text",
-             keep: list[str] | None = None, piece_bytes: int = 4 * MIB) -> DataFrame:
-    """``df`` with new columns that ``compute`` makes from the texts of some rows.
+             keep: list[str] | None = None, piece_bytes: int = 4 * MIB, also: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` with new columns that ``compute`` makes from the texts of some rows, and from their columns ``also``.
 
     ``fields`` declares the new columns; a column of ``df`` with the same
     name is replaced. ``keep`` limits the columns of ``df`` that are returned.
     """
     new = T.StructType.fromDDL(fields)
     kept = [c for c in (df.columns if keep is None else keep) if c not in new.names]
-    source = df.select(*[f"`{c}`" for c in dict.fromkeys([*kept, text])])
+    df = df.withColumn(text, df[text].cast("string")) if df.schema[text].dataType != T.StringType() else df
+    source = df.select(*[f"`{c}`" for c in dict.fromkeys([*kept, text, *also])])
     types = to_arrow_schema(new)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in pieces(batch, text, piece_bytes):
-                made = compute(rows.column(text))
+                made = compute(rows.column(text), *map(rows.column, also))
                 arrays = [m if isinstance(m, pa.Array) else pa.array(m, type=t) for m, t in zip(made, types.types)]
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), *arrays], [*kept, *new.names])
 
