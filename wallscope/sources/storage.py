@@ -64,6 +64,7 @@ def work_root(spark: SparkSession) -> str:
     )
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STORED: set[str] = set()  # folders that store() made in this process
 
 
@@ -73,10 +74,16 @@ def store(df: DataFrame, label: str) -> DataFrame:
     Cuts the lineage: steps that build on the result never compute ``df``
     again, also after an executor is lost. Spark knows the written size, so it
     broadcasts small tables on its own and splits skewed joins of large ones.
+    The shuffle files of this step are no longer needed then and are removed.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
     _STORED.add(path)
     return spark.read.schema(df.schema).parquet(path)
 
