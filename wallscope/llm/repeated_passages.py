@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallscope.llm.words import MIB, find_words, joined_texts, pieces, run_hashes
+from wallscope.sources.storage import store
 
 #: A perfect difference cover: every difference modulo 13 occurs between two members.
 PERIOD, COVER = 13, (0, 1, 3, 9)
@@ -61,11 +62,12 @@ def remove_repeated_passages(df: DataFrame, text: str = "text", doc_id: str = "d
         F.shiftright(F.xxhash64(body), 32).cast("int").alias("version"), body.alias("text"))
 
     anchors = _places(docs.select("doc", "version", "text"), lambda rows: _anchors(rows, window))
-    shared = _per_document(_with_leaders(anchors), "shared")
+    shared = store(_per_document(_with_leaders(anchors), "shared"), "shared-anchors")
     placed = docs.join(shared, ["doc", "version"], "left")
     windows = _places(placed.where("shared is not null").select("doc", "version", "text", "shared"), lambda rows: _open_windows(rows, window))
     earlier = _with_leaders(windows).where("doc != lead_doc or place != lead_place")
-    both = placed.join(_per_document(earlier, "repeated"), ["doc", "version"], "left")
+    repeated = store(_per_document(earlier, "repeated"), "repeated-windows")
+    both = placed.join(repeated, ["doc", "version"], "left")
 
     packed = both.select("row", F.struct("text", "doc", "shared", "repeated").alias("found"))
     cut = packed.mapInArrow(lambda batches: _cut(batches, window), packed.select("row").schema.add("text", "string").add("n_words", "long").add("n_removed", "long"))
