@@ -152,7 +152,7 @@ def find_contamination(df: DataFrame, benchmark: DataFrame, window: int = 10, te
     out = df.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*kept, text])], F.expr("cast(null as array<struct<start:int,end:int>>)").alias("hit_spans"), F.expr("cast(null as array<long>)").alias("items"))
     blocks = list(_blocks(benchmark.select(F.col(f"`{item_id}`").cast("long").alias("id"), F.col(f"`{item_text}`").cast("string").alias("text")).where("id is not null and text is not null")))
     for i, items in enumerate(blocks):
-        out = map_text(out, _search(Phrases(items, window)), FOUND, text, kept if i == len(blocks) - 1 else None, 16 * MIB, ("hit_spans", "items"))
+        out = map_text(out, _search(Phrases(items, window)), FOUND, text, kept if i == len(blocks) - 1 else None, 8 * MIB, ("hit_spans", "items"))
     return out
 
 

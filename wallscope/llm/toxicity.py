@@ -31,8 +31,9 @@ MIN_TOXIC = 3
 MIN_RATIO = 20.0
 
 
-def word_features(word: str) -> list[str]:
+def word_features(word: bytes) -> list[str]:
     """A word as a whole, its first four and five letters, and its last three."""
+    word = word.decode("utf-8", "replace")
     return [f"={word}", *(f"{word[:k]}~" for k in (4, 5) if len(word) >= k), f"~{word[-3:]}"]
 
 
@@ -44,7 +45,7 @@ class _Evidence(dict):
 
     def __missing__(self, word: bytes) -> float:
         get = self.weights.get
-        value = self[word] = self.bias + sum(get(f, 0.0) for f in word_features(word.decode("utf-8", "replace")))
+        value = self[word] = self.bias + sum(get(f, 0.0) for f in word_features(word))
         return value
 
     def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,9 +115,8 @@ def train(texts: list[str], toxic: list[int], rounds: int = 2, context: int = 20
     """
     toxic = np.array(toxic, bool)
     split = [(t or "").encode("utf-8", "replace").translate(TO_WORDS).split() for t in texts]
-    features = {w: word_features(w.decode("utf-8", "replace")) for words in split for w in set(words)}
-    marks = toxic_marks([{f for w in set(words) for f in features[w]} for words in split], toxic)
-    marked = {w for w, fs in features.items() if any(f in marks for f in fs)}
+    marks = toxic_marks(split, toxic)
+    marked = {w for words, bad in zip(split, toxic) if bad for w in set(words) if any(f in marks for f in word_features(w))}
 
     runs, labels, worst = [], [], [k * 2654435761 % max(1, len(words)) for k, words in enumerate(split)]
     for turn in range(rounds):
@@ -124,7 +124,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 2, context: int = 20
             for i in ([i for i, w in enumerate(words) if w in marked][:50] if turn == 0 else []) if bad else [worst[k]]:
                 runs.append(words[max(0, i - context): i + context])
                 labels.append([bool(bad) and w in marked for w in runs[-1]])
-        model = _fit(runs, labels, features)
+        model = _fit(runs, labels)
         evidence, counts = _Evidence(model.weights, model.bias).of(texts)
         marginals = chain_marginals(evidence, counts, model.steps)[0]
         ends = np.cumsum(counts)
@@ -133,7 +133,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 2, context: int = 20
     return model
 
 
-def toxic_marks(documents: list[set[str]], toxic: np.ndarray) -> set[str]:
+def toxic_marks(documents: list[list[bytes]], toxic: np.ndarray) -> set[str]:
     """The features that explain why documents are toxic.
 
     Of the features that are far more frequent in toxic documents, the one in
@@ -141,14 +141,17 @@ def toxic_marks(documents: list[set[str]], toxic: np.ndarray) -> set[str]:
     merely go along with toxic ones, as in copies of a document, are left out.
     Others as frequent as half of those taken are then added.
     """
-    clean = Counter(f for fs, bad in zip(documents, toxic) if not bad for f in fs)
+    of = lambda k: {f for w in set(documents[k]) for f in word_features(w)}
+    bad, good = np.flatnonzero(toxic).tolist(), np.flatnonzero(~toxic).tolist()
+    frequent = {f for f, n in Counter(f for k in bad for f in of(k)).items() if n >= MIN_TOXIC}
+    clean = Counter(f for k in good for f in of(k) & frequent)
     within: dict[str, set[int]] = {}
-    for k in np.flatnonzero(toxic).tolist():
-        for f in documents[k]:
+    for k in bad:
+        for f in of(k) & frequent:
             within.setdefault(f, set()).add(k)
     n_clean, n_toxic = max(1, (~toxic).sum()), max(1, toxic.sum())
-    telling = {f: ks for f, ks in within.items() if len(ks) >= MIN_TOXIC and len(ks) / n_toxic >= MIN_RATIO * (clean[f] + 0.05) / n_clean}
-    taken, left = [], set(np.flatnonzero(toxic).tolist())
+    telling = {f: ks for f, ks in within.items() if len(ks) / n_toxic >= MIN_RATIO * (clean[f] + 0.05) / n_clean}
+    taken, left = [], set(bad)
     while telling:
         best = max(telling, key=lambda f: (len(telling[f] & left), len(telling[f]), f))
         if len(telling[best] & left) < MIN_TOXIC:
@@ -159,10 +162,10 @@ def toxic_marks(documents: list[set[str]], toxic: np.ndarray) -> set[str]:
     return {f for f, ks in telling.items() if f in taken or 2 * len(ks) >= usual}
 
 
-def _fit(runs: list[list[bytes]], labels: list[list[bool]], features: dict[bytes, list[str]], steps: int = 50) -> ToxicityModel:
+def _fit(runs: list[list[bytes]], labels: list[list[bool]], steps: int = 50) -> ToxicityModel:
     """Weights and transitions that make the labels of the runs likely, by gradient ascent with a rate for each weight."""
     index: dict[str, int] = {}
-    rows = {w: [index.setdefault(f, len(index)) for f in features[w]] for run in runs for w in run}
+    rows = {w: [index.setdefault(f, len(index)) for f in word_features(w)] for w in {w: 0 for run in runs for w in run}}
     width = max(map(len, rows.values()), default=1)
     table = np.array([rows[w] + [len(index)] * (width - len(rows[w])) for run in runs for w in run], np.int64).reshape(-1, width)
     truth = np.array([y for run in labels for y in run], float)
@@ -195,13 +198,20 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return b
 
 
-def train_from(documents: DataFrame, labels: DataFrame, sample: int = 2000, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """Fit a model on up to ``sample`` toxic and ``sample`` clean labelled documents, those with the smallest hashes of their ids."""
+def train_from(documents: DataFrame, labels: DataFrame, sample: int = 1000, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
+    """Fit a model on up to ``sample`` toxic and ``sample`` clean labelled documents, those with the smallest hashes of their ids.
+
+    Scores hold for the share of toxic documents among all labelled ones, not for
+    that of the sample.
+    """
     known = labels.select(F.col(doc_id).alias("id"), (F.col(toxic) == 1).alias("toxic")).where("id is not null and toxic is not null").distinct()
     ids = [r for bad in (True, False) for r in known.where(F.col("toxic") == bad).orderBy(F.xxhash64("id"), "id").limit(sample).collect()]
     chosen = F.broadcast(documents.sparkSession.createDataFrame(ids, "id long, toxic boolean"))  # 2 * sample rows at most
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id").orderBy("id", F.xxhash64("text")).collect()
-    return train([r.text for r in rows], [int(r.toxic) for r in rows])
+    model = train([r.text for r in rows], [int(r.toxic) for r in rows])
+    share = lambda of: np.log((1 + sum(n for bad, n in of if bad)) / (1 + sum(n for bad, n in of if not bad)))
+    model.score[0] += share(known.groupBy("toxic").count().collect()) - share([(r.toxic, 1) for r in rows])
+    return model
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
