@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wallscope.llm.words import LOWER, MIB, PLAIN, find_words, map_text
+from wallscope.llm.words import LOWER, MIB, PLAIN, Words, find_words, map_text, text_bytes
 
 #: Every so many words a suffix's position is kept.
 SAMPLE = 8
@@ -148,11 +148,19 @@ def find_contamination(df: DataFrame, benchmark: DataFrame, window: int = 10, te
     empty texts have no words; items without words or id are ignored. Columns
     named like an added one are replaced.
     """
+    return _found(df, benchmark, window, text, item_id, item_text, keep)
+
+
+def _found(df: DataFrame, benchmark: DataFrame, window: int, text: str, item_id: str = "item_id", item_text: str = "text",
+           keep: list[str] | None = None, cut: bool = False) -> DataFrame:
+    """As :func:`find_contamination`; ``cut`` also takes the spans out of the texts."""
     kept = [c for c in (df.columns if keep is None else keep) if c not in ("hit_spans", "items", "n_words", "n_hit")]
     out = df.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*kept, text])], F.expr("cast(null as array<struct<start:int,end:int>>)").alias("hit_spans"), F.expr("cast(null as array<long>)").alias("items"))
     blocks = list(_blocks(benchmark.select(F.col(f"`{item_id}`").cast("long").alias("id"), F.col(f"`{item_text}`").cast("string").alias("text")).where("id is not null and text is not null")))
     for i, items in enumerate(blocks):
-        out = map_text(out, _search(Phrases(items, window)), FOUND, text, kept if i == len(blocks) - 1 else None, 8 * MIB, ("hit_spans", "items"))
+        last = i == len(blocks) - 1
+        fields = f"{FOUND}, `{text}` string" if cut and last else FOUND
+        out = map_text(out, _search(Phrases(items, window), cut and last), fields, text, kept if last else None, 4 * MIB, ("hit_spans", "items"))
     return out
 
 
@@ -168,7 +176,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     yield block
 
 
-def _search(phrases: Phrases):
+def _search(phrases: Phrases, cut: bool):
     def compute(texts: pa.Array, spans: pa.Array, items: pa.Array) -> list:
         words = find_words(texts, PLAIN, LOWER)
         of, n = words.text_of_word(), len(words.starts)
@@ -191,26 +199,28 @@ def _search(phrases: Phrases):
         base = words.first[of[starts]]
         ranges = pa.StructArray.from_arrays([pa.array((x - base).astype(np.int32)) for x in (starts, ends)], ["start", "end"])
         lists = lambda owner, values: pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)), values)
-        return [lists(of[starts], ranges), lists(found[0], pa.array(found[1])), words.counts, n_hit]
+        out = [lists(of[starts], ranges), lists(found[0], pa.array(found[1])), words.counts, n_hit]
+        return [*out, _without(texts, words, starts, ends)] if cut else out
 
     return compute
 
 
+def _without(texts: pa.Array, words: Words, starts: np.ndarray, ends: np.ndarray) -> list[str | None]:
+    """The texts without the bytes from each first word to the word before each end."""
+    out, of = texts.to_pylist(), words.text_of_word()[starts]
+    before = text_bytes(texts)[1]
+    for k in np.unique(of):
+        own, data = np.flatnonzero(of == k), out[k].encode()
+        edges = [0, *(x - before[k] for i in own for x in (words.starts[starts[i]], words.ends[ends[i] - 1])), len(data)]
+        out[k] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+    return out
+
+
 def remove_contamination(df: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", **names: str) -> DataFrame:
     """``df`` with the texts' benchmark passages cut out; documents of which no word is left go.
 
     All other texts, null and empty ones included, stay as they are.
     """
-    def compute(texts: pa.Array, spans: pa.Array) -> list:
-        out = texts.to_pylist()
-        for k, own in enumerate(spans.to_pylist()):
-            if own:
-                words, data = find_words(texts.slice(k, 1), PLAIN, LOWER), out[k].encode()
-                edges = [0, *(x for s in own for x in (int(words.starts[s["start"]]), int(words.ends[s["end"] - 1]))), len(data)]
-                out[k] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
-        return [out]
-
     own = F.struct(*[F.col(f"`{c}`") for c in df.columns if c != text]).alias("row")
-    found = find_contamination(df.select(own, F.col(f"`{text}`").alias("text")), benchmark, window, **names)
-    cut = map_text(found.where("n_hit = 0 or n_hit < n_words"), compute, "text string", also=("hit_spans",))
-    return cut.select(*[F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in df.columns])
+    cut = _found(df.select(own, F.col(f"`{text}`").alias("text")), benchmark, window, "text", **names, cut=True)
+    return cut.where("n_hit = 0 or n_hit < n_words").select(*[F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in df.columns])

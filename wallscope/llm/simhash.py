@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wallscope.llm.words import LOWER, find_words, joined_words, map_text
+from wallscope.llm.words import LOWER, MIB, find_words, joined_words, map_text
 from wallscope.operators.graph import connected_components
 from wallscope.sources.storage import store
 
@@ -35,7 +35,7 @@ def with_fingerprints(df: DataFrame, text: str = "text", shingle: int = 4, keep:
     with fewer words than a shingle is one shingle; one without words, or
     null, has fingerprint zero.
     """
-    return map_text(df, lambda texts: [_simhash(texts, shingle)], "fingerprint long", text, keep)
+    return map_text(df, lambda texts: [_simhash(texts, shingle)], "fingerprint long", text, keep, 2 * MIB)
 
 
 def _simhash(texts: pa.Array, shingle: int) -> np.ndarray:

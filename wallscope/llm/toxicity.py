@@ -24,7 +24,7 @@ from wallscope.llm.words import LOWER, MIB, PLAIN, map_text
 #: Turns the bytes of a text into lower-case words parted by blanks.
 TO_WORDS = bytes(int(LOWER[i]) if PLAIN[LOWER[i]] else 32 for i in range(256))
 #: Known words of a task are forgotten beyond this number, and their evidence is worked out again.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: A feature marks words as toxic in training if it stands in so many toxic documents at least ...
 MIN_TOXIC = 3
 #: ... and, as a share of documents, in so many times more toxic than clean ones.
@@ -234,7 +234,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", keep
         spans = [toxic_spans(texts[k], marginals[ends[k] - counts[k]: ends[k]] > 0) if x[k, 1] > 0 else [] for k in range(len(texts))]
         return [score, spans]
 
-    return map_text(df, compute, "score double, toxic_spans array<struct<start:int,end:int>>", text, keep, 16 * MIB)
+    return map_text(df, compute, "score double, toxic_spans array<struct<start:int,end:int>>", text, keep, 8 * MIB)
 
 
 def drop_toxic(df: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:

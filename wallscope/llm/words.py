@@ -134,15 +134,18 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: i
     return mixed((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-@lru_cache(maxsize=8)
-def _power_table(base: int, bits: int) -> np.ndarray:
-    table = np.full(1 << bits, base, np.uint64)
-    table[0] = 1
-    return np.cumprod(table, dtype=np.uint64)
+_TABLES: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    return _power_table(base, max(16, int(n).bit_length()))
+    """At least ``n + 1`` powers of ``base`` modulo 2**64, kept for the next texts."""
+    table = _TABLES.get(base)
+    if table is None or len(table) <= n:
+        _TABLES.pop(base, None)
+        table = np.full(n + n // 8 + 1, base, np.uint64)
+        table[0] = 1
+        _TABLES[base] = np.cumprod(table, dtype=np.uint64, out=table)
+    return table
 
 
 @lru_cache(maxsize=8)
