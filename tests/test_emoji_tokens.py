@@ -117,13 +117,10 @@ def test_top_emoji_within_error(spark):
             assert e in got
 
 
-def test_oversized_lexicon_is_refused(spark):
-    import pytest
-
+def test_large_lexicon_labels_as_a_small_one(spark):
+    """Made-up entries that no token can equal, far more than there are emoji."""
+    rows = [(f"x{i}", "neg") for i in range(12_000)] + [("\U0001F600", "pos"), (None, "pos"), ("a", "neu")]
     from wallscope.operators.lexicon import Lexicon
 
-    # Made-up lexicon with more entries than may be shipped to every task.
-    big = spark.range(30).selectExpr("cast(id as string) as emoji", "'pos' as sentiment")
-    with pytest.raises(ValueError):
-        Lexicon(big, max_entries=20)
-    assert len(Lexicon(big, max_entries=30).by_class["pos"]) == 30
+    lexicon = Lexicon(spark.createDataFrame(rows, "emoji string, sentiment string"))
+    assert lexicon.by_class == {"pos": ["\U0001F600"], "neu": [], "neg": []}

@@ -101,7 +101,7 @@ def test_session_sizing(spark):
     on_disk = sum(os.path.getsize(os.path.join(folder, f"{t}.parquet")) for t in TABLE_SCHEMAS)
     assert total == on_disk
     assert shuffle_partitions_for(10) == 200
-    assert shuffle_partitions_for(100 * 1024**4) == 100_000
+    assert shuffle_partitions_for(100 * 1024**4) == 819_200
     assert shuffle_partitions_for(64 * 1024**3) == 512
 
 

@@ -23,7 +23,7 @@ def skewed_root():
     src = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     root = tempfile.mkdtemp(prefix="skewed-")
     for t in TABLES:
-        shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(root, f"{t}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{t}.parquet"), os.path.join(root, f"{t}.parquet"))
     rng = np.random.default_rng(7)
 
     # Made-up hot-wall likes: half as many again as the table holds, so the wall has a third.

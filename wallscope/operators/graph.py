@@ -99,10 +99,9 @@ def pagerank(
     relative to its value in one iteration, which bounds the remaining
     relative error by about ``tol * damping / (1 - damping)``.
 
-    The weighted edge table is hash-partitioned by source once and the
-    vertex table by vertex with the same number of partitions, so each
-    iteration joins ranks to edges without moving the edges; only the
-    per-destination contributions are shuffled (after map-side summing).
+    The weighted edge table is partitioned by source once and kept, so an
+    iteration moves only ranks and, after map-side summing, the contributions to
+    each destination.
     Ranks stay in memory between iterations and are written as a reliable
     checkpoint every ``checkpoint_every`` iterations, which bounds lineage
     (and the work a lost executor causes) to a few iterations.
@@ -129,10 +128,12 @@ def pagerank(
     weighted = (
         e.join(outdeg.withColumnRenamed("vertex", "src"), "src")
         .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-        .repartition(parts, "src")
         .checkpoint()
+        .repartition(parts, "src")
+        .persist()
     )
     ranks = vertices.select("vertex", "outdeg", F.lit(1.0 / n).alias("rank"))
+    held = ranks  # what is kept in memory for the latest ranks
     dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for i in range(1, max_iter + 1):
         contrib = (
@@ -141,24 +142,27 @@ def pagerank(
             .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = vertices.join(contrib, "vertex", "left").select(
-            "vertex", "outdeg", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")
+        new = ranks.join(contrib, "vertex", "left").select(
+            "vertex", "outdeg", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"), F.col("rank").alias("old")
         )
         new = new.checkpoint() if i % checkpoint_every == 0 else new.persist()
         stats = (
-            new.join(ranks.select("vertex", F.col("rank").alias("old")), "vertex")
-            .agg(
+            new.agg(
                 F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
                 F.sum(F.when(F.col("outdeg") == 0, F.col("rank")).otherwise(0.0)).alias("dangling"),
             )
             .first()
         )
-        ranks.unpersist()
-        ranks = new
+        ranks = new.drop("old")
+        held.unpersist()
+        held = new
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
     # Hand back ranks backed by checkpoint files, not by memory this session keeps.
     final = ranks.checkpoint()
-    ranks.unpersist()
+    held.unpersist()
+    weighted.unpersist()
     return final.select("vertex", "rank")

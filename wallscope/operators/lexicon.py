@@ -1,10 +1,10 @@
 """Looking emoji up in the sentiment lexicon.
 
-The lexicon is a small dimension table (hundreds of entries). It is read
-once, its size is checked, and each class is shipped to every task as a
-literal set, which Spark evaluates as a hash-set membership test inside
-generated code: no join, no shuffle, and per-text counts keep the grain of
-the text rows.
+An entry can label a token only if it is a single code point that can start
+one, and there are a few thousand of those. Only such entries are read, so the
+read is bounded whatever the table holds, and each class goes to the tasks as a
+literal set: no join, no shuffle, and per-text counts keep the grain of the text
+rows.
 """
 
 from __future__ import annotations
@@ -12,30 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wallscope.functions.emoji import is_base_code_point
 
 SENTIMENTS = ("pos", "neu", "neg")
-# Each entry becomes a literal in the query plan (evaluated as a hash set), so
-# the bound keeps plans small; emoji lexicons have a few thousand entries.
-MAX_LEXICON_ENTRIES = 10_000
 
 
 class Lexicon:
     """Emoji of each sentiment class, read once from a lexicon table.
 
-    Rows with a NULL emoji or a class other than ``pos``, ``neu`` and ``neg``
-    cannot label anything and are ignored.
+    Rows with a NULL emoji, one that no token can equal, or a class other than
+    ``pos``, ``neu`` and ``neg`` cannot label anything and are ignored.
     """
 
-    def __init__(self, lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES):
-        entries = (
-            lexicon.where(F.col("emoji").isNotNull() & F.col("sentiment").isin(*SENTIMENTS))
-            .select("emoji", "sentiment")
-            .distinct()
-        )
-        # One bounded read: never more than max_entries + 1 rows reach the driver.
-        rows = entries.limit(max_entries + 1).collect()
-        if len(rows) > max_entries:
-            raise ValueError(f"emoji lexicon has more than {max_entries} entries; refusing to broadcast it")
+    def __init__(self, lexicon: DataFrame):
+        single = (F.char_length("emoji") == 1) & is_base_code_point(F.ascii("emoji"))
+        rows = lexicon.where(single & F.col("sentiment").isin(*SENTIMENTS)).select("emoji", "sentiment").distinct().collect()
         self.by_class: dict[str, list[str]] = {cls: [] for cls in SENTIMENTS}
         for row in sorted(rows, key=lambda r: (r["sentiment"], r["emoji"])):
             self.by_class[row["sentiment"]].append(row["emoji"])

@@ -13,23 +13,6 @@ def max_mean(df: DataFrame, key: str, value: str, maximum: str, mean: str) -> Da
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    A scan yields one partition per Parquet row group; a table stored as a
-    few large row groups would otherwise keep most cores idle during
-    tokenising. On a cluster reading many files this is a no-op.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # a Spark Connect session exposes neither; leave the plan as it is
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
-
-
 def shuffle_partitions(spark) -> int:
     """The session's shuffle partition count, or the default parallelism if it is not a number."""
     value = spark.conf.get("spark.sql.shuffle.partitions")

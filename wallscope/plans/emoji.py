@@ -20,14 +20,13 @@ from wallscope.functions.emoji import (
     sql_token_structs,
 )
 from wallscope.operators.lexicon import SENTIMENTS, Lexicon
-from wallscope.operators.relational import spread
 
 TEXT_KEYS = ["source", "owner_id", "post_id", "comment_id", "from_id"]
 
 
 def tokenized(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``keys`` plus the ``tokens`` array of each text, tokenised once per row."""
-    return spread(texts).select(*keys, emoji_tokens("text").alias("tokens"))
+    return texts.select(*keys, emoji_tokens("text").alias("tokens"))
 
 
 def wall_texts(posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def wall_texts(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 def occurrences_of(texts: DataFrame, keys: list[str]) -> DataFrame:
     """One row per kept token: ``keys`` + ``position`` (1-based), ``token``, ``emoji``."""
-    return spread(texts).select(*keys, F.posexplode(emoji_tokens("text")).alias("pos", "t")).select(
+    return texts.select(*keys, F.posexplode(emoji_tokens("text")).alias("pos", "t")).select(
         *keys,
         (F.col("pos") + 1).cast("int").alias("position"),
         F.col("t.token").alias("token"),
@@ -280,7 +279,7 @@ def user_emoji_trend(posts: DataFrame, comments: DataFrame, lexicon: DataFrame)
     month = F.trunc(F.date_from_unix_date(F.floor(F.unix_micros("date") / F.lit(86_400_000_000)).cast("int")), "month")
     tokens = F.col("tokens")
     scored = (
-        spread(texts.where((F.col("from_id") > 0) & F.col("date").isNotNull()))
+        texts.where((F.col("from_id") > 0) & F.col("date").isNotNull())
         .select("from_id", month.alias("month"), emoji_tokens("text").alias("tokens"))
         .select("from_id", "month", F.size(tokens).alias("n_all"), *lex.counts(tokens))
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wallscope.functions.emoji import emoji_tokens
 from wallscope.operators.lexicon import Lexicon
-from wallscope.operators.relational import spread
 from wallscope.plans import activity, emoji, engagement, groups, network
 
 FEATURE_COLUMNS = [
@@ -46,7 +45,7 @@ def authored_features(posts: DataFrame, comments: DataFrame, likes: DataFrame, l
     ).where(F.col("uid") > 0)
     tokens = F.col("tokens")
     scored = (
-        spread(texts)
+        texts
         .select("uid", "p", "r", "c", "g", emoji_tokens("text").alias("tokens"))
         .select(
             "uid", "p", "r", "c", "g", F.lit(0).alias("l"),

@@ -10,7 +10,7 @@ profile side when its measured size allows or splits hot partitions when not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallscope.functions.ids import parse_id, sql_parse_id, subscription_key
@@ -29,8 +29,13 @@ def parsed_subscriptions(subs: DataFrame) -> DataFrame:
 
 def _valid(parsed: DataFrame) -> DataFrame:
     return parsed.where(
-        (F.col("user_id") > 0) & F.col("group_ref").isNotNull() & (F.col("group_ref") != 0)
-    ).withColumn("group_id", F.abs("group_ref"))
+        (F.col("user_id") > 0) & _group_id("group_ref").isNotNull() & (F.col("group_ref") != 0)
+    ).withColumn("group_id", _group_id("group_ref"))
+
+
+def _group_id(ref: str) -> Column:
+    """The positive id of a group; NULL for the one number whose positive counterpart is out of range."""
+    return F.when(F.col(ref) > F.lit(-(2**63)), F.abs(F.col(ref)))
 
 
 def normalize_group_subs(subs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -134,22 +139,17 @@ def _subscription_privacy(subs: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     per_sub = (
         parsed_subscriptions(subs)
-        .where(F.col("user_id").isNotNull() & F.col("group_ref").isNotNull())
-        .groupBy("user_id", F.abs("group_ref").alias("group_id"))
+        .where(F.col("user_id").isNotNull() & _group_id("group_ref").isNotNull())
+        .groupBy("user_id", _group_id("group_ref").alias("group_id"))
         .agg(F.count(F.lit(1)).alias("subs"))
     )
-    per_profile = profiles.groupBy(F.col("id").alias("group_id")).agg(
-        F.count(F.lit(1)).alias("profile_rows"),
-        F.count_if(F.col("is_closed") == 0).alias("open"),
-        F.count_if(F.col("is_closed") == 1).alias("closed1"),
-        F.count_if(F.col("is_closed") != 0).alias("nonzero"),
-    )
-    return per_sub.join(per_profile, "group_id").select(
-        "user_id",
-        (F.col("subs") * F.col("profile_rows")).alias("pairs"),
-        (F.col("subs") * F.col("open")).alias("open"),
-        (F.col("subs") * F.col("closed1")).alias("closed1"),
-        (F.col("subs") * F.col("nonzero")).alias("nonzero"),
+    # Profile rows are joined as they are: both sides then come straight from a
+    # shuffle, and adaptive execution splits the partition of a popular group.
+    code = F.col("is_closed")
+    subs_if = lambda condition: F.when(condition, F.col("subs")).otherwise(F.lit(0))
+    return per_sub.join(profiles.select(F.col("id").alias("group_id"), "is_closed"), "group_id").select(
+        "user_id", F.col("subs").alias("pairs"), subs_if(code == 0).alias("open"),
+        subs_if(code == 1).alias("closed1"), subs_if(code != 0).alias("nonzero"),
     )
 
 
@@ -217,9 +217,16 @@ def group_reposts(posts: DataFrame) -> DataFrame:
 
 
 def _key_matches(posts: DataFrame, subs: DataFrame) -> DataFrame:
-    """Each group repost with the number of subscription rows carrying its key."""
+    """Each group repost with the number of subscription rows carrying its key.
+
+    Reposts without a key (their author is NULL) match nothing. They stay out of
+    the join, where they would all meet in one task.
+    """
     keys = subs.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("matches"))
-    return group_reposts(posts).join(keys, "key", "left").select(
+    reposts = group_reposts(posts)
+    keyed = reposts.where(F.col("key").isNotNull()).join(keys, "key", "left")
+    others = reposts.where(F.col("key").isNull()).withColumn("matches", F.lit(0).cast("bigint"))
+    return keyed.unionByName(others).select(
         "from_id", "orig_owner_id", F.coalesce("matches", F.lit(0)).alias("matches")
     )
 
@@ -295,11 +302,10 @@ FROM a LEFT JOIN s ON s.from_id IS NOT DISTINCT FROM a.from_id
 
 def group_repost_counts(posts: DataFrame, subs: DataFrame) -> DataFrame:
     """Per source group: reposts, distinct reposting authors, reposts by subscribed authors."""
-    keys = subs.where(F.col("key").isNotNull()).select("key").distinct().withColumn("subscribed", F.lit(True))
-    flagged = group_reposts(posts).join(keys, "key", "left")
-    per_author = flagged.groupBy(F.negate("orig_owner_id").alias("group_id"), "from_id").agg(
+    flagged = _key_matches(posts, subs).withColumn("group_id", _group_id("orig_owner_id")).where("group_id is not null")
+    per_author = flagged.groupBy("group_id", "from_id").agg(
         F.count(F.lit(1)).alias("reposts"),
-        F.count_if(F.col("subscribed").isNotNull()).alias("subscribed_reposts"),
+        F.count_if(F.col("matches") > 0).alias("subscribed_reposts"),
     )
     return per_author.groupBy("group_id").agg(
         F.sum("reposts").cast("bigint").alias("reposts"),

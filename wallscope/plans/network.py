@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wallscope.sources.storage import store
 from wallscope.functions.ids import parse_id, sql_parse_id
 from wallscope.operators.contacts import FOLLOWER, FRIEND, both_relations, contact_set, parsed_edges
 from wallscope.operators.graph import connected_components, pagerank
@@ -130,6 +131,9 @@ def deactivated_contacts(
     status = profile_rows(friend_profiles, follower_profiles).groupBy(
         F.col("id").alias("contact")
     ).agg(F.max(F.col("deactivated").isNotNull()).alias("flagged"))
+    # Stored first, so that both sides of the join come straight from a shuffle and
+    # adaptive execution splits the partition of a contact that is on many lists.
+    status = store(status, "contact-status")
     edges = contact_set(friends, followers)
     return (
         edges.join(status, "contact", "left")

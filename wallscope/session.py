@@ -44,10 +44,10 @@ def input_bytes(spark: SparkSession, root: str, tables: list[str] | None = None)
 
 
 def shuffle_partitions_for(total_bytes: int, target_partition_bytes: int = 128 * MIB,
-                           minimum: int = 200, maximum: int = 100_000) -> int:
+                           minimum: int = 200) -> int:
     """Initial shuffle partitions so each holds about ``target_partition_bytes`` of input."""
     wanted = -(-total_bytes // target_partition_bytes)
-    return max(minimum, min(maximum, wanted))
+    return max(minimum, wanted)
 
 
 def configure(spark: SparkSession, root: str | None = None) -> None:

@@ -56,7 +56,7 @@ class StreamSources:
     """Where the streamed tables come from.
 
     ``folders`` maps a table name to the folder its files are appended to.
-    With a single data folder holding ``<table>.parquet`` files, use
+    With a single data folder holding a ``<table>.parquet`` file or folder each, use
     :meth:`from_table_files`.
     """
 
@@ -68,7 +68,8 @@ class StreamSources:
 
     @classmethod
     def from_table_files(cls, root: str, tables: list[str]) -> "StreamSources":
-        return cls({t: root for t in tables}, {t: f"{t}.parquet" for t in tables})
+        # The pattern matches the table's own path, be it one file or a folder of files.
+        return cls({t: f"{str(root).rstrip('/')}/{t}.parque[t]" for t in tables})
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return read_stream(
