@@ -306,8 +306,11 @@ def _borne_out(kind: str, value: str) -> bool:
 def train_from(documents: DataFrame, sample: int = 400, text: str = "text") -> Tagger | None:
     """A tagger trained on the patterns' finds in up to ``sample`` documents with digits or an @, those with the smallest text hashes."""
     body = F.col(f"`{text}`").cast("string")
-    some = documents.select(body.alias("text")).where(F.col("text").rlike("[0-9]{3}|@")).orderBy(F.xxhash64("text"), "text").limit(sample)
-    return train([(r.text, pattern_spans(r.text)) for r in some.collect()])
+    some = documents.select(body.alias("text"), F.xxhash64(body).alias("h")).where(F.col("text").rlike("[0-9]{3}|@"))
+    # The hashes come first: ordering the texts themselves would send some from every task to the driver.
+    last = some.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    rows = some.where(F.col("h") <= F.lit(last)).groupBy("h").agg(F.first("text").alias("text")).collect() if last is not None else []
+    return train([(r.text, pattern_spans(r.text)) for r in sorted(rows, key=lambda r: r.h)])
 
 
 def find_personal_data(df: DataFrame, model: Tagger | None = None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
