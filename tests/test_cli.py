@@ -70,3 +70,15 @@ def test_all_writes_a_subset_then_resumes(spark):
     # The complete table is kept, not written again.
     assert len(os.listdir(os.path.join(out, "posts_per_author"))) == 1
     assert sorted(d for d in os.listdir(out) if not d.startswith("_")) == ["posts_per_author", "user_network_counts"]
+
+
+def test_lexicon_from_csv_files(spark, tmp_path):
+    for name, text in (("pos", "\U0001F600\n\u2764\n"), ("neg", "\U0001F620\nab\n")):
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+    table = str(tmp_path / "emoji_lexicon.parquet")
+    assert main(["lexicon", f"pos={tmp_path}/pos.csv", f"neg={tmp_path}/neg.csv", "--out", table]) == 0
+    checked = str(tmp_path / "checked")
+    assert main(["run", "emoji_lexicon_checked", "--data", str(tmp_path), "--out", checked]) == 0
+    assert [r.emoji for r in spark.read.parquet(f"{checked}/quarantine").collect()] == ["ab"]
+    assert sorted((r.emoji, r.sentiment) for r in spark.read.parquet(f"{checked}/typed").collect()) == [
+        ("\u2764", "pos"), ("\U0001F600", "pos"), ("\U0001F620", "neg")]

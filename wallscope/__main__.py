@@ -3,12 +3,14 @@
     python -m wallscope list
     python -m wallscope run NAME --data DIR --out PATH [--preview N]
     python -m wallscope all --data DIR --out DIR [--only NAME ...] [--parallel N]
+    python -m wallscope lexicon pos=FILE neu=FILE neg=FILE --out DIR/emoji_lexicon.parquet
     python -m wallscope stream NAME --source TABLE=DIR [...] --lexicon-data DIR --out DIR [--every 1 minute]
 
 ``run`` fails if PATH exists. For the validating queries it writes the typed
 table to PATH/typed and the rejected rows to PATH/quarantine. ``all`` writes
 the seventeen core feature tables under DIR and can be rerun after a
-stop. ``stream`` keeps a streaming feature table up to date in DIR.
+stop. ``lexicon`` turns CSV files, one for each sentiment class, into the table
+that the emoji queries read. ``stream`` keeps a streaming feature table up to date in DIR.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import SparkSession
 from wallscope import jobs
 from wallscope.plans import emoji, groups, network
 from wallscope.session import configure
+from wallscope.sources.lexicon_csv import read_lexicon_csv
 from wallscope.sources.storage import write_new_table
 from wallscope.sources.tables import Tables
 
@@ -46,26 +49,22 @@ def batch_queries() -> list[str]:
 def run_query(spark: SparkSession, name: str, data: str, out: str) -> None:
     t = Tables(spark, data)
     if name == "group_subs_normalized":
-        typed, bad = groups.normalize_group_subs(t.group_subs)
+        jobs.write_checked(groups.normalize_group_subs(t.group_subs), out)
     elif name == "contact_edges_normalized":
-        typed, bad = network.normalize_contact_edges(t.friends, t.followers)
+        jobs.write_checked(network.normalize_contact_edges(t.friends, t.followers), out)
     elif name == "emoji_lexicon_checked":
-        typed, bad = emoji.check_lexicon(t.lexicon)
+        jobs.write_checked(emoji.check_lexicon(t.lexicon), out)
+    elif name == "user_feature_table":
+        write_new_table(jobs.user_features(t), out)
     elif name == "incoming_likes_stats":
         stats = jobs.incoming_likes_stats_from(spark, data, f"{out}/incoming_likes_per_item")
         write_new_table(stats, f"{out}/incoming_likes_stats")
-        return
     elif name == "repost_subscription_split":
         write_new_table(jobs.repost_subscription_split_into(spark, data, out), f"{out}/combined")
-        return
     elif name == "all_feature_tables":
         jobs.all_feature_tables_into(spark, data, out).show(truncate=False)
-        return
     else:
         write_new_table(getattr(jobs, name)(spark, data), out)
-        return
-    write_new_table(typed, f"{out}/typed")
-    write_new_table(bad, f"{out}/quarantine")
 
 
 def preview(spark: SparkSession, out: str, rows: int) -> None:
@@ -121,6 +120,9 @@ def main(argv: list[str] | None = None) -> int:
     everything.add_argument("--out", required=True)
     everything.add_argument("--only", nargs="+", choices=jobs.SOURCE_JOBS, help="write only these tables")
     everything.add_argument("--parallel", type=int, default=4, help="tables written at the same time")
+    lexicon = sub.add_parser("lexicon")
+    lexicon.add_argument("classes", nargs="+", help="CLASS=FILE, a CSV file without header, one emoji per line")
+    lexicon.add_argument("--out", required=True)
     stream = sub.add_parser("stream")
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("--source", action="append", default=[], help="TABLE=FOLDER of appended files")
@@ -138,6 +140,8 @@ def main(argv: list[str] | None = None) -> int:
         run_query(spark, args.name, args.data, args.out)
         if args.preview > 0:
             preview(spark, args.out, args.preview)
+    elif args.cmd == "lexicon":
+        write_new_table(read_lexicon_csv(spark, dict(c.split("=", 1) for c in args.classes)), args.out)
     elif args.cmd == "all":
         jobs.all_feature_tables_into(
             spark, args.data, args.out, only=args.only, parallel=args.parallel

@@ -5,7 +5,8 @@ These are thin adapters from table locations to the pure plans in
 ``wallscope.plans``. The few queries whose definition involves a written
 intermediate (a per-item table read back by the next step, or a job that
 writes several tables) write it under the session's shared checkpoint
-folder in a fresh sub-folder per run.
+folder in a fresh sub-folder per run. Jobs whose written tables are their
+purpose put them in the folder that ``spark.wallscope.output.dir`` names, if set.
 """
 
 from __future__ import annotations
@@ -13,9 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wallscope.plans import activity, emoji, engagement, features, groups, network
-from wallscope.sources.storage import fresh_dir, reload_table, write_new_table
+from wallscope.sources.storage import discard, fresh_dir, output_dir, reload_table, store, write_new_table
 from wallscope.sources.tables import Tables
 
+def write_checked(checked: tuple[DataFrame, DataFrame], out: str) -> DataFrame:
+    """Write accepted and rejected rows to ``out/typed`` and ``out/quarantine``; return the accepted ones as written."""
+    typed, rejected = checked
+    write_new_table(typed, f"{out}/typed")
+    write_new_table(rejected, f"{out}/quarantine")
+    return reload_table(typed.sparkSession, f"{out}/typed")
+
+
 # --- activity ----------------------------------------------------------------
 
 
@@ -99,7 +108,8 @@ def emoji_totals_by_user(spark: SparkSession, root: str) -> DataFrame:
 
 
 def emoji_lexicon_checked(spark: SparkSession, root: str) -> DataFrame:
-    return emoji.emoji_lexicon_checked(Tables(spark, root).lexicon)
+    checked = emoji.check_lexicon(Tables(spark, root).lexicon)
+    return write_checked(checked, output_dir(spark, "emoji_lexicon_checked"))
 
 
 def emoji_usage_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +274,8 @@ def repost_sources_per_user(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_subs_normalized(spark: SparkSession, root: str) -> DataFrame:
-    return groups.group_subs_normalized(Tables(spark, root).group_subs)
+    checked = groups.normalize_group_subs(Tables(spark, root).group_subs)
+    return write_checked(checked, output_dir(spark, "group_subs_normalized"))
 
 
 def group_subscriber_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -302,7 +313,8 @@ def deactivated_contacts(spark: SparkSession, root: str) -> DataFrame:
 
 def contact_edges_normalized(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return network.contact_edges_normalized(t.friends, t.followers)
+    checked = network.normalize_contact_edges(t.friends, t.followers)
+    return write_checked(checked, output_dir(spark, "contact_edges_normalized"))
 
 
 def profile_status_resolved(spark: SparkSession, root: str) -> DataFrame:
@@ -335,13 +347,20 @@ def follower_influence_rank(spark: SparkSession, root: str) -> DataFrame:
 # --- combined ----------------------------------------------------------------
 
 
-def user_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def user_features(t: Tables) -> DataFrame:
+    """One row of features per user, not yet written."""
     return features.user_feature_table(
         t.posts, t.comments, t.likes, t.friends, t.followers, t.group_subs, t.group_profiles, t.lexicon
     )
 
 
+def user_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the feature table and return it as written."""
+    out = output_dir(spark, "user_feature_table")
+    write_new_table(user_features(Tables(spark, root)), out)
+    return reload_table(spark, out)
+
+
 # --- the core feature tables, written and resumable --------------------------
 
 MANIFEST_SCHEMA = "table_name STRING, path STRING, rows BIGINT"
@@ -414,6 +433,8 @@ def all_feature_tables_into(
             if per_item is None:
                 raise RuntimeError("incoming_likes_stats needs the written incoming_likes_per_item table")
             result = engagement.incoming_likes_stats(reload_table(spark, per_item[0]))
+        elif name in from_split:
+            result = from_split[name](split)
         else:
             result = CORE_TABLE_QUERIES[name](spark, root)
         run = uuid.uuid4().hex
@@ -428,9 +449,20 @@ def all_feature_tables_into(
 
     todo = [n for n in SOURCE_JOBS if n not in done and (only is None or n in only)]
     first = [n for n in todo if n != "incoming_likes_stats"]
+    # Both repost tables come from one join of posts and subscriptions.
+    from_split = {
+        "reposts_subscribed": groups.reposts_subscribed_from_split,
+        "reposts_unsubscribed": groups.reposts_unsubscribed_from_split,
+    }
+    split = None
+    if any(n in from_split for n in todo):
+        t = Tables(spark, root)
+        split = store(groups.repost_split(t.posts, t.group_subs), "repost_split")
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         for future in [pool.submit(write, n) for n in first]:
             future.result()
+    if split is not None:
+        discard(split)
     if "incoming_likes_stats" in todo:
         write("incoming_likes_stats")
     return (
@@ -441,8 +473,8 @@ def all_feature_tables_into(
     )
 
 
-# The queries behind the core feature tables (incoming_likes_stats is read from
-# the written per-item table instead).
+# The queries behind the core feature tables. incoming_likes_stats is read from
+# the written per-item table instead, and the repost tables share one join.
 CORE_TABLE_QUERIES = {
     "user_activity_counts": user_activity_counts,
     "user_network_counts": user_network_counts,
@@ -452,8 +484,6 @@ CORE_TABLE_QUERIES = {
     "incoming_likes_per_item": incoming_likes_per_item,
     "posts_per_author": posts_per_author,
     "group_openness_counts": group_openness_counts,
-    "reposts_subscribed": reposts_subscribed,
-    "reposts_unsubscribed": reposts_unsubscribed,
     "friend_edges_by_owner_status": friend_edges_by_owner_status,
     "friend_comment_stats": friend_comment_stats,
     "friend_like_stats": friend_like_stats,
@@ -464,7 +494,7 @@ CORE_TABLE_QUERIES = {
 
 
 def all_feature_tables(spark: SparkSession, root: str) -> DataFrame:
-    return all_feature_tables_into(spark, root, fresh_dir(spark, "feature_tables"))
+    return all_feature_tables_into(spark, root, output_dir(spark, "all_feature_tables"))
 
 
 # --- streams over the table files --------------------------------------------
@@ -480,7 +510,7 @@ def incoming_likes_stream(spark: SparkSession, root: str) -> DataFrame:
     from wallscope.streaming import incremental
 
     return incremental.incoming_likes_stream(
-        spark, _stream_sources(root, ["wall_likes"]), fresh_dir(spark, "incoming_likes_stream")
+        spark, _stream_sources(root, ["wall_likes"]), output_dir(spark, "incoming_likes_stream")
     )
 
 
@@ -488,7 +518,7 @@ def incoming_comments_stream(spark: SparkSession, root: str) -> DataFrame:
     from wallscope.streaming import incremental
 
     return incremental.incoming_comments_stream(
-        spark, _stream_sources(root, ["wall_comments"]), fresh_dir(spark, "incoming_comments_stream")
+        spark, _stream_sources(root, ["wall_comments"]), output_dir(spark, "incoming_comments_stream")
     )
 
 
@@ -497,7 +527,7 @@ def emoji_sentiment_stream(spark: SparkSession, root: str) -> DataFrame:
 
     return incremental.emoji_sentiment_stream(
         spark, _stream_sources(root, ["wall_posts", "wall_comments"]), Tables(spark, root).lexicon,
-        fresh_dir(spark, "emoji_sentiment_stream"),
+        output_dir(spark, "emoji_sentiment_stream"),
     )
 
 
@@ -506,7 +536,7 @@ def user_activity_stream(spark: SparkSession, root: str) -> DataFrame:
 
     return incremental.user_activity_stream(
         spark, _stream_sources(root, ["wall_posts", "wall_comments", "wall_likes"]),
-        fresh_dir(spark, "user_activity_stream"),
+        output_dir(spark, "user_activity_stream"),
     )
 
 
@@ -514,7 +544,7 @@ def daily_activity_stream(spark: SparkSession, root: str) -> DataFrame:
     from wallscope.streaming import incremental
 
     return incremental.daily_activity_stream(
-        spark, _stream_sources(root, ["wall_posts", "wall_comments"]), fresh_dir(spark, "daily_activity_stream")
+        spark, _stream_sources(root, ["wall_posts", "wall_comments"]), output_dir(spark, "daily_activity_stream")
     )
 
 
@@ -523,14 +553,13 @@ def daily_activity_stream(spark: SparkSession, root: str) -> DataFrame:
 ACTIVITY_FEATURES = ["posts", "original_posts", "reposts", "comments", "likes", "geo_posts", "engaged_users"]
 NETWORK_FEATURES = ["friends", "followers", "in_friend_lists", "in_follower_lists", "groups"]
 EMOJI_FEATURES = ["emoji_all", "emoji_texts"]
-PROFILE_FEATURES = ["media_counters", "videos", "audios", "photos", "gifts"]
 
 
 def deactivation_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Predict deactivated profiles from activity, network, emoji and profile features.
+    """Predict deactivated profiles from activity, network and emoji features.
 
-    Uses the walls, contact lists, subscriptions and profile tables only; emoji
-    features are occurrence counts, which need no lexicon.
+    Emoji features are occurrence counts, which need no lexicon. Profiles give
+    only the label: what a deactivated profile lacks follows from its deactivation.
     """
     from pyspark.sql import functions as F
 
@@ -554,14 +583,10 @@ def deactivation_classifier(spark: SparkSession, root: str) -> DataFrame:
             F.count_if(F.size("tokens") > 0).alias("emoji_texts"),
         )
     )
-    media = t.follower_profiles.groupBy(F.col("id").alias("user_id")).agg(
-        F.max(F.col("counters").isNotNull().cast("int")).alias("media_counters"),
-        *[F.max(f"counters.{c}").alias(c) for c in ("videos", "audios", "photos", "gifts")],
-    )
-    columns = ACTIVITY_FEATURES + NETWORK_FEATURES + EMOJI_FEATURES + PROFILE_FEATURES
+    columns = ACTIVITY_FEATURES + NETWORK_FEATURES + EMOJI_FEATURES
     status = network.profile_status_resolved(t.friend_profiles, t.follower_profiles)
     dataset = models.deactivation_dataset(
-        [authored, geo, engaged, lists, in_deg, subs, emoji_use, media], status, columns
+        [authored, geo, engaged, lists, in_deg, subs, emoji_use], status, columns
     )
     return models.deactivation_classifier(dataset, columns)
 
@@ -570,4 +595,4 @@ def user_segment_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Segment users by their per-user feature vectors."""
     from wallscope.plans import models
 
-    return models.user_segment_clusters(user_feature_table(spark, root), features.FEATURE_COLUMNS)
+    return models.user_segment_clusters(user_features(Tables(spark, root)), features.FEATURE_COLUMNS)

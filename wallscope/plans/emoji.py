@@ -192,11 +192,6 @@ def check_lexicon(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked, quarantine
 
 
-def emoji_lexicon_checked(lexicon: DataFrame) -> DataFrame:
-    """The valid entries of :func:`check_lexicon`."""
-    return check_lexicon(lexicon)[0]
-
-
 # --- DuckDB statements used by the tests ------------------------------------
 
 _TEXTS_SQL = """

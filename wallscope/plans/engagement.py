@@ -433,17 +433,18 @@ FROM ({_ACTIONS_SQL}) a WHERE actor > 0 AND actor <> owner GROUP BY owner
 """
 
 
-def approx_engaged_users_per_owner(comments: DataFrame, likes: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_engaged_users_per_owner(comments: DataFrame, likes: DataFrame, log_registers: int = 12) -> DataFrame:
     """HyperLogLog estimate of distinct engaged users per wall.
 
     Sketches are built per task and merged, so no (owner, actor) pairs are
-    shuffled; a 2% relative standard deviation keeps the buffer per wall at
-    a few kilobytes.
+    shuffled. A small wall's sketch lists its users and grows to a few kilobytes
+    only as they become many; 2**12 registers give a relative standard deviation
+    under 2%.
     """
     return (
         _engaging_actors(comments, likes)
         .groupBy(F.col("owner").alias("owner_id"))
-        .agg(F.approx_count_distinct("actor", rsd).alias("engaged_users_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("actor", F.lit(log_registers))).alias("engaged_users_estimate"))
     )
 
 

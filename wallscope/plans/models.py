@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from wallscope.sources.storage import work_root
 
 
-def log_features(df: DataFrame, columns: list[str]) -> DataFrame:
+def log_features(df: DataFrame, columns: list[str], keep: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """``log1p`` of non-negative counts, so heavy-tailed counts do not dominate."""
     return df.select(
-        "user_id", *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in columns]
+        *keep, *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in columns]
     )
 
 
@@ -47,7 +47,7 @@ def deactivation_dataset(
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feature_tables)
     feats = stacked.groupBy("user_id").agg(*[F.max(c).alias(c) for c in columns])
     data = labelled.join(feats, "user_id", "left").fillna(0, subset=columns)
-    return log_features(data, columns).join(labelled, "user_id")
+    return log_features(data, columns, ("user_id", "is_deactivated"))
 
 
 def deactivation_classifier(dataset: DataFrame, columns: list[str]) -> DataFrame:

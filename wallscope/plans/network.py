@@ -188,11 +188,6 @@ def normalize_contact_edges(friends: DataFrame, followers: DataFrame) -> tuple[D
     return typed, quarantine
 
 
-def contact_edges_normalized(friends: DataFrame, followers: DataFrame) -> DataFrame:
-    """The typed edge table of :func:`normalize_contact_edges`."""
-    return normalize_contact_edges(friends, followers)[0]
-
-
 CONTACT_EDGES_NORMALIZED_SQL = f"""
 WITH r AS (SELECT {sql_parse_id('profile')} AS profile_id, {sql_parse_id('follower')} AS contact_id, 'friend' AS relation FROM friends
            UNION ALL

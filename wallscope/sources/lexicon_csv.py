@@ -13,7 +13,7 @@ def read_lexicon_csv(spark: SparkSession, paths_by_class: dict[str, str]) -> Dat
 
     Each file holds one entry per line and no header; the class comes from
     the mapping key. The result has the same shape as the ``emoji_lexicon``
-    table and can be validated with ``plans.emoji.checked_lexicon``.
+    table and can be validated with ``plans.emoji.check_lexicon``.
     """
     parts = [
         spark.read.schema("emoji STRING")

@@ -98,6 +98,19 @@ def discard(df: DataFrame) -> None:
         _STORED.remove(path)
 
 
+#: Session setting: the folder for tables that jobs write besides returning a result.
+OUTPUT_DIR = "spark.wallscope.output.dir"
+
+
+def output_dir(spark: SparkSession, job: str) -> str:
+    """Where ``job`` writes its tables: its folder under :data:`OUTPUT_DIR`, or a new working folder if that is unset.
+
+    With the setting, a resumable job finds what an earlier run completed.
+    """
+    folder = spark.conf.get(OUTPUT_DIR, None)
+    return f"{folder.rstrip('/')}/{job}" if folder else fresh_dir(spark, job)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under :func:`work_root` for one run."""
     return f"{work_root(spark)}/wallscope/{label}-{uuid.uuid4().hex}"
