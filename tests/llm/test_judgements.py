@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from wallscope.llm.license_rules import scan_licenses
+from wallscope.llm.license_rules import license_finds, scan_licenses
 from wallscope.llm.mixing import draw_mix, mix_sources
 from wallscope.llm.quality import judge_quality
 from wallscope.llm.sharding import shard_documents
@@ -61,6 +61,13 @@ def test_licenses(spark):
     assert (got[7].n_words, got[7].n_base, got[7].first_word, got[7].labels) == (0, 0, None, [])
 
 
+def test_license_finds_do_not_overlap():
+    """A long made-up text with a statement in each sentence: the grant stands, not the name inside it."""
+    finds = license_finds(b"released under the mit license see cc by sa 4 0 " * 5_000 + b"end")
+    assert [(r.label, r.strength) for _, _, r in finds] == [("mit", 0.9), ("cc-by-sa", 0.6)] * 5_000
+    assert all(a[1] <= b[0] for a, b in zip(finds, finds[1:]))
+
+
 def test_urls(spark):
     urls = ["https://A.Example.org/es/1?x", "http://x.com/de/9", "http://x.com", "ftp-no-scheme", None, "http://casino.net/a1", "http://casino.net/a1", "http://n.net#/b"]
     urls += [f"http://casino.net/p{i}" for i in range(40)]

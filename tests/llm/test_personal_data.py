@@ -21,6 +21,13 @@ def test_patterns():
     assert pattern_spans("") == [] and pattern_spans("1" * 100_000) == []
 
 
+def test_tagged_spans_give_way_to_exact_ones():
+    base = [("card", 5, 40), ("phone", 8, 20), ("ip", 50, 57)]
+    tagged = [("email", 0, 5), ("phone", 30, 41), ("phone", 40, 50), ("email", 56, 60), ("email", 57, 60)]
+    assert personal_data._with_tagged(base, tagged) == [tagged[0], base[0], base[1], tagged[2], base[2], tagged[4]]
+    assert personal_data._with_tagged([], tagged) == tagged
+
+
 def test_tagger_finds_respelled_data():
     rng = random.Random(3)
     texts = [made_up_text(rng) for _ in range(300)]

@@ -10,9 +10,11 @@ equally strong ones the longer: a name inside a grant is not reported again.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -107,12 +109,15 @@ def _phrases() -> tuple[tuple[re.Pattern, bytes, str], ...]:
 
 def license_finds(words: bytes) -> list[tuple[int, int, Rule]]:
     """Start, end and rule of the finds that stand, in ``words`` parted by single blanks."""
-    stand: list[tuple[int, int, Rule]] = []
+    stand: list[tuple[int, int, Rule]] = []  # in order, without overlaps
+    starts: list[int] = []
     finds = [(m.start(), m.end(), r) for r in rules() if r.keyword in words for m in r.pattern.finditer(words)]
     for start, end, rule in sorted(finds, key=lambda f: (-f[2].strength, f[0] - f[1], f[0])):
-        if not any(start < e and s < end for s, e, _ in stand):
-            stand.append((start, end, rule))
-    return sorted(stand, key=lambda f: f[0])
+        i = bisect(starts, start)
+        if (i == 0 or stand[i - 1][1] <= start) and (i == len(stand) or end <= starts[i]):
+            starts.insert(i, start)
+            stand.insert(i, (start, end, rule))
+    return stand
 
 
 def scan_licenses(df: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -131,7 +136,8 @@ def scan_licenses(df: DataFrame, text: str = "text", keep: list[str] | None = No
         if not keywords.search(words):
             return 0, None, None, [], [], [], 0.0
         words = b" ".join(words.split())
-        at = lambda i: words.count(b" ", 0, i)
+        blanks = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
+        at = lambda i: int(np.searchsorted(blanks, i))
         base = [(m.start(), label) for pattern, phrase, label in _phrases() if phrase in words for m in pattern.finditer(words)]
         finds = license_finds(words)
         places = [at(i) for i, _ in base]

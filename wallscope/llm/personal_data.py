@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -303,6 +305,13 @@ def _borne_out(kind: str, value: str) -> bool:
     return bool(re.fullmatch(r"[+(]?[0-9]+([\x20().-]{1,3}[0-9]+)+", value)) and 10 <= len(digits) <= 15
 
 
+def _with_tagged(base: list[Span], tagged: list[Span]) -> list[Span]:
+    """The patterns' finds and the tagger's that overlap none of them, in order."""
+    starts, reach = [a for _, a, _ in base], list(accumulate((b for *_, b in base), max))
+    apart = lambda s: not (i := bisect_left(starts, s[2])) or reach[i - 1] <= s[1]
+    return sorted(base + [s for s in tagged if apart(s)], key=lambda s: (s[1], KINDS.index(s[0])))
+
+
 def train_from(documents: DataFrame, sample: int = 400, text: str = "text") -> Tagger | None:
     """A tagger trained on the patterns' finds in up to ``sample`` documents with digits or an @, those with the smallest text hashes."""
     body = F.col(f"`{text}`").cast("string")
@@ -323,7 +332,7 @@ def find_personal_data(df: DataFrame, model: Tagger | None = None, text: str = "
         texts = [t or "" for t in texts.to_pylist()]
         base = [pattern_spans(t) for t in texts]
         more = tagged_spans(model, texts) if model else [[] for _ in texts]
-        every = [sorted(b + [s for s in m if not any(s[1] < e and a < s[2] for _, a, e in b)], key=lambda s: (s[1], KINDS.index(s[0]))) for b, m in zip(base, more)]
+        every = [_with_tagged(b, m) for b, m in zip(base, more)]
         rows = lambda spans: [[{"kind": k, "start": a, "end": b} for k, a, b in own] for own in spans]
         return [rows(base), rows(every)]
 
