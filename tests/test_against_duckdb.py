@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import duck_for
 from wallscope import jobs
-from wallscope.plans import activity, emoji, engagement, features, groups, network
+from wallscope.plans import activity, crawl, emoji, engagement, features, groups, interactions, network, suggestions
 from wallscope.streaming import incremental
 
 CASES = [
@@ -72,6 +72,13 @@ CASES = [
     ("emoji_sentiment_stream", jobs.emoji_sentiment_stream, emoji.EMOJI_SENTIMENT_BY_USER_SQL),
     ("user_activity_stream", jobs.user_activity_stream, activity.USER_AUTHORED_ACTIVITY_SQL),
     ("daily_activity_stream", jobs.daily_activity_stream, incremental.DAILY_ACTIVITY_SQL),
+    ("contact_reciprocity", jobs.contact_reciprocity, network.CONTACT_RECIPROCITY_SQL),
+    ("friend_suggestions", jobs.friend_suggestions, suggestions.FRIEND_SUGGESTIONS_SQL),
+    ("group_suggestions", jobs.group_suggestions, suggestions.GROUP_SUGGESTIONS_SQL),
+    ("user_interaction_graph", jobs.user_interaction_graph, interactions.USER_INTERACTION_GRAPH_SQL),
+    ("comment_response_delay", jobs.comment_response_delay, interactions.COMMENT_RESPONSE_DELAY_SQL),
+    ("monthly_user_retention", jobs.monthly_user_retention, activity.MONTHLY_USER_RETENTION_SQL),
+    ("recrawl_backlog", jobs.recrawl_backlog, crawl.RECRAWL_BACKLOG_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ import numpy as np
 
 from tests.conftest import duck_for
 from wallscope.functions.ids import sql_parse_id
+from wallscope.operators.graph import communities
 from wallscope.plans import network
 
 
@@ -110,3 +111,21 @@ def test_pagerank_matches_dense_solution(spark):
     assert set(got) == set(want)
     worst = max(abs(got[v] - r) / r for v, r in want.items())
     assert worst <= 1e-4, worst
+
+
+def test_communities_finds_planted_groups(spark):
+    """Six made-up groups of 12 users, closely linked inside and with few links between them."""
+    import random
+
+    rng = random.Random(5)
+    edges = set()
+    for a in range(72):
+        for b in range(a + 1, 72):
+            if rng.random() < (0.7 if a // 12 == b // 12 else 0.01):
+                edges.add((a + 1, b + 1))
+    got = dict(communities(spark.createDataFrame(sorted(edges), "a BIGINT, b BIGINT")).collect())
+    assert got == {v: (v - 1) // 12 * 12 + 1 for v in range(1, 73)}
+
+
+def test_communities_of_no_edges(spark):
+    assert communities(spark.createDataFrame([], "a BIGINT, b BIGINT")).collect() == []

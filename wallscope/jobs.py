@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wallscope.plans import activity, emoji, engagement, features, groups, network
+from wallscope.plans import activity, crawl, emoji, engagement, features, groups, interactions, network, suggestions
 from wallscope.sources.storage import discard, fresh_dir, output_dir, reload_table, store, write_new_table
 from wallscope.sources.tables import Tables
 
@@ -344,6 +344,49 @@ def follower_influence_rank(spark: SparkSession, root: str) -> DataFrame:
     return network.follower_influence_rank(Tables(spark, root).followers)
 
 
+def contact_reciprocity(spark: SparkSession, root: str) -> DataFrame:
+    return network.contact_reciprocity(Tables(spark, root).friends)
+
+
+def friend_communities(spark: SparkSession, root: str) -> DataFrame:
+    return network.friend_communities(Tables(spark, root).friends)
+
+
+def friend_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.friend_suggestions(Tables(spark, root).friends)
+
+
+def group_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return suggestions.group_suggestions(t.friends, t.group_subs)
+
+
+# --- interactions and crawling -------------------------------------------------
+
+
+def user_interaction_graph(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return interactions.user_interaction_graph(t.posts, t.comments, t.likes, t.friends, t.followers)
+
+
+def comment_response_delay(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return interactions.comment_response_delay(t.posts, t.comments)
+
+
+def monthly_user_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.monthly_user_retention(t.posts, t.comments)
+
+
+def recrawl_backlog(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return crawl.recrawl_backlog(
+        t.posts, t.comments, t.likes, t.friends, t.followers,
+        t.group_subs, t.group_profiles, t.friend_profiles, t.follower_profiles,
+    )
+
+
 # --- combined ----------------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wallscope.functions.ids import parse_id
+from wallscope.functions.ids import parse_id, sql_parse_id
 
 FRIEND = "friend"
 FOLLOWER = "follower"
@@ -41,3 +41,20 @@ def contact_set(friends: DataFrame, followers: DataFrame) -> DataFrame:
         )
         .distinct()
     )
+
+
+def user_edges(edges: DataFrame) -> DataFrame:
+    """Distinct directed ``(a, b)`` between different positive user ids."""
+    return (
+        parsed_edges(edges, FRIEND)
+        .where((F.col("profile_id") > 0) & (F.col("contact_id") > 0) & (F.col("profile_id") != F.col("contact_id")))
+        .select(F.col("profile_id").alias("a"), F.col("contact_id").alias("b"))
+        .distinct()
+    )
+
+
+USER_EDGES_SQL = f"""
+SELECT DISTINCT {sql_parse_id('profile')} AS a, {sql_parse_id('follower')} AS b FROM friends
+WHERE {sql_parse_id('profile')} > 0 AND {sql_parse_id('follower')} > 0
+  AND {sql_parse_id('profile')} <> {sql_parse_id('follower')}
+"""

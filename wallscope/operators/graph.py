@@ -166,3 +166,90 @@ def pagerank(
     held.unpersist()
     weighted.unpersist()
     return final.select("vertex", "rank")
+
+
+def communities(edges: DataFrame, a: str = "a", b: str = "b", min_gain: float = 0.001, max_rounds: int = 10) -> DataFrame:
+    """``(vertex, community)`` for an undirected edge list, community = smallest vertex in it.
+
+    Searches for the division of highest modularity: the share of edges inside
+    communities, less the share expected from the degrees alone (Blondel et
+    al., 2008). Vertices move to the neighbouring community that gains most;
+    communities then become the vertices of a smaller graph, until a level adds
+    less than ``min_gain``. In a round about half of the vertices, chosen by hash, may move,
+    since neighbours that move at once can swap places for ever. A level ends
+    after ``max_rounds`` rounds or when under 1 % of the vertices would still move; later levels go on from there.
+    """
+    pairs = _canonical(edges, a, b)
+    weight = F.lit(1).cast("bigint").alias("w")
+    links = store(
+        pairs.select(F.col("lo").alias("u"), F.col("hi").alias("v"), weight)
+        .unionByName(pairs.select(F.col("hi").alias("u"), F.col("lo").alias("v"), weight)),
+        "links",
+    )
+    members = links.select(F.col("u").alias("vertex"), F.col("u").alias("community")).distinct()
+    total = links.count()
+    quality = -1.0
+    while total:
+        labels = _settled(links, total, max_rounds)
+        of_u = labels.select("u", F.col("c").alias("cu"))
+        of_v = labels.select(F.col("u").alias("v"), F.col("c").alias("cv"))
+        merged = store(
+            links.join(of_u, "u").join(of_v, "v").groupBy(F.col("cu").alias("u"), F.col("cv").alias("v")).agg(F.sum("w").alias("w")),
+            "links",
+        )
+        reached = _modularity(merged, total)
+        if reached <= quality:
+            discard(merged)
+            break
+        moved = labels.select(F.col("u").alias("community"), F.col("c").alias("now"))
+        members = store(members.join(moved, "community").select("vertex", F.col("now").alias("community")), "members")
+        discard(links)
+        links, gain, quality = merged, reached - quality, reached
+        if gain < min_gain:
+            break
+    names = store(members.groupBy("community").agg(F.min("vertex").alias("smallest")), "names")
+    return members.join(names, "community").select("vertex", F.col("smallest").alias("community"))
+
+
+def _settled(links: DataFrame, total: int, max_rounds: int) -> DataFrame:
+    """``(u, c, k)``: the community and degree of each vertex after rounds of moves."""
+    labels = store(links.groupBy("u").agg(F.sum("w").alias("k")).select("u", F.col("u").alias("c"), "k"), "labels")
+    vertices = labels.count()
+    near = store(links.where(F.col("u") != F.col("v")).join(labels.select("u", "k"), "u"), "near")
+    for i in range(max_rounds):
+        # Stored, so that adaptive execution can split the join at a large community.
+        sizes = store(labels.groupBy("c").agg(F.sum("k").alias("size")), "sizes")
+        choices = (
+            near.join(labels.select(F.col("u").alias("v"), "c"), "v").select("u", "k", "c", "w", F.lit(False).alias("own"))
+            .unionByName(labels.select("u", "k", "c", F.lit(0).cast("bigint").alias("w"), F.lit(True).alias("own")))
+            .groupBy("u", "k", "c").agg(F.sum("w").alias("w"), F.bool_or("own").alias("own"))
+            .join(sizes, "c")
+        )
+        others = F.col("size") - F.when(F.col("own"), F.col("k")).otherwise(0)
+        gain = F.col("w") - F.col("k") * others / F.lit(float(total))
+        best = choices.withColumn("gain", gain).groupBy("u", "k").agg(
+            F.max(F.struct("gain", (-F.col("c")).alias("minus_c"))).alias("best"),
+            F.max(F.when(F.col("own"), F.struct("gain", "c"))).alias("stay"),
+        )
+        unsettled = F.col("best.gain") > F.col("stay.gain") + 1e-9
+        moves = unsettled & (F.xxhash64("u", F.lit(i)) % 2 == 0)
+        after = store(
+            best.select("u", F.when(moves, -F.col("best.minus_c")).otherwise(F.col("stay.c")).alias("c"), "k", unsettled.alias("unsettled")),
+            "labels",
+        )
+        discard(sizes)
+        discard(labels)
+        labels = after
+        if labels.where("unsettled").count() * 100 < vertices:
+            break
+    discard(near)
+    return labels
+
+
+def _modularity(links: DataFrame, total: int) -> float:
+    """Modularity of a graph whose vertices are communities and whose loops hold their inner edges."""
+    per = links.groupBy("u").agg(
+        F.sum("w").alias("k"), F.sum(F.when(F.col("u") == F.col("v"), F.col("w")).otherwise(0)).alias("inner")
+    )
+    share = F.col("k") / F.lit(float(total))
+    return per.agg(F.sum(F.col("inner") / F.lit(float(total)) - share * share)).first()[0]

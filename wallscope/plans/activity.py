@@ -9,7 +9,7 @@ aggregation, which keeps a very active user from landing in one task).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -297,3 +297,41 @@ UNION ALL
 SELECT 'wall_likes', (SELECT count(*) FROM wall_likes),
        (SELECT count(*) FROM (SELECT DISTINCT * FROM wall_likes))
 """
+
+
+def monthly_user_retention(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Of the users first active in a UTC month, how many post or comment again in each later month.
+
+    A user's months are gathered once per user, a few dozen at most. Everyone in a
+    cohort is active in its first month, so that month's count is the cohort's size.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("date") / F.lit(86_400_000_000)).cast("int"))
+    written = posts.select("from_id", "date").unionByName(comments.select("from_id", "date"))
+    users = (
+        written.where(F.col("from_id") > 0)
+        .groupBy("from_id")
+        .agg(F.collect_set(F.trunc(day, "month")).alias("months"))
+        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    )
+    offset = F.months_between("month", "cohort_month").cast("int")
+    cohort = Window.partitionBy("cohort_month")
+    return (
+        users.groupBy("cohort_month", offset.alias("month_offset"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+        .withColumn("cohort_users", F.max(F.when(F.col("month_offset") == 0, F.col("active_users"))).over(cohort))
+        .select(
+            "cohort_month", "month_offset", "cohort_users", "active_users",
+            (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+        )
+    )
+
+
+MONTHLY_USER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT from_id, CAST(date_trunc('month', timezone('UTC', date)) AS DATE) AS m
+           FROM (SELECT from_id, date FROM wall_posts UNION ALL SELECT from_id, date FROM wall_comments) WHERE from_id > 0),
+     f AS (SELECT from_id, min(m) AS cohort_month FROM a GROUP BY from_id),
+     s AS (SELECT cohort_month, count(*) AS cohort_users FROM f GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS month_offset, any_value(cohort_users) AS cohort_users,
+       count(*) AS active_users, count(*) / any_value(cohort_users) AS retention
+FROM a JOIN f USING (from_id) JOIN s USING (cohort_month) GROUP BY cohort_month, month_offset
+"""

@@ -33,6 +33,11 @@ def _valid(parsed: DataFrame) -> DataFrame:
     ).withColumn("group_id", _group_id("group_ref"))
 
 
+def subscribed_groups(subs: DataFrame) -> DataFrame:
+    """Distinct ``(user_id, group_id)`` of the subscriptions whose ids parse; group ids are positive."""
+    return _valid(parsed_subscriptions(subs)).select("user_id", "group_id").distinct()
+
+
 def _group_id(ref: str) -> Column:
     """The positive id of a group; NULL for the one number whose positive counterpart is out of range."""
     return F.when(F.col(ref) > F.lit(-(2**63)), F.abs(F.col(ref)))

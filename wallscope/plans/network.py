@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from wallscope.sources.storage import store
 from wallscope.functions.ids import parse_id, sql_parse_id
-from wallscope.operators.contacts import FOLLOWER, FRIEND, both_relations, contact_set, parsed_edges
-from wallscope.operators.graph import connected_components, pagerank
+from wallscope.operators.contacts import FOLLOWER, FRIEND, USER_EDGES_SQL, both_relations, contact_set, parsed_edges, user_edges
+from wallscope.operators.graph import communities, connected_components, pagerank
 
 
 def user_network_counts(followers: DataFrame, friends: DataFrame, subs: DataFrame) -> DataFrame:
@@ -248,19 +248,9 @@ FROM r WHERE c > 0 GROUP BY c
 """
 
 
-def _user_edges(edges: DataFrame) -> DataFrame:
-    """Distinct directed ``(a, b)`` between different positive user ids."""
-    return (
-        parsed_edges(edges, FRIEND)
-        .where((F.col("profile_id") > 0) & (F.col("contact_id") > 0) & (F.col("profile_id") != F.col("contact_id")))
-        .select(F.col("profile_id").alias("a"), F.col("contact_id").alias("b"))
-        .distinct()
-    )
-
-
 def mutual_friend_pairs(friends: DataFrame) -> DataFrame:
     """Pairs of users who list each other as friends (``user_a < user_b``)."""
-    e = _user_edges(friends)
+    e = user_edges(friends)
     forward = e.where(F.col("a") < F.col("b"))
     backward = e.where(F.col("a") > F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"))
     return forward.join(backward, ["a", "b"], "left_semi").select(
@@ -278,7 +268,7 @@ SELECT e1.a AS user_a, e1.b AS user_b FROM e e1 JOIN e e2 ON e1.a = e2.b AND e1.
 
 def friend_graph_components(friends: DataFrame) -> DataFrame:
     """Connected components of the undirected friendship graph, labelled by smallest id."""
-    return connected_components(_user_edges(friends)).select(
+    return connected_components(user_edges(friends)).select(
         F.col("vertex").alias("user_id"), F.col("component").alias("component_id")
     )
 
@@ -293,3 +283,42 @@ def follower_influence_rank(followers: DataFrame, damping: float = 0.85) -> Data
     return pagerank(edges, damping=damping).select(
         F.col("vertex").alias("user_id"), "rank"
     )
+
+
+def friend_communities(friends: DataFrame) -> DataFrame:
+    """Communities of the undirected friendship graph, labelled by smallest id.
+
+    Users in a community are friends with each other more often than their
+    numbers of friends would suggest. Users without friends are in none.
+    """
+    return communities(user_edges(friends)).select(
+        F.col("vertex").alias("user_id"), F.col("community").alias("community_id")
+    )
+
+
+def contact_reciprocity(friends: DataFrame) -> DataFrame:
+    """Per user, how many listed friends list the user back.
+
+    Both directions of a pair meet in one aggregation by (smaller id, larger id),
+    so nothing is joined and a user on many lists is no hot key.
+    """
+    pairs = (
+        user_edges(friends)
+        .groupBy(F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi"))
+        .agg(F.bool_or(F.col("a") < F.col("b")).alias("lo_lists"), F.bool_or(F.col("a") > F.col("b")).alias("hi_lists"))
+    )
+    listing = F.array(F.when(F.col("lo_lists"), F.col("lo")), F.when(F.col("hi_lists"), F.col("hi")))
+    return (
+        pairs.select(F.explode(listing).alias("user_id"), (F.col("lo_lists") & F.col("hi_lists")).alias("mutual"))
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("listed_friends"), F.count_if("mutual").alias("mutual_friends"))
+        .withColumn("reciprocity", F.col("mutual_friends") / F.col("listed_friends"))
+    )
+
+
+CONTACT_RECIPROCITY_SQL = f"""
+WITH e AS ({USER_EDGES_SQL})
+SELECT e.a AS user_id, count(*) AS listed_friends, count(r.a) AS mutual_friends, count(r.a) / count(*) AS reciprocity
+FROM e LEFT JOIN e r ON r.a = e.b AND r.b = e.a GROUP BY e.a
+"""

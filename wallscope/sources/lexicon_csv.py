@@ -12,15 +12,19 @@ def read_lexicon_csv(spark: SparkSession, paths_by_class: dict[str, str]) -> Dat
     """Build an ``(emoji, sentiment)`` table from ``{sentiment: csv_path}``.
 
     Each file holds one entry per line and no header; the class comes from
-    the mapping key. The result has the same shape as the ``emoji_lexicon``
+    the mapping key. Entries are taken as they stand, without trimming; one with
+    a quote, comma or line break is quoted, and quotes in it are doubled. An entry
+    repeated in its file counts once. The result has the same shape as the ``emoji_lexicon``
     table and can be validated with ``plans.emoji.check_lexicon``.
     """
     parts = [
         spark.read.schema("emoji STRING")
         .option("header", "false")
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
         .select("emoji", F.lit(sentiment).alias("sentiment"))
         for sentiment, path in paths_by_class.items()
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).where("emoji <> ''").distinct()
