@@ -79,6 +79,15 @@ def test_urls(spark):
     assert by[5] == ("casino.net", "/a1", None, "block") and by[7][:2] == ("n.net", "")
 
 
+def test_small_spam_hosts_are_blocked(spark):
+    """Hosts of 1, 5 and 20 pages, a third of them allowed by a rule, among many allowed pages."""
+    urls = [f"http://pills{n}.com/{'fr' if i % 3 == 2 else 'en'}/{i}" for n in (1, 5, 20) for i in range(n)]
+    urls += [f"http://good{i % 9}.com/{'fr' if i % 2 else 'en'}/{i}" for i in range(200)] + ["http://unknown.net/a"]
+    got = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string")).where("rule is null").collect()
+    assert {(r.host[:4], r.verdict) for r in got} == {("pill", "block"), ("good", "allow"), ("unkn", "allow")}
+    assert [r.verdict for r in judge_urls(spark.createDataFrame([("http://unknown.net/a",)], "url string")).collect()] == ["allow"]
+
+
 def test_mix_meets_targets(spark):
     docs = spark.createDataFrame(made_up_docs(400), DOCS)
     mixed = mix_sources(docs).cache()

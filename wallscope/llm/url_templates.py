@@ -2,9 +2,8 @@
 
 Pages that a rule covers are labelled. Each host's paths form a tree: segments
 with digits, and segments that hardly repeat below one parent, become
-wildcards. Branches whose labels do not differ from those of their host by more than
-chance are merged with it, so their pages share evidence. A template is rejected
-if its share of blocked labels, smoothed towards the wider levels, is high.
+wildcards. A template is judged by its own labels if it has any, and otherwise
+by those of its host and of similar hosts. It is rejected if the share of blocked labels is high.
 """
 
 from __future__ import annotations
@@ -18,9 +17,9 @@ from wallscope.sources.storage import store
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 #: Parts of host names that mark sites as spam.
 SPAM_HOSTS = ("casino", "pills", "spam")
-#: Labels that a wider level counts for when a narrower one is smoothed towards it.
-PRIOR = 5.0
-#: Pages whose smoothed share of blocked labels is higher are blocked.
+#: Shares of blocked labels that a host may tend to.
+LEVELS = (0.02, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.98)
+#: Pages whose share of blocked labels is higher are blocked.
 REJECT = 0.8
 #: A segment of which there are so many below one parent is a wildcard where most occur once.
 MANY = 20
@@ -41,13 +40,34 @@ def matched_rule(host: Column, path: Column, rules=RULES) -> Column:
     return F.coalesce(*fits)
 
 
+def host_shares(templates: DataFrame) -> DataFrame:
+    """``host`` and ``host_share``, what to expect of a template without labels, for hosts with labelled ``templates``.
+
+    Each labelled template counts once, since its pages are alike. The share is
+    the mean over all levels in :data:`LEVELS`, weighted by how well a level
+    explains the host's templates and by how common it is: a host with little
+    evidence is smoothed towards hosts with similar labels.
+    """
+    hosts = store(templates.where("labels > 0").groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("bad") / F.col("labels")).alias("bad")), "hosts")
+    level = F.round(F.col("bad") / F.col("n") * (len(LEVELS) - 1)).cast("int")
+    common = {r.level: r.n for r in hosts.groupBy(level.alias("level")).agg(F.sum("n").alias("n")).collect()}
+    if not common:
+        return hosts.select("host", F.lit(None).cast("double").alias("host_share"))
+    fits = {q: F.log(F.lit(float(common[k]))) + F.col("bad") * F.log(F.lit(q)) + (F.col("n") - F.col("bad")) * F.log(F.lit(1 - q)) for k, q in enumerate(LEVELS) if k in common}
+    best = F.array_max(F.array(*fits.values()))
+    weights = {q: F.exp(fit - F.col("best")) for q, fit in fits.items()}
+    total = lambda terms: sum(terms, F.lit(0.0))
+    return hosts.withColumn("best", best).select("host", (total(q * w for q, w in weights.items()) / total(weights.values())).alias("host_share"))
+
+
 def judge_urls(df: DataFrame, url: str = "url", rules=RULES, spam_hosts=SPAM_HOSTS, keep: list[str] | None = None) -> DataFrame:
     """``df`` with ``host``, ``path``, ``rule``, ``template``, ``blocked_share`` and ``verdict``.
 
-    A rule's verdict stands. Other pages are blocked if the smoothed share of
-    blocked labels of their template is above :data:`REJECT`; labels come from
+    A rule's verdict stands. Other pages are blocked if the share of blocked
+    labels of their template is above :data:`REJECT`; labels come from
     the rules and, for other pages, from host names with a word of
-    ``spam_hosts``. Columns named like an added one are replaced.
+    ``spam_hosts``. Where a host has no label, the share is null and the page is
+    allowed. Columns named like an added one are replaced.
     """
     added = ["host", "path", "rule", "template", "blocked_share", "verdict"]
     kept = [c for c in (df.columns if keep is None else keep) if c not in added]
@@ -68,15 +88,9 @@ def judge_urls(df: DataFrame, url: str = "url", rules=RULES, spam_hosts=SPAM_HOS
     nodes = store(nodes.select("host", "parent", "leaf", template.alias("template"), "labels", "bad"), "nodes")
 
     templates = nodes.groupBy("host", "template").agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"))
-    hosts = store(templates.groupBy("host").agg(F.sum("labels").alias("host_labels"), F.sum("bad").alias("host_bad")), "hosts")
-    overall = hosts.agg(F.sum("host_labels"), F.sum("host_bad")).first()
-    prior = (overall[1] or 0) / overall[0] if overall[0] else 0.0
-    share = (F.col("host_bad") + PRIOR * prior) / (F.col("host_labels") + PRIOR)
-    # A branch stays apart if its blocked labels are over two standard deviations from what its host's share gives.
-    apart = F.abs(F.col("bad") - F.col("labels") * F.col("share")) > 2 * F.sqrt(F.col("labels") * F.col("share") * (1 - F.col("share")))
-    own = (F.col("bad") + PRIOR * F.col("share")) / (F.col("labels") + PRIOR)
-    judged = store(templates.join(hosts.select("host", share.alias("share")), "host").select(
-        "host", "template", F.when(apart, own).otherwise(F.col("share")).alias("blocked_share")), "templates")
+    hosts = host_shares(templates)
+    own = F.when(F.col("labels") > 0, F.col("bad") / F.col("labels"))
+    judged = store(templates.join(hosts, "host", "left").select("host", "template", F.coalesce(own, "host_share").alias("blocked_share")), "templates")
 
     shares = store(nodes.join(judged, ["host", "template"]).select("host", "parent", "leaf", "template", "blocked_share"), "shares")
     final = rows.join(shares, ["host", "parent", "leaf"], "left")
