@@ -61,6 +61,21 @@ def test_licenses(spark):
     assert (got[7].n_words, got[7].n_base, got[7].first_word, got[7].labels) == (0, 0, None, [])
 
 
+def test_license_tags_names_addresses_and_sentences(spark):
+    wanted = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "SPDX-License-Identifier: MPL-2.0": "mpl-2.0",
+        "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+        "License: MIT": "mit", "released under the GPL": "gpl", "BSD license": "bsd", "Expat License": "mit", "PSF license": "python-2.0",
+        "General Public License, version 3": "gpl-3.0", "zero-clause BSD": "0bsd", "https://opensource.org/licenses/MIT": "mit",
+        "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0", "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "https://www.gnu.org/licenses/gpl-3.0.html": "gpl-3.0", "Permission is hereby granted, free of charge, to any person": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Lesser General Public License": "lgpl", "a talk published by MIT": None, "we permit the apache helicopter": None,
+    }
+    rows = scan_licenses(spark.createDataFrame([(t,) for t in wanted], "text string")).collect()
+    assert {r.text: [f.license for f in r.licenses] for r in rows} == {t: [w] if w else [] for t, w in wanted.items()}
+
+
 def test_license_finds_do_not_overlap():
     """A long made-up text with a statement in each sentence: the grant stands, not the name inside it."""
     finds = license_finds(b"released under the mit license see cc by sa 4 0 " * 5_000 + b"end")

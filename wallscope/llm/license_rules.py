@@ -1,9 +1,10 @@
 """Licence statements in texts, by ordered signature rules.
 
-Each licence has hand-written patterns for its name, and each way of stating a
-licence (a tag, a grant, a heading, a bare name) has a frame; together they make
+Each licence has hand-written patterns for its name and its identifier, and each
+way of stating a licence (a tag, a grant, a heading, an address, a bare name) has a
+frame; together with the characteristic sentences of licence texts they make
 the rules, in the order of how much they prove. A rule is tried only on texts
-with its keyword. Where finds overlap, the stronger rule's stands, and of
+with its keyword, which all its matches contain. Where finds overlap, the stronger rule's stands, and of
 equally strong ones the longer: a name inside a grant is not reported again.
 """
 
@@ -22,25 +23,32 @@ from wallscope.llm.words import LOWER, PLAIN, find_words, map_text
 
 #: Label, keyword, and the licence's name as a pattern over lower-case words parted by single blanks.
 LICENSES = (
-    ("gpl-2.0", "gpl", r"(gnu )?(gpl|general public license)( version| v)? ?2( 0)?"),
-    ("gpl-3.0", "gpl", r"(gnu )?(gpl|general public license)( version| v)? ?3( 0)?"),
-    ("gpl-2.0", "general public", r"gnu general public license( as published by the free software foundation)? (version|v) ?2( 0)?"),
-    ("gpl-3.0", "general public", r"gnu general public license( as published by the free software foundation)? (version|v) ?3( 0)?"),
+    ("gpl", "gpl", r"(gnu )?gpl"),
+    ("gpl-2.0", "gpl", r"(gnu )?gpl( version| v)? ?2( 0)?"),
+    ("gpl-3.0", "gpl", r"(gnu )?gpl( version| v)? ?3( 0)?"),
+    ("gpl", "general public", r"(gnu )?general public license"),
+    ("gpl-2.0", "general public", r"(gnu )?general public license( as published by the free software foundation)?( either)?( version| v)? ?2( 0)?"),
+    ("gpl-3.0", "general public", r"(gnu )?general public license( as published by the free software foundation)?( either)?( version| v)? ?3( 0)?"),
     ("lgpl", "lgpl", r"(gnu )?lgpl( v| version)?( ?[23]( [01])?)?"),
-    ("lgpl", "lesser general", r"gnu lesser general public license( (version|v) ?[23]( [01])?)?"),
-    ("lgpl", "library general", r"gnu library general public license( (version|v) ?2( 0)?)?"),
+    ("lgpl", "lesser general", r"(gnu )?lesser general public license( (version|v) ?[23]( [01])?)?"),
+    ("lgpl", "library general", r"(gnu )?library general public license( (version|v) ?2( 0)?)?"),
     ("agpl", "agpl", r"(gnu )?agpl( v| version)?( ?3( 0)?)?"),
     ("agpl", "affero", r"(gnu )?affero general public license( (version|v) ?[13]( 0)?)?"),
     ("gfdl", "free documentation", r"gnu free documentation license( (version|v) ?1 [123])?"),
+    ("apache", "apache", r"apache (software )?license"),
     ("apache-2.0", "apache", r"apache (software )?license( version| v)? 2 ?0?"),
     ("apache-1.1", "apache", r"apache (software )?license( version| v)? 1 [01]"),
-    ("mit", "mit", r"(the )?(mit|expat) license"),
+    ("mit", "mit", r"(the )?mit license"),
+    ("mit", "expat", r"(the )?expat license"),
     ("mit-0", "mit no", r"mit no attribution( license)?"),
+    ("bsd", "bsd", r"(the )?bsd( style)? license"),
     ("bsd-2-clause", "bsd", r"(2 clause|simplified|freebsd) bsd( license)?|bsd 2 clause( license)?"),
     ("bsd-3-clause", "bsd", r"(3 clause|new|revised|modified) bsd( license)?|bsd 3 clause( license)?"),
     ("bsd-4-clause", "bsd", r"(4 clause|original) bsd( license)?|bsd 4 clause( license)?"),
-    ("0bsd", "0bsd", r"0bsd|zero clause bsd( license)?"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("0bsd", "zero clause", r"zero clause bsd( license)?"),
     ("isc", "isc", r"isc license"),
+    ("mpl", "mozilla", r"mozilla public license"),
     ("mpl-1.1", "mozilla", r"mozilla public license( version| v)? 1 [01]"),
     ("mpl-2.0", "mozilla", r"mozilla public license( version| v)? 2 0"),
     ("epl", "eclipse", r"eclipse public license( (version|v)? ?[12] 0)?"),
@@ -52,6 +60,7 @@ LICENSES = (
     ("cc-by-nd", "cc by", r"cc by nd( [1234] [05])?"),
     ("cc-by-nc-sa", "cc by", r"cc by nc sa( [1234] [05])?"),
     ("cc-by-nc-nd", "cc by", r"cc by nc nd( [1234] [05])?"),
+    ("cc-by", "cc by", r"cc by( [123] [05])?"),
     ("cc-by-4.0", "cc by", r"cc by 4 0"),
     ("cc-by-sa", "share", r"creative commons attribution share ?alike( [1234] [05])?( (international|unported))?( license)?"),
     ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial( [1234] [05])?( (international|unported))?( license)?"),
@@ -62,7 +71,8 @@ LICENSES = (
     ("unlicense", "unlicense", r"(the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("postgresql", "postgresql", r"(the )?postgresql license"),
-    ("python-2.0", "python", r"(python software foundation|psf) license( (version|agreement))?( 2)?"),
+    ("python-2.0", "python", r"python software foundation license( (version|agreement))?( 2)?"),
+    ("python-2.0", "psf", r"psf license( (version|agreement))?( 2)?"),
     ("openssl", "openssl", r"openssl license"),
     ("eupl", "european union", r"european union public licen[cs]e( (v )?1 [012])?"),
     ("odbl", "open database", r"open database license( 1 0)?"),
@@ -80,6 +90,69 @@ FRAMES = (
     (r"(see|read) (the )?{}( for (more )?details)?", 0.6),
     (r"{}", 0.5),
 )
+#: Identifiers and short names, which mean a licence only where one is being stated.
+SHORT_NAMES = (
+    ("mit", "mit", r"mit"),
+    ("mit-0", "mit 0", r"mit 0"),
+    ("apache", "apache", r"apache"),
+    ("apache-1.1", "apache", r"apache ?1 [01]"),
+    ("apache-2.0", "apache", r"apache( version| v)? ?2( 0)?"),
+    ("bsd", "bsd", r"bsd"),
+    ("isc", "isc", r"isc"),
+    ("mpl", "mpl", r"mpl"),
+    ("mpl-1.1", "mpl", r"mpl( version| v)? ?1 [01]"),
+    ("mpl-2.0", "mpl", r"mpl( version| v)? ?2( 0)?"),
+    ("epl", "epl", r"epl( v)?( ?[12] 0)?"),
+    ("cddl", "cddl", r"cddl( 1 [01])?"),
+    ("gfdl", "gfdl", r"gfdl( 1 [123])?"),
+    ("artistic", "artistic", r"artistic( [12] 0)?"),
+    ("boost", "bsl", r"bsl 1 0"),
+    ("zlib", "zlib", r"zlib"),
+    ("postgresql", "postgresql", r"postgresql"),
+    ("python-2.0", "python", r"python 2 0"),
+    ("python-2.0", "psf", r"psf( 2 0)?"),
+    ("openssl", "openssl", r"openssl"),
+    ("eupl", "eupl", r"eupl( 1 [012])?"),
+    ("odbl", "odbl", r"odbl( 1 0)?"),
+    ("ofl", "ofl", r"ofl( 1 [01])?"),
+    ("creative-commons", "creative commons", r"creative commons"),
+)
+#: How a licence is stated around a short name; "by" and "with" are left out, as some are names of organisations too.
+SHORT_FRAMES = (
+    (r"spdx license identifier {}", 1.0),
+    (r"(licensed|released|distributed|published|available|redistributed|provided|covered) under (the )?(terms (and conditions )?of )?(the |an? )?{}( licen[cs]e)?", 0.9),
+    (r"licen[cs]e (is )?(the )?{}", 0.8),
+)
+#: Addresses of licence texts that end in an identifier.
+URL_FRAME = (r"(opensource|spdx|gnu|choosealicense) (org|com) licen[cs]es?( old licenses)? {}", 0.9)
+#: Other addresses of licence texts, and sentences that only one licence or family has.
+SIGNATURES = (
+    ("apache-2.0", "apache org", r"apache org licenses license 2 0", 0.9),
+    ("mpl-2.0", "mozilla org", r"mozilla org( en us)? mpl 2 0", 0.9),
+    ("boost", "boost org", r"boost org license 1 0", 0.9),
+    ("odbl", "opendatacommons", r"opendatacommons org licenses odbl", 0.9),
+    ("ofl", "sil org", r"scripts sil org ofl", 0.9),
+    ("epl", "eclipse org", r"eclipse org legal epl( v10| [12] 0)?", 0.9),
+    ("cc0", "creativecommons", r"creativecommons org publicdomain zero( 1 0)?", 0.9),
+    *((f"cc-{kind}", "creativecommons", rf"creativecommons org licenses {kind.replace('-', ' ')}( [1234] [05])?", 0.9)
+      for kind in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")),
+    ("cc-by-4.0", "creativecommons", r"creativecommons org licenses by 4 0", 0.9),
+    ("mit", "hereby granted", r"permission is hereby granted free of charge( to any person obtaining a copy)?", 0.95),
+    ("mit", "associated documentation", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", 0.95),
+    ("boost", "person or organization", r"permission is hereby granted free of charge to any person or organization obtaining a copy", 0.95),
+    ("ofl", "font software", r"permission is hereby granted free of charge to any person obtaining a copy of the font software", 0.95),
+    ("isc", "without fee", r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted( provided that)?", 0.95),
+    ("0bsd", "without fee", r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted the software is provided", 0.95),
+    ("postgresql", "written agreement", r"for any purpose without fee and without a written agreement is hereby granted", 0.95),
+    ("bsd", "source and binary", r"redistribution and use in source and binary forms with or without modification are permitted", 0.95),
+    ("bsd-3-clause", "endorse or promote", r"neither the names? of( [^ ]+){1,20}? may be used to endorse or promote products", 0.95),
+    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software", 0.95),
+    ("apache-2.0", "except in compliance", r"you may not use this file except in compliance with the license", 0.95),
+    ("zlib", "authors be held", r"in no event will the authors be held liable for any damages arising from the use of this software", 0.95),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain", 0.95),
+    ("wtfpl", "you want to", r"do what the fuck you want to( public license)?", 0.95),
+    ("cc0", "waived all", r"waived all copyright and related( or neighboring)? rights", 0.95),
+)
 #: Phrases that are counted wherever their words follow each other, and their labels.
 PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"), ("mit license", "mit"))
 
@@ -98,8 +171,16 @@ class Rule:
 @lru_cache(maxsize=1)
 def rules() -> tuple[Rule, ...]:
     """All rules, the strongest first."""
-    return tuple(Rule(label, keyword.encode(), re.compile(rb"(?<![^ ])(?:" + frame.replace("{}", f"(?:{name})").encode() + rb")(?![^ ])"), strength)
-                 for frame, strength in FRAMES for label, keyword, name in LICENSES)
+    stated = [(label, keyword, frame.replace("{}", f"(?:{name})"), strength)
+              for frames, names in ((FRAMES, LICENSES), (SHORT_FRAMES, SHORT_NAMES), ((URL_FRAME,), LICENSES + SHORT_NAMES))
+              for frame, strength in frames for label, keyword, name in names]
+    return tuple(Rule(label, keyword.encode(), re.compile(rb"(?<![^ ])(?:" + pattern.encode() + rb")(?![^ ])"), strength)
+                 for label, keyword, pattern, strength in sorted([*stated, *SIGNATURES], key=lambda r: -r[3]))
+
+
+@lru_cache(maxsize=1)
+def _keywords() -> frozenset[bytes]:
+    return frozenset(r.keyword for r in rules())
 
 
 @lru_cache(maxsize=1)
@@ -111,7 +192,8 @@ def license_finds(words: bytes) -> list[tuple[int, int, Rule]]:
     """Start, end and rule of the finds that stand, in ``words`` parted by single blanks."""
     stand: list[tuple[int, int, Rule]] = []  # in order, without overlaps
     starts: list[int] = []
-    finds = [(m.start(), m.end(), r) for r in rules() if r.keyword in words for m in r.pattern.finditer(words)]
+    present = {k for k in _keywords() if k in words}
+    finds = [(m.start(), m.end(), r) for r in rules() if r.keyword in present for m in r.pattern.finditer(words)]
     for start, end, rule in sorted(finds, key=lambda f: (-f[2].strength, f[0] - f[1], f[0])):
         i = bisect(starts, start)
         if (i == 0 or stand[i - 1][1] <= start) and (i == len(stand) or end <= starts[i]):
