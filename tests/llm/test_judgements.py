@@ -114,6 +114,14 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.where("false")).count() == 0
 
 
+def test_mix_goes_on_behind_a_huge_document(spark):
+    """Made-up sources whose one huge document comes at various places of the ranking."""
+    docs = spark.range(12 * 2_001).selectExpr("id as doc_id", "concat('s', id % 12) as source", "repeat('a ', if(id < 12, 400000, 300 + cast(id % 201 as int))) as text")
+    mixed = mix_sources(docs, weight_cycle=(1,), share=0.5)
+    sums = mixed.groupBy("source").agg(F.first("target").alias("t"), F.sum(F.col("copies") * F.col("size")).alias("n")).collect()
+    assert len(sums) == 12 and all(abs(r.n - r.t) <= 300 for r in sums), sums
+
+
 def test_shards_are_even_and_gapless(spark):
     docs = spark.createDataFrame(made_up_docs(500) + ODD * 20, DOCS)
     rows = shard_documents(docs, 8, bucket_bytes=20_000).collect()

@@ -4,13 +4,16 @@ A source's target may be below or above its size. Every document is first
 taken as many whole times as its source's rate allows. What is left is sampled:
 documents are ranked by the odds of a random number divided by the odds of
 their inclusion, and the first in that order are taken until the source's
-words are used up. Longer documents have higher odds, so a packed training
+words are used up. A document that is longer than what is left is set aside, and
+the search goes on behind it. Longer documents have higher odds, so a packed training
 sequence holds fewer breaks. The random numbers are hashes of the documents,
 so reruns agree and a lost task repeats its work exactly.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -20,7 +23,7 @@ from wallscope.sources.storage import store
 
 #: Steps of the rank at which words are summed, to find where a source's sample ends.
 STEPS = 1 << 16
-#: Documents after that place among which those that still fit are picked one by one.
+#: Documents after that place that are picked one by one before words are summed again.
 LAST_PICKS = 256
 
 
@@ -90,14 +93,11 @@ def _mix(df: DataFrame, weight_cycle: tuple[float, ...] = (3, 1, 2), share: floa
         .withColumn("words", F.col("part") * F.col("source_size")).withColumn("mean", F.col("source_size") / F.col("n")), "targets")
 
     ranked = _ranked(narrow, plan)
-    cut = store(_where_samples_end(ranked, plan), "cuts")
-    near = ranked.join(cut.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).where("step between cut and last")
-    picked = near.groupBy("source").applyInPandas(_pick, "draw long")
-    picked = store(picked.distinct(), "picked").withColumn("picked", F.lit(1))
-
-    final = (_ranked(sized, plan).join(cut.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left")
-             .join(picked, "draw", "left"))
-    copies = F.col("whole") + F.when(F.col("step") < F.col("cut"), 1).otherwise(F.coalesce("picked", F.lit(0)))
+    runs, picked = _fill(ranked, plan)
+    final = (_ranked(sized, plan).join(runs.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left")
+             .join(picked.withColumn("picked", F.lit(1)), "draw", "left"))
+    in_run = F.exists("runs", lambda r: (F.col("step") >= r["start"]) & (F.col("step") < r["cut"]) & F.col("size").between(r["least"], r["most"]))
+    copies = F.col("whole") + F.when(in_run, 1).otherwise(F.coalesce("picked", F.lit(0)))
     return final.select("row", copies.cast("int").alias("copies"), "size", "source_size", "target")
 
 
@@ -112,27 +112,62 @@ def _ranked(rows: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.withColumn("rank", rank).withColumn("step", F.floor(F.col("rank") * STEPS).cast("int"))
 
 
-def _where_samples_end(ranked: DataFrame, plan: DataFrame) -> DataFrame:
-    """For each sampled source the step in which its words run out, the words left there, and the last step to pick from."""
-    steps = ranked.where("part > 0").groupBy("source", "step").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"), F.first("words").alias("words"))
+def _fill(ranked: DataFrame, plan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is sampled: ``runs`` of steps per source, taken whole but for documents of other sizes, and single documents by ``draw``.
+
+    Each round takes what fits up to the place where the words run out, and the
+    next one goes on behind it with the documents that are no longer than the
+    words left, until there are none. Every round ends at a document longer than what
+    it leaves, so the sizes that still matter shrink fast. Empty documents
+    belong to the first round, else all of them would be taken.
+    """
+    state = plan.where("part > 0").select("source", F.col("words").alias("left"), F.lit(0).cast("long").alias("start"))
+    runs, tried, least = [], [], 0
+    while True:
+        able = ranked.join(state.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s").where(
+            (F.col("step") >= F.col("start")) & F.col("size").between(F.lit(least), F.col("left")))
+        ends = store(_where_words_end(able), "cuts")
+        if ends.isEmpty():
+            break
+        runs.append(ends.select("source", F.struct("start", "cut", F.lit(least).alias("least"), F.col("most")).alias("run"), "left"))
+        near = able.drop("left", "start").join(ends.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).where("step between cut and last")
+        tried.append(store(near.groupBy("source").applyInPandas(_pick, "source string, draw long, size long, fits boolean, left double"), "picked"))
+        after = tried[-1].groupBy(F.col("source").alias("s")).agg(F.min("left").alias("rest"))
+        # A source whose words did not run out has no documents left to try.
+        state = store(ends.join(after, F.col("source").eqNullSafe(F.col("s"))).select("source", F.col("rest").alias("left"), (F.col("last") + 1).alias("start")), "left")
+        least = 1
+    if not runs:
+        none = plan.where("false")
+        return none.select("source", F.array(F.struct(*[F.lit(0).alias(c) for c in ("start", "cut", "least", "most")])).alias("runs")), none.select(F.lit(0).cast("long").alias("draw"))
+    every, runs = reduce(DataFrame.unionByName, tried), reduce(DataFrame.unionByName, runs)
+    # One more document where that brings the sum closer.
+    rest = every.select("source", "left").union(runs.select("source", "left")).groupBy(F.col("source").alias("s")).agg(F.min("left").alias("rest"))
+    closest = (every.where("not fits").join(rest, F.col("source").eqNullSafe(F.col("s"))).where("size < 2 * rest")
+               .groupBy("source").agg(F.min(F.struct("size", "draw"))["draw"].alias("draw")).select("draw"))
+    picked = store(every.where("fits").select("draw").union(closest).distinct(), "picked")
+    return store(runs.groupBy("source").agg(F.collect_list("run").alias("runs")), "runs"), picked
+
+
+def _where_words_end(able: DataFrame) -> DataFrame:
+    """For each source of ``able`` the step ``cut`` in which its words run out, the last step to pick from, and the words left before ``cut``."""
+    steps = able.groupBy("source", "step").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"), F.first("left").alias("most"), F.first("start").alias("start"))
     order = W.partitionBy("source").orderBy("step")
-    earlier = order.rowsBetween(W.unboundedPreceding, -1)
-    steps = (steps.withColumn("upto", F.sum("size").over(order)).withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-             .withColumn("seen", F.coalesce(F.sum("n").over(earlier), F.lit(0))).where("upto > words"))
-    steps = steps.withColumn("skipped", F.first("seen").over(order)).where(F.col("seen") < F.col("skipped") + LAST_PICKS)
-    return steps.groupBy("source").agg(F.min("step").alias("cut"), F.max("step").alias("last"), (F.first("words") - F.min("before")).alias("left"))
+    steps = (steps.withColumn("before", F.sum("size").over(order) - F.col("size")).withColumn("seen", F.sum("n").over(order) - F.col("n"))
+             .withColumn("over", F.col("before") + F.col("size") > F.col("most")))
+    steps = steps.withColumn("skipped", F.min(F.when(F.col("over"), F.col("seen"))).over(W.partitionBy("source")))
+    near = F.col("over") & (F.col("seen") < F.col("skipped") + LAST_PICKS)
+    end = F.lit(STEPS + 1).cast("long")
+    return steps.groupBy("source").agg(
+        F.first("start").alias("start"), F.first("most").alias("most"), F.coalesce(F.min(F.when(F.col("over"), F.col("step"))), end).cast("long").alias("cut"),
+        F.coalesce(F.max(F.when(near, F.col("step"))), end).cast("long").alias("last"),
+        (F.first("most") - F.coalesce(F.min(F.when(F.col("over"), F.col("before"))), F.sum("size"))).alias("left"))
 
 
 def _pick(rows: pd.DataFrame) -> pd.DataFrame:
-    """Documents in the order of their rank, each if it still fits; then the one that brings the sum closest."""
+    """Documents in the order of their rank, whether each still fits, and the words left after all."""
     units = rows.groupby("draw", as_index=False).agg(size=("size", "sum"), rank=("rank", "first")).sort_values(["rank", "draw"])
-    left, taken, others = float(rows["left"].iloc[0]), [], []
-    for draw, size in zip(units["draw"], units["size"]):
-        if size <= left:
-            left -= size
-            taken.append(draw)
-        else:
-            others.append((size, draw))
-    if others and min(others)[0] < 2 * left:
-        taken.append(min(others)[1])
-    return pd.DataFrame({"draw": pd.Series(taken, dtype="int64")})
+    left, fits = float(rows["left"].iloc[0]), []
+    for size in units["size"]:
+        fits.append(size <= left)
+        left -= size * fits[-1]
+    return units[["draw", "size"]].assign(source=rows["source"].iloc[0], fits=fits, left=left)[["source", "draw", "size", "fits", "left"]]
