@@ -40,6 +40,19 @@ def test_tagger_finds_respelled_data():
     assert found >= 80
 
 
+def test_long_respelled_addresses_are_found_whole():
+    """Made-up addresses, longer than the context of their signs."""
+    rng = random.Random(3)
+    texts = [made_up_text(rng) for _ in range(200)]
+    model = train([(t, pattern_spans(t)) for t in texts])
+    values = ["fxn.12 [at] mail3 [dot] example [dot] com", "bartholomew.featherstonehaugh.7 (at) mail3.example.com",
+              "ayn.4 (at) mail3 (dot) department (dot) university (dot) example (dot) com"]
+    for value in values:
+        text = f"tone arise {value} sort nation"
+        assert any(a <= 11 and b >= 11 + len(value) for a, b in personal_data._regions(text))
+        assert ("email", 11, 11 + len(value)) in tagged_spans(model, [text])[0], value
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "mail a@b.cc", None), (3, "mail a@b.cc", None), (4, "no data " * 20_000, "x")]
     got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string"), None)

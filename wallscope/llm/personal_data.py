@@ -9,7 +9,9 @@ takes its label from the window in which it lies most centrally, and the spans
 are read off the text as a whole.
 
 All these forms have a digit, an @ or an "(at)". Windows are laid where one of these
-stands, over the whole text; nothing elsewhere could be reported.
+or a "(dot)" stands, over the whole address next to it; nothing elsewhere could be
+reported. An address may be longer than a window, so what the tagger finds of it is
+extended to its ends.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ KINDS = ("email", "ip", "card", "phone")
 #: Labels: 0 is none; 2 k + 1 begins a span of kind k, and 2 k + 2 continues it.
 LABELS = 2 * len(KINDS) + 1
 WINDOW, STRIDE = 64, 32
-CONTEXT = 24  #: characters around a digit or @ that windows cover
+CONTEXT = 24  #: characters around a digit or sign that windows cover at least
+MARGIN = 8  #: characters around a whole address that windows cover
 HIDDEN = 24
 SYMBOLS = 130  #: ASCII as it is, 128 for any other character, 129 for the end of a text
 
@@ -41,7 +44,9 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_SIGNS = re.compile(r"[0-9@]|[(\[]at[)\]]")
+_SIGNS = re.compile(r"[0-9@]|[(\[](?:at|dot)[)\]]")
+_RUN = re.compile(r"(?:[\w.%+-]++|\x20?(?:@|[(\[](?:at|dot)[)\]])\x20?)*+")
+_MORE_HOST = re.compile(r"[\w-]*+(?:\.[\w-]++|\x20?[(\[]dot[)\]]\x20?[\w-]++)*+")
 
 Span = tuple[str, int, int]
 
@@ -231,16 +236,28 @@ def _example(rng: random.Random, text: str, span: Span) -> tuple[np.ndarray, np.
     return symbols, labels
 
 
+def _name_start(text: str, at: int, least: int) -> int:
+    """Where the run of address characters before ``at`` begins, not before ``least``."""
+    while at > least and (text[at - 1].isalnum() or text[at - 1] in "._%+-"):
+        at -= 1
+    return at
+
+
 def _regions(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches around digits, @ and (at) signs."""
-    start = end = -1
+    """Stretches around digits, @, (at) and (dot) signs, with the whole addresses next to them."""
+    start, end, reach = -1, -1, 0
     for m in _SIGNS.finditer(text):
+        first = m.start() - CONTEXT
+        if m.start() >= reach:  # else the address around it is covered
+            blank = m.start() > reach and text[m.start() - 1] == " " and not m.group().isdigit()
+            first = min(first, _name_start(text, m.start() - blank, reach) - MARGIN)
+            reach = max(m.end(), _RUN.match(text, m.start()).end())
         if start < 0:
-            start = max(0, m.start() - CONTEXT)
-        elif m.start() - CONTEXT > end:
+            start = max(0, first)
+        elif first > end:
             yield start, end
-            start = m.start() - CONTEXT
-        end = min(len(text), m.end() + CONTEXT)
+            start = first
+        end = min(len(text), max(m.end() + CONTEXT, reach + MARGIN))
     if start >= 0:
         yield start, end
 
@@ -286,12 +303,16 @@ def tagged_spans(model: Tagger, texts: list[str], batch: int = 2048) -> list[lis
 def _read_off(text: str, start: int, labels: np.ndarray) -> Iterator[Span]:
     kinds = (labels + 1) // 2
     cuts = np.flatnonzero((np.diff(kinds, prepend=0) != 0) | (labels % 2 == 1))
+    done = start
     for a, b in zip(cuts, [*cuts[1:], len(labels)]):
-        if kinds[a]:
-            value = text[start + a: start + b]
-            left, right = len(value) - len(value.lstrip()), len(value.rstrip())
-            if _borne_out(kind := KINDS[kinds[a] - 1], value.strip()):
-                yield kind, int(start + a + left), int(start + a + right)
+        if kinds[a] and start + b > done:
+            value, kind = text[start + a: start + b], KINDS[kinds[a] - 1]
+            first, last = int(start + a + len(value) - len(value.lstrip())), int(start + a + len(value.rstrip()))
+            if kind == "email" and re.search(r"@|[(\[]at[)\]]", value):
+                first, last = _name_start(text, max(first, done), done), _MORE_HOST.match(text, last).end()
+            if _borne_out(kind, text[first:last]):
+                yield kind, first, last
+                done = last
 
 
 def _borne_out(kind: str, value: str) -> bool:
