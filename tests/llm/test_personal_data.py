@@ -53,6 +53,14 @@ def test_long_respelled_addresses_are_found_whole():
         assert ("email", 11, 11 + len(value)) in tagged_spans(model, [text])[0], value
 
 
+def test_rare_kinds_are_learnt(spark, monkeypatch):
+    """Made-up texts: years everywhere, one phone number."""
+    monkeypatch.setattr(personal_data, "train", lambda labelled: labelled)
+    texts = [f"in {1000 + i} mail a{i}@b.cc" for i in range(500)] + ["call +1 (212) 555-0100"]
+    learnt = personal_data.train_from(spark.createDataFrame([(t,) for t in texts], "text string"), sample=5)
+    assert sorted(k for _, spans in learnt for k, *_ in spans) == ["email"] * 5 + ["phone"]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "mail a@b.cc", None), (3, "mail a@b.cc", None), (4, "no data " * 20_000, "x")]
     got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string"), None)

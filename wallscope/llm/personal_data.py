@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import random
 import re
+import warnings
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallscope.llm.words import map_text
+from wallscope.sources.storage import store
 
 KINDS = ("email", "ip", "card", "phone")
 #: Labels: 0 is none; 2 k + 1 begins a span of kind k, and 2 k + 2 continues it.
@@ -333,13 +335,21 @@ def _with_tagged(base: list[Span], tagged: list[Span]) -> list[Span]:
     return sorted(base + [s for s in tagged if apart(s)], key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def train_from(documents: DataFrame, sample: int = 400, text: str = "text") -> Tagger | None:
-    """A tagger trained on the patterns' finds in up to ``sample`` documents with digits or an @, those with the smallest text hashes."""
+def train_from(documents: DataFrame, sample: int = 100, text: str = "text") -> Tagger | None:
+    """A tagger trained on the patterns' finds in up to ``sample`` documents for each kind, those with the smallest text hashes.
+
+    Only documents in which the kind's pattern finds something count, however
+    rare they are. Warns of kinds without any; without all of them there is no tagger.
+    """
     body = F.col(f"`{text}`").cast("string")
-    some = documents.select(body.alias("text"), F.xxhash64(body).alias("h")).where(F.col("text").rlike("[0-9]{3}|@"))
-    # The hashes come first: ordering the texts themselves would send some from every task to the driver.
-    last = some.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
-    rows = some.where(F.col("h") <= F.lit(last)).groupBy("h").agg(F.first("text").alias("text")).collect() if last is not None else []
+    some = documents.select(body.alias("text"), F.xxhash64(body).alias("h")).where(F.col("text").rlike(r"@|[0-9]\.[0-9]|\+[0-9]|[0-9](?:[\x20-]?[0-9]){13}"))
+    found = map_text(some, lambda texts: [[sorted({k for k, *_ in pattern_spans(t)}) for t in texts.to_pylist()]], "kinds array<string>", "text", ["h"])
+    found = store(found.where(F.size("kinds") > 0), "finds")
+    chosen = {k: [r.h for r in found.where(F.array_contains("kinds", k)).select("h").distinct().orderBy("h").limit(sample).collect()] for k in KINDS}
+    if missing := [k for k in KINDS if not chosen[k]]:
+        warnings.warn(f"no document has personal data of these kinds to learn from: {', '.join(missing)}")
+    hashes = sorted({h for own in chosen.values() for h in own})
+    rows = some.where(F.col("h").isin(hashes)).groupBy("h").agg(F.first("text").alias("text")).collect() if hashes else []
     return train([(r.text, pattern_spans(r.text)) for r in sorted(rows, key=lambda r: r.h)])
 
 
