@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallscope.llm import (decontamination, license_rules, mixing, personal_data, quality, repeated_passages,
-                           sharding, simhash, toxicity, url_templates)
+                           sharding, simhash, toxicity, url_templates, whitening)
 from wallscope.sources.tables import table_path
 
 
@@ -80,6 +80,27 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding and component, up to 32: the whitened value, with the vector's exact deviation from the mean.
+
+    Entries become whole numbers in steps of 1/64, so that sums are exact; those
+    beyond 2**30 in size count as that. ``deviation`` is null where it doesn't fit in a long.
+    """
+    held = lambda c: F.greatest(F.lit(-(2.0**36)), F.least(F.lit(2.0**36), c.cast("double") * 64))
+    usable = whitening.usable_vectors(_read(spark, root, "embeddings"), "embedding")
+    vectors = usable.select("vec_id", F.transform("embedding", lambda c: F.floor(held(c)) + 1_000_000).alias("x"))
+    model = whitening.fit_whitening(vectors, "x")
+    if model is None:
+        return spark.createDataFrame([], vectors.select("vec_id").schema.simpleString()[7:-1].replace(":", " ") + ", component int, n long, deviation long, whitened double, explained double, identity_error double")
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    apart = F.zip_with("x", F.array(*[F.lit(s).cast("long") for s in model.sums]), lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.n), x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    rows = whitening.whiten(vectors.select("vec_id", "x", deviation.alias("deviation")), "x", model)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", F.col("value").alias("whitened"),
+        F.get(shares, F.col("at")).alias("explained"), F.lit(whitening.identity_error(vectors, "x", model)).alias("identity_error"))
+
+
 def _held_out(doc_id: Column) -> Column:
     """Whether a document belongs to the fifth that no model learns from; a null id does."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
