@@ -17,8 +17,15 @@ def _norm(v):
     return (3, str(v))
 
 
+def _plain(v):
+    """Times with a zone as the same moment in UTC without one, as Spark returns them."""
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def sorted_rows(rows):
-    return sorted((tuple(r) for r in rows), key=lambda r: tuple(_norm(x) for x in r))
+    return sorted((tuple(map(_plain, r)) for r in rows), key=lambda r: tuple(_norm(x) for x in r))
 
 
 def assert_same_rows(spark_df, columns, rows, rel=1e-9):

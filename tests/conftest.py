@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "wall_posts", "wall_comments", "wall_likes", "friends", "followers", "group_subs",
-    "group_profiles", "friend_profiles", "follower_profiles", "emoji_lexicon",
+    "group_profiles", "friend_profiles", "follower_profiles", "emoji_lexicon", "wall_feed", "friend_links",
 ]
 
 

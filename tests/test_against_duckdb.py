@@ -9,10 +9,12 @@ import pytest
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import duck_for
 from wallscope import jobs
-from wallscope.plans import activity, crawl, emoji, engagement, features, groups, interactions, network, suggestions
+from wallscope.plans import activity, cascades, crawl, emoji, engagement, features, groups, interactions, network, suggestions
 from wallscope.streaming import incremental
 
 CASES = [
+    ("repost_cascades", jobs.repost_cascades, cascades.REPOST_CASCADES_SQL),
+    ("last_post_before_reaction", jobs.last_post_before_reaction, cascades.LAST_POST_BEFORE_REACTION_SQL),
     ("user_activity_counts", jobs.user_activity_counts, activity.USER_ACTIVITY_COUNTS_SQL),
     ("profile_media_counters", jobs.profile_media_counters, activity.PROFILE_MEDIA_COUNTERS_SQL),
     ("posts_per_author", jobs.posts_per_author, activity.POSTS_PER_AUTHOR_SQL),

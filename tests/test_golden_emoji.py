@@ -80,3 +80,14 @@ def test_incoming_comment_sentiment(tables):
     _, comments, lexicon = tables
     # Wall 1 receives the sob from user 2, the family from user 3 and fire from group -10.
     assert _rows(emoji.incoming_comment_sentiment(comments, lexicon)) == [(1, 0, 1, 1)]
+
+
+def test_very_long_joined_sequence_is_one_token(spark, tables):
+    # A made-up post of 200,000 emoji joined into one sequence, as no person would write it.
+    posts, comments, lexicon = tables
+    joined = "‍".join([JOY] * 200_000)
+    long = spark.createDataFrame([(9, 9, 9, T0, f"a {joined} {SOB}", False, None, None)], posts.schema)
+    found = emoji.emoji_occurrences(posts.union(long), comments).where("from_id = 9").collect()
+    assert [r.emoji for r in found] == [joined, SOB]
+    totals = emoji.emoji_sentiment_by_user(posts.union(long), comments, lexicon).where("from_id = 9").collect()
+    assert [tuple(r) for r in totals] == [(9, 0, 0, 1)]

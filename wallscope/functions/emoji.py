@@ -89,8 +89,10 @@ def _start_ranges() -> list[tuple[int, int]]:
 
 
 # The same token behind a lookahead on those ranges: a position that cannot
-# start a token is skipped without trying the alternatives.
-SCAN_PATTERN = f"(?={_char_class(_start_ranges())})(?:{TOKEN_PATTERN})"
+# start a token is skipped without trying the alternatives. The last group is
+# repeated possessively (``*+``), since the JVM would need a stack frame for each
+# repetition to come back to, and thousands of joined emoji would exhaust the stack.
+SCAN_PATTERN = f"(?={_char_class(_start_ranges())})(?:{TOKEN_PATTERN}+)"
 
 
 def raw_tokens(text: str | Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wallscope.plans import activity, crawl, emoji, engagement, features, groups, interactions, network, suggestions
+from wallscope.plans import activity, cascades, crawl, emoji, engagement, features, groups, interactions, network, suggestions
 from wallscope.sources.storage import discard, fresh_dir, output_dir, reload_table, store, write_new_table
 from wallscope.sources.tables import Tables
 
@@ -591,6 +591,19 @@ def daily_activity_stream(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# --- how posts spread ----------------------------------------------------------
+
+
+def repost_cascades(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cascades.repost_cascades(t.posts, t.feed)
+
+
+def last_post_before_reaction(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cascades.last_post_before_reaction(t.posts, t.comments)
+
+
 # --- learning ------------------------------------------------------------------
 
 ACTIVITY_FEATURES = ["posts", "original_posts", "reposts", "comments", "likes", "geo_posts", "engaged_users"]

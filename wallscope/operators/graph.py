@@ -8,6 +8,8 @@ not the history.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -253,3 +255,33 @@ def _modularity(links: DataFrame, total: int) -> float:
     )
     share = F.col("k") / F.lit(float(total))
     return per.agg(F.sum(F.col("inner") / F.lit(float(total)) - share * share)).first()[0]
+
+
+def forest_roots(links: DataFrame, node: str = "node", up: str = "up") -> DataFrame:
+    """``(node, root, steps)`` for a forest given as one link from each node to the one above it.
+
+    A root is the first node on the way up that has no link itself. Nodes whose
+    way up ends in a cycle have no root and are left out. By pointer jumping:
+    each round, a node takes over the link of the node it points to, so a way of
+    ``n`` steps takes log2(n) rounds. Only nodes still on their way move in a
+    round. Without cycles, every round brings some node to its root; a round that
+    doesn't leaves only nodes that never get there. Both columns have one type, any
+    that can be compared; the result is a stored table.
+    """
+    given = store(links.select(F.col(node).alias("node"), F.col(up).alias("up")), "links")
+    linked = given.select(F.col("node").alias("up"), F.lit(True).alias("goes_on"))
+    first = store(given.join(linked, "up", "left").select("node", "up", F.lit(1).cast("bigint").alias("steps"), F.coalesce("goes_on", F.lit(False)).alias("goes_on")), "jumps")
+    rounds, left = [first], None
+    while True:
+        moving = rounds[-1].where("goes_on")
+        before, left = left, moving.count()
+        if left in (0, before):
+            break
+        known = reduce(DataFrame.unionByName, [r.where("NOT goes_on") for r in rounds], moving)
+        over = known.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("goes_on").alias("then"))
+        rounds.append(store(moving.join(over, "up").select("node", F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"), F.col("then").alias("goes_on")), "jumps"))
+    found = reduce(DataFrame.unionByName, [r.where("NOT goes_on") for r in rounds])
+    found = store(found.select("node", F.col("up").alias("root"), "steps"), "roots")
+    for df in [given, *rounds]:
+        discard(df)
+    return found

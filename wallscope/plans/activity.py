@@ -184,7 +184,7 @@ FROM wall_posts WHERE from_id IS NOT NULL AND from_id <> owner_id GROUP BY owner
 
 
 def _actions_made(df: DataFrame, actor: str, owner: str, item: str, names: tuple[str, str, str, str]) -> DataFrame:
-    """Rows, distinct (owner, item) and distinct owners per actor.
+    """Rows, distinct (owner, item) and distinct owners per actor; pairs with a NULL part don't count.
 
     Three chained aggregations on ever shorter key prefixes instead of two
     distinct aggregates: each step shrinks the data before the next shuffle
@@ -197,7 +197,7 @@ def _actions_made(df: DataFrame, actor: str, owner: str, item: str, names: tuple
         .agg(F.count(F.lit(1)).alias("n"))
     )
     per_owner = per_item.groupBy(actor, owner).agg(
-        F.sum("n").alias("n"), F.count(item).alias("items")
+        F.sum("n").alias("n"), F.count(F.when(F.col(owner).isNotNull(), F.col(item))).alias("items")
     )
     return per_owner.groupBy(actor).agg(
         F.sum("n").cast("bigint").alias(rows),

@@ -27,10 +27,13 @@ def parsed_subscriptions(subs: DataFrame) -> DataFrame:
     )
 
 
+def _is_valid() -> Column:
+    """Whether both ids of a parsed subscription are in range; never NULL."""
+    return F.coalesce((F.col("user_id") > 0) & (_group_id("group_ref") > 0), F.lit(False))
+
+
 def _valid(parsed: DataFrame) -> DataFrame:
-    return parsed.where(
-        (F.col("user_id") > 0) & _group_id("group_ref").isNotNull() & (F.col("group_ref") != 0)
-    ).withColumn("group_id", _group_id("group_ref"))
+    return parsed.where(_is_valid()).withColumn("group_id", _group_id("group_ref"))
 
 
 def subscribed_groups(subs: DataFrame) -> DataFrame:
@@ -66,13 +69,10 @@ def normalize_group_subs(subs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("user_id").isNull(), F.lit("user does not parse"))
         .when(F.col("user_id") <= 0, F.lit("user is not positive"))
         .when(F.col("group_ref").isNull(), F.lit("group does not parse"))
-        .otherwise(F.lit("group is zero"))
-    )
-    valid = F.coalesce(
-        (F.col("user_id") > 0) & F.col("group_ref").isNotNull() & (F.col("group_ref") != 0),
-        F.lit(False),
+        .when(F.col("group_ref") == 0, F.lit("group is zero"))
+        .otherwise(F.lit("group is out of range"))
     )
-    quarantine = parsed.where(~valid).select("key", "user", "group", reason.alias("reason"))
+    quarantine = parsed.where(~_is_valid()).select("key", "user", "group", reason.alias("reason"))
     return typed, quarantine
 
 

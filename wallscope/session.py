@@ -31,13 +31,13 @@ DEFAULTS: dict[str, str] = {
 
 
 def input_bytes(spark: SparkSession, root: str, tables: list[str] | None = None) -> int:
-    """Total size of the input tables, listed by Spark without reading their contents."""
-    paths = [table_path(root, t) for t in (tables or list(TABLE_SCHEMAS))]
+    """Total size of the input tables that are there, listed by Spark without reading their contents."""
+    path = table_path(root, f"{{{','.join(tables or TABLE_SCHEMAS)}}}")
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
-        .load(paths)
+        .load(path)
         .select("length")
     )
     return int(listing.agg(F.sum("length")).first()[0] or 0)

@@ -34,6 +34,11 @@ TABLE_SCHEMAS: dict[str, str] = {
         "id BIGINT, first_name STRING, last_name STRING, deactivated STRING, "
         "counters STRUCT<videos: BIGINT, audios: BIGINT, photos: BIGINT, gifts: BIGINT>"
     ),
+    "wall_feed": (
+        "seq BIGINT, received_at TIMESTAMP, happened_at TIMESTAMP, actor_id BIGINT, action STRING, "
+        "owner_id BIGINT, post_id BIGINT, repost_info STRUCT<orig_owner_id: BIGINT, orig_post_id: BIGINT>"
+    ),
+    "friend_links": "user_id BIGINT, friend_id BIGINT",
     "emoji_lexicon": "emoji STRING, sentiment STRING",
 }
 
@@ -98,6 +103,14 @@ class Tables:
     def follower_profiles(self) -> DataFrame:
         return self.read("follower_profiles")
 
+    @property
+    def feed(self) -> DataFrame:
+        return self.read("wall_feed")
+
+    @property
+    def friend_links(self) -> DataFrame:
+        return self.read("friend_links")
+
     @property
     def lexicon(self) -> DataFrame:
         return self.read("emoji_lexicon")

@@ -151,7 +151,7 @@ def daily_counts(posts: DataFrame, comments: DataFrame) -> DataFrame:
     rows = posts.select(utc_day(F.col("date")).alias("day"), F.lit(1).alias("p"), F.lit(0).alias("c")).unionByName(
         comments.select(utc_day(F.col("date")).alias("day"), F.lit(0).alias("p"), F.lit(1).alias("c"))
     )
-    return rows.groupBy("day").agg(
+    return rows.where(F.col("day").isNotNull()).groupBy("day").agg(
         F.sum("p").cast("bigint").alias("posts"), F.sum("c").cast("bigint").alias("comments")
     )
 
