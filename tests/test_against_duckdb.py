@@ -10,9 +10,11 @@ from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import duck_for
 from wallscope import jobs
 from wallscope.plans import activity, cascades, crawl, emoji, engagement, features, groups, interactions, network, suggestions
-from wallscope.streaming import incremental
+from wallscope.streaming import feed, incremental
 
 CASES = [
+    ("user_sessions_stream", jobs.user_sessions_stream, feed.USER_SESSIONS_SQL),
+    ("post_answers_stream", jobs.post_answers_stream, feed.POST_ANSWERS_SQL),
     ("repost_cascades", jobs.repost_cascades, cascades.REPOST_CASCADES_SQL),
     ("last_post_before_reaction", jobs.last_post_before_reaction, cascades.LAST_POST_BEFORE_REACTION_SQL),
     ("user_activity_counts", jobs.user_activity_counts, activity.USER_ACTIVITY_COUNTS_SQL),

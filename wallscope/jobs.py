@@ -604,6 +604,21 @@ def last_post_before_reaction(spark: SparkSession, root: str) -> DataFrame:
     return cascades.last_post_before_reaction(t.posts, t.comments)
 
 
+# --- the live feed -------------------------------------------------------------
+
+
+def user_sessions_stream(spark: SparkSession, root: str) -> DataFrame:
+    from wallscope.streaming import feed
+
+    return feed.user_sessions_stream(spark, _stream_sources(root, ["wall_feed"]), output_dir(spark, "user_sessions_stream"))
+
+
+def post_answers_stream(spark: SparkSession, root: str) -> DataFrame:
+    from wallscope.streaming import feed
+
+    return feed.post_answers_stream(spark, _stream_sources(root, ["wall_feed"]), output_dir(spark, "post_answers_stream"))
+
+
 # --- learning ------------------------------------------------------------------
 
 ACTIVITY_FEATURES = ["posts", "original_posts", "reposts", "comments", "likes", "geo_posts", "engaged_users"]

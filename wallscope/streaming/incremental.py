@@ -275,9 +275,11 @@ def _batch_writer(out: str, keys: list[str], schema: str, compact_every: int):
 
 
 def start_counts(counts: DataFrame, out: str, keys: list[str], schema: str, available_now: bool = True,
-                 processing_time: str | None = None, compact_every: int = 100) -> StreamingQuery:
+                 processing_time: str | None = None, compact_every: int = 100, output_mode: str = "update") -> StreamingQuery:
     """Start maintaining ``counts`` (a streaming aggregation on ``keys``) into ``out``.
 
+    ``output_mode`` is "append" for operators that return each changed row by themselves.
+
     Progress and state are kept in ``out/_checkpoint``; starting again with
     the same ``out`` resumes. ``available_now`` processes what has arrived
     and stops; otherwise the query runs on a ``processing_time`` trigger.
@@ -287,7 +289,7 @@ def start_counts(counts: DataFrame, out: str, keys: list[str], schema: str, avai
     against how many batches of changes a read has to merge.
     """
     writer = (
-        counts.writeStream.outputMode("update")
+        counts.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{out}/_checkpoint")
         .foreachBatch(_batch_writer(out, keys, schema, compact_every))
     )
