@@ -129,7 +129,16 @@ ANSWERED_SCHEMA = f"{POSTED_SCHEMA}, answered_at TIMESTAMP, answer BIGINT"
 
 def new_posts(feed: DataFrame) -> DataFrame:
     """Posts and reposts of a feed, once for each row that reports them."""
-    return in_time(timed(feed)).where("action IN ('post', 'repost')").select("owner_id", "post_id", F.col("at").alias("posted_at"))
+    return _only(in_time(timed(feed)), "action IN ('post', 'repost')").select("owner_id", "post_id", F.col("at").alias("posted_at"))
+
+
+def _only(feed: DataFrame, condition: str) -> DataFrame:
+    """The rows of a timed feed that meet ``condition``, while all rows move its watermark.
+
+    Spark would filter first if the condition didn't depend on the time. The
+    watermark would then stand still as long as no such row comes.
+    """
+    return feed.withWatermark("at", HELD_BACK).where(F.when(F.expr(condition), F.col("at")).isNotNull())
 
 
 def answered_posts(feed: DataFrame) -> DataFrame:
@@ -137,11 +146,10 @@ def answered_posts(feed: DataFrame) -> DataFrame:
 
     A post without one comes once, with NULL, as soon as none can arrive in time any more.
     """
-    posts = new_posts(feed).withWatermark("posted_at", HELD_BACK)
-    comments = in_time(timed(feed)).where("action = 'comment' AND actor_id <> owner_id").select(
+    comments = _only(in_time(timed(feed)), "action = 'comment' AND actor_id <> owner_id").select(
         F.col("owner_id").alias("wall"), F.col("post_id").alias("item"), F.col("at").alias("answered_at"), F.xxhash64(*feed.columns).alias("answer"))
     soon = F.expr("owner_id = wall AND post_id = item AND answered_at >= posted_at AND answered_at < posted_at + INTERVAL 24 HOURS")
-    return posts.join(comments.withWatermark("answered_at", HELD_BACK), soon, "left").select("owner_id", "post_id", "posted_at", "answered_at", "answer")
+    return new_posts(feed).join(comments, soon, "left").select("owner_id", "post_id", "posted_at", "answered_at", "answer")
 
 
 def post_answers(posts: DataFrame, answered: DataFrame) -> DataFrame:
