@@ -9,10 +9,15 @@ import pytest
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import duck_for
 from wallscope import jobs
-from wallscope.plans import activity, cascades, crawl, emoji, engagement, features, groups, interactions, network, suggestions
+from wallscope.plans import (activity, audience, cascades, circles, crawl, emoji, engagement, features, groups,
+                             interactions, network, report, suggestions)
 from wallscope.streaming import feed, incremental
 
 CASES = [
+    ("friend_clustering", jobs.friend_clustering, circles.FRIEND_CLUSTERING_SQL),
+    ("related_groups", jobs.related_groups, audience.RELATED_GROUPS_SQL),
+    ("activity_report", jobs.activity_report, report.ACTIVITY_REPORT_SQL),
+    ("likes_current", jobs.likes_current, report.LIKES_CURRENT_SQL),
     ("user_sessions_stream", jobs.user_sessions_stream, feed.USER_SESSIONS_SQL),
     ("post_answers_stream", jobs.post_answers_stream, feed.POST_ANSWERS_SQL),
     ("repost_cascades", jobs.repost_cascades, cascades.REPOST_CASCADES_SQL),

@@ -11,9 +11,12 @@ purpose put them in the folder that ``spark.wallscope.output.dir`` names, if set
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wallscope.plans import activity, cascades, crawl, emoji, engagement, features, groups, interactions, network, suggestions
+from wallscope.plans import (activity, audience, cascades, circles, crawl, emoji, engagement, features, groups,
+                             interactions, network, report, suggestions)
 from wallscope.sources.storage import discard, fresh_dir, output_dir, reload_table, store, write_new_table
 from wallscope.sources.tables import Tables
 
@@ -604,6 +607,34 @@ def last_post_before_reaction(spark: SparkSession, root: str) -> DataFrame:
     return cascades.last_post_before_reaction(t.posts, t.comments)
 
 
+# --- circles and audiences -----------------------------------------------------
+
+
+def friend_clustering(spark: SparkSession, root: str) -> DataFrame:
+    return circles.friend_clustering(Tables(spark, root).friend_links)
+
+
+def friend_core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return circles.friend_core_numbers(Tables(spark, root).friend_links)
+
+
+def follower_reach(spark: SparkSession, root: str) -> DataFrame:
+    return circles.follower_reach(Tables(spark, root).followers)
+
+
+def related_groups(spark: SparkSession, root: str) -> DataFrame:
+    return audience.related_groups(Tables(spark, root).group_subs)
+
+
+def group_audience_cover(spark: SparkSession, root: str) -> DataFrame:
+    return audience.group_audience_cover(Tables(spark, root).group_subs)
+
+
+def activity_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return report.activity_report(t.posts, t.comments, t.friends, t.followers)
+
+
 # --- the live feed -------------------------------------------------------------
 
 
@@ -619,6 +650,17 @@ def post_answers_stream(spark: SparkSession, root: str) -> DataFrame:
     return feed.post_answers_stream(spark, _stream_sources(root, ["wall_feed"]), output_dir(spark, "post_answers_stream"))
 
 
+def likes_current(spark: SparkSession, root: str) -> DataFrame:
+    """The up-to-date likes, as written to the job's output folder.
+
+    With an output folder set, each run writes a table of its own there.
+    """
+    t = Tables(spark, root)
+    out = f"{output_dir(spark, 'likes_current')}/{uuid.uuid4().hex}"
+    write_new_table(report.likes_current(t.likes, t.feed), out)
+    return reload_table(spark, out)
+
+
 # --- learning ------------------------------------------------------------------
 
 ACTIVITY_FEATURES = ["posts", "original_posts", "reposts", "comments", "likes", "geo_posts", "engaged_users"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wallscope.operators.relational import shuffle_partitions
@@ -285,3 +285,52 @@ def forest_roots(links: DataFrame, node: str = "node", up: str = "up") -> DataFr
     for df in [given, *rounds]:
         discard(df)
     return found
+
+
+def triangle_counts(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(vertex, triangles)`` for an undirected edge list: the triangles each vertex is part of, if any.
+
+    Each edge is directed to the end with more neighbours. A vertex then has at
+    most about the square root of twice the edges to go on to, however popular it is,
+    and each triangle is found once, from its least popular corner.
+    """
+    e = store(_canonical(edges, a, b), "edges")
+    degree = store(_both_ways(e).groupBy("u").agg(F.count(F.lit(1)).alias("d")), "degrees")
+    of = lambda end: degree.select(F.col("u").alias(end), F.struct("d", "u").alias(f"{end}_rank"))
+    ranked = e.join(of("lo"), "lo").join(of("hi"), "hi")
+    up = store(ranked.select(F.least("lo_rank", "hi_rank").alias("x"), F.greatest("lo_rank", "hi_rank").alias("y")).select(F.col("x.u").alias("u"), F.col("y").alias("v")), "up")
+    corners = up.join(up.withColumnRenamed("v", "w"), "u").where(F.col("v") < F.col("w")).select("u", F.col("v.u").alias("v"), F.col("w.u").alias("w"))
+    closed = corners.join(up.select(F.col("u").alias("v"), F.col("v.u").alias("w")), ["v", "w"])
+    counted = store(closed.select(F.explode(F.array("u", "v", "w")).alias("vertex")).groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles")), "triangles")
+    for df in (e, degree, up):
+        discard(df)
+    return counted
+
+
+def core_numbers(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(vertex, degree, core)`` for an undirected edge list: the largest k whose k-core holds the vertex.
+
+    Starts from the degrees; then each vertex takes the largest k for which k of its neighbours have
+    k or more, until nothing changes (Lü et al., 2016). Neighbours are counted
+    by value, up to the vertex's own, so a popular vertex never gathers them all.
+    In a round only vertices next to a change are worked out anew.
+    """
+    pairs = store(_both_ways(_canonical(edges, a, b)), "pairs")
+    cores = store(pairs.groupBy("u").agg(F.count(F.lit(1)).alias("degree")).select("u", "degree", F.col("degree").alias("core"), F.lit(True).alias("changed")), "cores")
+    at_least = Window.partitionBy("u").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
+    while not cores.where("changed").isEmpty():
+        touched = pairs.join(cores.where("changed").select(F.col("u").alias("v")), "v", "left_semi").select("u").distinct()
+        near = pairs.join(touched, "u", "left_semi").join(cores.select("u", F.col("core").alias("own")), "u")
+        values = near.join(cores.select(F.col("u").alias("v"), "core"), "v").groupBy("u", F.least("core", "own").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        new = values.withColumn("n", F.sum("n").over(at_least)).groupBy("u").agg(F.max(F.least("value", "n")).alias("new"))
+        core = F.coalesce("new", "core")
+        after = store(cores.join(new, "u", "left").select("u", "degree", core.alias("core"), (core < F.col("core")).alias("changed")), "cores")
+        discard(cores)
+        cores = after
+    discard(pairs)
+    return cores.select(F.col("u").alias("vertex"), "degree", "core")
+
+
+def _both_ways(e: DataFrame) -> DataFrame:
+    """Canonical edges as ``(u, v)`` in both directions."""
+    return e.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(e.select(F.col("hi").alias("u"), F.col("lo").alias("v")))
