@@ -10,10 +10,12 @@ from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import duck_for
 from wallscope import jobs
 from wallscope.plans import (activity, audience, cascades, circles, crawl, emoji, engagement, features, groups,
-                             interactions, network, report, suggestions)
+                             interactions, keywords, network, report, suggestions)
 from wallscope.streaming import feed, incremental
 
 CASES = [
+    ("trending_posts_stream", jobs.trending_posts_stream, feed.TRENDING_POSTS_SQL),
+    ("user_keywords", jobs.user_keywords, keywords.USER_KEYWORDS_SQL),
     ("friend_clustering", jobs.friend_clustering, circles.FRIEND_CLUSTERING_SQL),
     ("related_groups", jobs.related_groups, audience.RELATED_GROUPS_SQL),
     ("activity_report", jobs.activity_report, report.ACTIVITY_REPORT_SQL),

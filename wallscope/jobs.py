@@ -11,7 +11,9 @@ purpose put them in the folder that ``spark.wallscope.output.dir`` names, if set
 
 from __future__ import annotations
 
+import secrets
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -650,6 +652,12 @@ def post_answers_stream(spark: SparkSession, root: str) -> DataFrame:
     return feed.post_answers_stream(spark, _stream_sources(root, ["wall_feed"]), output_dir(spark, "post_answers_stream"))
 
 
+def trending_posts_stream(spark: SparkSession, root: str) -> DataFrame:
+    from wallscope.streaming import feed
+
+    return feed.trending_posts_stream(spark, _stream_sources(root, ["wall_feed"]), output_dir(spark, "trending_posts_stream"))
+
+
 def likes_current(spark: SparkSession, root: str) -> DataFrame:
     """The up-to-date likes, as written to the job's output folder.
 
@@ -661,6 +669,33 @@ def likes_current(spark: SparkSession, root: str) -> DataFrame:
     return reload_table(spark, out)
 
 
+def user_keywords(spark: SparkSession, root: str) -> DataFrame:
+    from wallscope.plans import keywords
+
+    t = Tables(spark, root)
+    return keywords.user_keywords(t.posts, t.comments)
+
+
+#: Session setting: the secret behind the pseudonyms of research copies. Copies made with one secret can be joined.
+PSEUDONYM_SECRET = "spark.wallscope.pseudonym.secret"
+
+
+def research_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Write a copy of every input table that names nobody; return its rows and users by table.
+
+    Without a secret set, each copy gets a new one that is kept nowhere.
+    """
+    from wallscope.plans import research
+
+    secret = spark.conf.get(PSEUDONYM_SECRET, None) or secrets.token_hex(32)
+    t, out = Tables(spark, root), output_dir(spark, "research_copy")
+    summaries = []
+    for table in research.USER_COLUMNS:
+        write_new_table(research.research_copy(table, t.read(table), secret), f"{out}/{table}.parquet")
+        summaries.append(research.copy_summary(table, reload_table(spark, f"{out}/{table}.parquet")))
+    return reduce(DataFrame.unionByName, summaries)
+
+
 # --- learning ------------------------------------------------------------------
 
 ACTIVITY_FEATURES = ["posts", "original_posts", "reposts", "comments", "likes", "geo_posts", "engaged_users"]

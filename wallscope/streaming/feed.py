@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -197,3 +197,47 @@ FROM p LEFT JOIN t c ON c.action = 'comment' AND c.actor_id <> c.owner_id AND c.
      AND c.moment >= posted_at AND c.moment < posted_at + INTERVAL 24 HOUR
 GROUP BY p.owner_id, p.post_id, posted_at
 """
+
+
+# --- trends --------------------------------------------------------------------
+
+REACTION_SCHEMA = "hour TIMESTAMP, owner_id BIGINT, post_id BIGINT, actor_id BIGINT"
+
+
+def reactions(feed: DataFrame) -> DataFrame:
+    """Who reacted to which post in which UTC hour: likes, comments and, for the post copied, reposts by others."""
+    hour = F.timestamp_micros(F.floor(F.unix_micros("at") / F.lit(HOUR)) * F.lit(HOUR))
+    copied = F.col("action") == "repost"
+    of = lambda own, source: F.when(copied, F.col(f"repost_info.{source}")).otherwise(F.col(own)).alias(own)
+    rows = timed(feed).where("action IN ('like', 'comment', 'repost')").select(hour.alias("hour"), of("owner_id", "orig_owner_id"), of("post_id", "orig_post_id"), "actor_id")
+    return rows.where("actor_id <> owner_id AND post_id IS NOT NULL")
+
+
+def top_posts(reacted: DataFrame, most: int = 10) -> DataFrame:
+    """Per hour, the ``most`` posts with the most users behind distinct ``reacted`` rows."""
+    users = reacted.groupBy("hour", "owner_id", "post_id").agg(F.count(F.lit(1)).alias("users"))
+    best = Window.partitionBy("hour").orderBy(F.desc("users"), "owner_id", "post_id")
+    return users.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select("hour", "rank", "owner_id", "post_id", "users")
+
+
+def trending_posts_stream(spark: SparkSession, sources: StreamSources, out: str) -> DataFrame:
+    """Process all actions received into ``out`` and return the ten posts of each hour that most users reacted to.
+
+    Late actions count in their own hour, however late. The stream therefore
+    remembers each user's reaction to each post for good.
+    """
+    new = reactions(sources.read(spark, "wall_feed")).dropDuplicates()
+    run_to_end(_start_appending(new, out, "reactions"))
+    return top_posts(_written(spark, out, "reactions", REACTION_SCHEMA))
+
+
+TRENDING_POSTS_SQL = """
+WITH r AS (SELECT date_trunc('hour', coalesce(happened_at, received_at)) AS hour, actor_id,
+                  CASE action WHEN 'repost' THEN repost_info.orig_owner_id ELSE owner_id END AS owner_id,
+                  CASE action WHEN 'repost' THEN repost_info.orig_post_id ELSE post_id END AS post_id
+           FROM wall_feed WHERE action IN ('like', 'comment', 'repost')),
+     u AS (SELECT hour, owner_id, post_id, count(DISTINCT actor_id) AS users FROM r
+           WHERE actor_id <> owner_id AND post_id IS NOT NULL GROUP BY ALL)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY users DESC, owner_id, post_id) AS INTEGER) AS rank, owner_id, post_id, users
+FROM u QUALIFY rank <= 10
+"""
