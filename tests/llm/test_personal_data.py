@@ -1,4 +1,5 @@
 import random
+import re
 
 from wallscope.llm import personal_data
 from wallscope.llm.personal_data import find_personal_data, pattern_spans, respelled, tagged_spans, train
@@ -53,6 +54,54 @@ def test_long_respelled_addresses_are_found_whole():
         assert ("email", 11, 11 + len(value)) in tagged_spans(model, [text])[0], value
 
 
+def made_up_value(rng, kind):
+    digits = lambda n, of="0123456789": "".join(rng.choice(of) for _ in range(n))
+    if kind == "email":
+        return f"{rng.choice('abcdef')}{rng.choice('xyz')}n.{rng.randint(1, 99)}@mail{rng.randint(1, 9)}.example.{rng.choice(['com', 'org'])}"
+    return f"+{rng.randint(1, 99)} ({rng.randint(200, 999)}) 555-{digits(4)}" if kind == "phone" else digits(40, "0123456789abcdef")
+
+
+def test_twenty_examples_of_a_kind_are_enough():
+    """Made-up data in either case is found where people hide it; dates, versions, amounts and book numbers are left alone."""
+    rng = random.Random(20)
+    words = lambda: " ".join("".join(rng.choice("aeioutrns") for _ in range(rng.randint(2, 8))) for _ in range(12))
+
+    def text_with(kind, value, upper=False):
+        before = f"{words()} " + (rng.choice(['token = "', "Token: ", "token='"]) if kind == "secret" else "")
+        text = f"{before}{value} {words()}"
+        return text.upper() if upper else text, (kind, len(before), len(before) + len(value))
+
+    kinds = ("email", "phone", "secret")
+    model = train([(t, [span]) for k in kinds for t, span in (text_with(k, made_up_value(rng, k)) for _ in range(20))])
+    for kind in kinds:
+        for upper in (False, True):
+            hidden = [text_with(kind, respelled(rng, kind, made_up_value(rng, kind)), upper) for _ in range(100)]
+            assert sum(span in tagged_spans(model, [t])[0] for t, span in hidden) >= 90, (kind, upper)
+    harmless = [f"{words()} {personal_data.near_miss(rng)} {words()}" for _ in range(500)]
+    assert sum(map(bool, tagged_spans(model, harmless))) <= 5
+
+
+def test_long_number_is_no_ip_address():
+    assert not personal_data._borne_out("ip", "1234567890.1.2.3") and personal_data._borne_out("ip", "10.1.2.3")
+
+
+def test_patterns_equal_their_definition():
+    """Random texts from the characters that matter, against the patterns tried plainly."""
+    rng = random.Random(8)
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    only = lambda v: re.sub("[^0-9]", "", v)
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(only(v)) <= 19 and luhn(only(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(only(v)) <= 15),
+    }
+    for _ in range(4000):
+        text = "".join(rng.choice(["1", "2", "05", "4" * 7, ".", ".", "@", "+", "-", " ", "(", "a", "é"]) for _ in range(rng.randint(1, 30)))
+        want = [(k, *m.span()) for k, (p, ok) in checks.items() for m in re.finditer(p, text) if ok(m.group())]
+        assert pattern_spans(text) == sorted(want, key=lambda s: (s[1], list(checks).index(s[0]))), text
+
+
 def test_rare_kinds_are_learnt(spark, monkeypatch):
     """Made-up texts: years everywhere, one phone number."""
     monkeypatch.setattr(personal_data, "train", lambda labelled: labelled)

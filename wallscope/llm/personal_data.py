@@ -30,25 +30,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallscope.llm.words import map_text
-from wallscope.sources.storage import store
+from wallscope.sources.storage import discard, store
 
 KINDS = ("email", "ip", "card", "phone")
+#: Kinds that the tagger knows. Secrets have no exact pattern: only those after a telling word serve as examples.
+TAGGED = (*KINDS, "secret")
 #: Labels: 0 is none; 2 k + 1 begins a span of kind k, and 2 k + 2 continues it.
-LABELS = 2 * len(KINDS) + 1
+LABELS = 2 * len(TAGGED) + 1
 WINDOW, STRIDE = 64, 32
 CONTEXT = 24  #: characters around a digit or sign that windows cover at least
 MARGIN = 8  #: characters around a whole address that windows cover
 HIDDEN = 24
-SYMBOLS = 130  #: ASCII as it is, 128 for any other character, 129 for the end of a text
+SYMBOLS = 130  #: ASCII in lower case, 128 for any other character, 129 for the end of a text
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_SIGNS = re.compile(r"[0-9@]|[(\[](?:at|dot)[)\]]")
-_RUN = re.compile(r"(?:[\w.%+-]++|\x20?(?:@|[(\[](?:at|dot)[)\]])\x20?)*+")
-_MORE_HOST = re.compile(r"[\w-]*+(?:\.[\w-]++|\x20?[(\[]dot[)\]]\x20?[\w-]++)*+")
+_SECRET = re.compile(r"(?i)\b(?:token|secret|passw(?:or)?d|api[_-]?key)\s?[=:]\s?[\"']?([\w/+.-]{12,48})(?![\w/+.-])")
+_SIGNS = re.compile(r"(?i)[0-9@]|[(\[](?:at|dot)[)\]]")
+_RUN = re.compile(r"(?i)(?:[\w.%+-]++|\x20?(?:@|[(\[](?:at|dot)[)\]])\x20?)*+")
+_MORE_HOST = re.compile(r"(?i)[\w-]*+(?:\.[\w-]++|\x20?[(\[]dot[)\]]\x20?[\w-]++)*+")
 
 Span = tuple[str, int, int]
 
@@ -78,11 +81,12 @@ def pattern_spans(text: str) -> list[Span]:
         spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m.group().split("."))]
         spans += [("card", *m.span()) for m in _CARD.finditer(text) if 14 <= len(d := digits(m)) <= 19 and luhn(d)]
         spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 10 <= len(digits(m)) <= 15]
-    return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
+    return sorted(spans, key=lambda s: (s[1], TAGGED.index(s[0])))
 
 
 def _symbols(text: str) -> np.ndarray:
-    return np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32), 128).astype(np.int64)
+    codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32), 128).astype(np.int64)
+    return codes + 32 * ((codes >= ord("A")) & (codes <= ord("Z")))
 
 
 @dataclass
@@ -178,6 +182,11 @@ def _field_slopes(scores: np.ndarray, moves: np.ndarray, truth: np.ndarray) -> t
     return d_scores, d_moves
 
 
+def example_spans(text: str) -> list[Span]:
+    """What the tagger learns from: the patterns' finds, and codes that follow a word like "token"."""
+    return pattern_spans(text) + [("secret", *m.span(1)) for m in _SECRET.finditer(text) if re.search("[0-9]", m[1])]
+
+
 def train(labelled: list[tuple[str, list[Span]]], steps: int = 300, batch: int = 64, seed: int = 7) -> Tagger | None:
     """A tagger fit to labelled spans, or None if there are none."""
     rng = random.Random(seed)
@@ -186,7 +195,7 @@ def train(labelled: list[tuple[str, list[Span]]], steps: int = 300, batch: int =
         return None
     model = Tagger.new(seed)
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in model.weights()]
-    by_kind = [[e for e in examples if e[1][0] == k] for k in KINDS]
+    by_kind = [[e for e in examples if e[1][0] == k] for k in TAGGED]
     by_kind = [e for e in by_kind if e]
     for step in range(1, steps + 1):
         x, truth = (np.array(a).T for a in zip(*(_example(rng, *rng.choice(rng.choice(by_kind))) for _ in range(batch))))
@@ -208,21 +217,40 @@ def respelled(rng: random.Random, kind: str, value: str) -> str:
     if kind == "email":
         at, dot = rng.choice([(" (at) ", "."), ("(at)", "(dot)"), (" [at] ", " [dot] "), ("[at]", "."), (" @ ", "."), (" (at) ", " (dot) ")])
         name, _, host = value.partition("@")
-        return name + at + host.replace(".", dot)
+        value = name + at + host.replace(".", dot)
+        return value.upper() if rng.random() < 0.3 else value
     if kind == "phone":
         return rng.choice([value[1:], "00" + value[1:], value.partition(" ")[2] or value[1:]])
     return value
 
 
+def near_miss(rng: random.Random) -> str:
+    """A number or code that is no personal data, though it may look like some."""
+    digits = lambda n, of="0123456789": "".join(rng.choice(of) for _ in range(n))
+    return rng.choice([
+        lambda: digits(rng.choice([1, 2, 4, 6, 8, 18, 24])),
+        lambda: digits(rng.choice([8, 18, 24, 40]), "0123456789abcdef"),
+        lambda: f"{rng.randint(1900, 2030)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}",
+        lambda: f"{rng.randint(1, 28):02}.{rng.randint(1, 12):02}.{rng.randint(1900, 2030)}",
+        lambda: f"97{rng.choice('89')}-{digits(1)}-{digits(2)}-{digits(6)}-{digits(1)}",  # a book number
+        lambda: f"{rng.choice(['v', 'version ', ''])}{digits(1)}.{digits(rng.choice([1, 2]))}.{digits(rng.choice([1, 2]))}",
+        lambda: f"{digits(rng.choice([1, 2]))},{digits(3)},{digits(3)}.{digits(2)}",
+        lambda: f"{digits(4)}-{digits(4)}",  # years, pages
+    ])()
+
+
 def _example(rng: random.Random, text: str, span: Span) -> tuple[np.ndarray, np.ndarray]:
-    """A window around a span, at a random offset, with its labels; at times the span is respelled or turned into mere digits."""
+    """A window around a span, at a random offset, with its labels; at times the span is respelled or gives way to a near miss."""
     kind, start, end = span
-    value, label, turn = text[start:end], KINDS.index(kind), rng.random()
+    value, label, turn = text[start:end], TAGGED.index(kind), rng.random()
     if turn < 0.4:
         value = respelled(rng, kind, value)
-    elif turn < 0.6:  # a number that is no personal data: a year, an amount, a long code
-        value, label = "".join(rng.choice("0123456789abcdef" if turn > 0.5 else "0123456789") for _ in range(rng.choice([1, 2, 4, 6, 8, 18, 24]))), None
+    elif turn < 0.65:
+        value, label = value if kind == "secret" and turn < 0.55 else near_miss(rng), None
     before, after = text[max(0, start - WINDOW): start], text[end: end + WINDOW]
+    if kind == "secret":  # a code is no secret without the telling word, which is set apart in many ways
+        apart = rng.choice([' = "', '="', ": ", ":", "=", " = '", ': "'])
+        before = re.sub(r"\S*\s?[=:]\s?[\"']?$", "", before) if label is None else re.sub(r"\s?[=:]\s?[\"']?$", apart, before)
     if re.search(_SIGNS, before + after):  # other finds nearby would lack their labels
         before, after = (re.sub(_SIGNS, "x", t) for t in (before, after))
     begin = max(0, len(before) - rng.randint(0, WINDOW - 8))
@@ -308,21 +336,34 @@ def _read_off(text: str, start: int, labels: np.ndarray) -> Iterator[Span]:
     done = start
     for a, b in zip(cuts, [*cuts[1:], len(labels)]):
         if kinds[a] and start + b > done:
-            value, kind = text[start + a: start + b], KINDS[kinds[a] - 1]
+            value, kind = text[start + a: start + b], TAGGED[kinds[a] - 1]
             first, last = int(start + a + len(value) - len(value.lstrip())), int(start + a + len(value.rstrip()))
-            if kind == "email" and re.search(r"@|[(\[]at[)\]]", value):
+            if kind == "email" and re.search(r"(?i)@|[(\[]at[)\]]", value):
                 first, last = _name_start(text, max(first, done), done), _MORE_HOST.match(text, last).end()
+            if kind == "secret":
+                if labels[a] % 2 == 0:  # the end of a code whose beginning doesn't look like a secret
+                    continue
+                first, last = _code_around(text, first, last, done)
             if _borne_out(kind, text[first:last]):
                 yield kind, first, last
                 done = last
 
 
+def _code_around(text: str, first: int, last: int, least: int) -> tuple[int, int]:
+    """The whole run of letters, digits and the signs of codes around a find, not before ``least``."""
+    while first > least and (text[first - 1].isalnum() or text[first - 1] in "/+._-"):
+        first -= 1
+    return first, re.compile(r"[\w/+.-]*").match(text, last).end()
+
+
 def _borne_out(kind: str, value: str) -> bool:
     digits = re.sub("[^0-9]", "", value)
     if kind == "email":
-        return bool(re.fullmatch(r"[\w.%+-]+ ?(@|[(\[]at[)\]]) ?[\w-]+( ?(\.|[(\[]dot[)\]]) ?[\w-]+)+", value))
+        return bool(re.fullmatch(r"(?i)[\w.%+-]+ ?(@|[(\[]at[)\]]) ?[\w-]+( ?(\.|[(\[]dot[)\]]) ?[\w-]+)+", value))
     if kind == "ip":
-        return bool(re.fullmatch(_IP, value)) and all(int(p) <= 255 for p in value.split(".") if len(p) < 9)
+        return bool(re.fullmatch(_IP, value)) and all(len(p) < 9 and int(p) <= 255 for p in value.split("."))
+    if kind == "secret":
+        return len(value) >= 12 and value.isascii() and len(digits) >= 3 and len(digits) < len(value)
     if kind == "card":
         return bool(re.fullmatch(r"[0-9]([\x20.-]{0,2}[0-9])+", value)) and 14 <= len(digits) <= 19 and luhn(digits)
     return bool(re.fullmatch(r"[+(]?[0-9]+([\x20().-]{1,3}[0-9]+)+", value)) and 10 <= len(digits) <= 15
@@ -336,21 +377,28 @@ def _with_tagged(base: list[Span], tagged: list[Span]) -> list[Span]:
 
 
 def train_from(documents: DataFrame, sample: int = 100, text: str = "text") -> Tagger | None:
-    """A tagger trained on the patterns' finds in up to ``sample`` documents for each kind, those with the smallest text hashes.
+    """A tagger trained on one find in each of up to ``sample`` documents for each kind, those with the smallest text hashes.
 
-    Only documents in which the kind's pattern finds something count, however
-    rare they are. Warns of kinds without any; without all of them there is no tagger.
+    Only documents in which a kind is found count, however rare they are, and
+    only the :data:`WINDOW` characters on either side of a find of at most that
+    length leave the tasks. Warns of kinds without any; without all of them there is no tagger.
     """
     body = F.col(f"`{text}`").cast("string")
-    some = documents.select(body.alias("text"), F.xxhash64(body).alias("h")).where(F.col("text").rlike(r"@|[0-9]\.[0-9]|\+[0-9]|[0-9](?:[\x20-]?[0-9]){13}"))
-    found = map_text(some, lambda texts: [[sorted({k for k, *_ in pattern_spans(t)}) for t in texts.to_pylist()]], "kinds array<string>", "text", ["h"])
-    found = store(found.where(F.size("kinds") > 0), "finds")
-    chosen = {k: [r.h for r in found.where(F.array_contains("kinds", k)).select("h").distinct().orderBy("h").limit(sample).collect()] for k in KINDS}
-    if missing := [k for k in KINDS if not chosen[k]]:
+    likely = r"@|[0-9]\.[0-9]|\+[0-9]|[0-9](?:[\x20-]?[0-9]){13}|(?i:token|secret|passw|key)\s?[=:]"
+    some = documents.select(body.alias("text"), F.xxhash64(body).alias("h")).where(F.col("text").rlike(likely))
+
+    def stretches(text: str) -> list[dict]:
+        first = {k: (a, b) for k, a, b in reversed(example_spans(text)) if b - a <= WINDOW}
+        return [{"kind": k, "text": text[max(0, a - WINDOW): b + WINDOW], "start": min(a, WINDOW), "end": min(a, WINDOW) + b - a} for k, (a, b) in first.items()]
+
+    finds = "finds array<struct<kind:string,text:string,start:int,end:int>>"
+    found = map_text(some, lambda texts: [[stretches(t) for t in texts.to_pylist()]], finds, "text", ["h"])
+    found = store(found.select("h", F.explode("finds").alias("x")).select("h", "x.*"), "finds")
+    chosen = [found.where(F.col("kind") == k).dropDuplicates(["h"]).orderBy("h").limit(sample).collect() for k in TAGGED]
+    discard(found)
+    if missing := [k for k, own in zip(TAGGED, chosen) if not own]:
         warnings.warn(f"no document has personal data of these kinds to learn from: {', '.join(missing)}")
-    hashes = sorted({h for own in chosen.values() for h in own})
-    rows = some.where(F.col("h").isin(hashes)).groupBy("h").agg(F.first("text").alias("text")).collect() if hashes else []
-    return train([(r.text, pattern_spans(r.text)) for r in sorted(rows, key=lambda r: r.h)])
+    return train([(r.text, [(r.kind, r.start, r.end)]) for own in chosen for r in own])
 
 
 def find_personal_data(df: DataFrame, model: Tagger | None = None, text: str = "text", keep: list[str] | None = None) -> DataFrame:

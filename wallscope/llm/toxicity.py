@@ -105,11 +105,12 @@ class ToxicityModel:
         return out
 
 
-def train(texts: list[str], toxic: list[int], rounds: int = 2, context: int = 20) -> ToxicityModel:
+def train(texts: list[str], toxic: list[int], rounds: int = 2, context: int = 20, marks_each: int = 50) -> ToxicityModel:
     """Fit the field on documents that are marked as toxic or not as a whole.
 
     Words get their labels first, by :func:`toxic_marks`. The field is fit to the
-    words around toxic ones and to a stretch of each clean document. Each further
+    words around toxic ones, up to ``marks_each`` in a document so that a very long one doesn't
+    outweigh the others, and to a stretch of each clean document. Each further
     round adds the stretch of each clean document that looks worst to the model so
     far.
     """
@@ -121,7 +122,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 2, context: int = 20
     runs, labels, worst = [], [], [k * 2654435761 % max(1, len(words)) for k, words in enumerate(split)]
     for turn in range(rounds):
         for k, (words, bad) in enumerate(zip(split, toxic)):
-            for i in ([i for i, w in enumerate(words) if w in marked][:50] if turn == 0 else []) if bad else [worst[k]]:
+            for i in ([i for i, w in enumerate(words) if w in marked][:marks_each] if turn == 0 else []) if bad else [worst[k]]:
                 runs.append(words[max(0, i - context): i + context])
                 labels.append([bool(bad) and w in marked for w in runs[-1]])
         model = _fit(runs, labels)
