@@ -1,5 +1,6 @@
 import random
 import re
+import warnings
 
 from wallscope.llm import personal_data
 from wallscope.llm.personal_data import find_personal_data, pattern_spans, respelled, tagged_spans, train
@@ -110,6 +111,18 @@ def test_rare_kinds_are_learnt(spark, monkeypatch):
     assert sorted(k for _, spans in learnt for k, *_ in spans) == ["email"] * 5 + ["phone"]
 
 
+def test_learnt_secrets_are_returned_beside_exact_finds(spark):
+    """Made-up documents, from learning to the spans that users get."""
+    rng = random.Random(5)
+    text = lambda: f"sort {made_up_value(rng, 'email')} tone token = \"{made_up_value(rng, 'secret')}\" nation"
+    docs = spark.createDataFrame([(text(),) for _ in range(60)], "text string")
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        found = find_personal_data(docs, personal_data.train_from(docs)).collect()
+    assert all([s.kind for s in r.base_spans] == ["email"] for r in found)
+    assert sum([s.kind for s in r.spans] == ["email", "secret"] for r in found) >= 54
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "mail a@b.cc", None), (3, "mail a@b.cc", None), (4, "no data " * 20_000, "x")]
     got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string"), None)

@@ -251,6 +251,7 @@ def _example(rng: random.Random, text: str, span: Span) -> tuple[np.ndarray, np.
     if kind == "secret":  # a code is no secret without the telling word, which is set apart in many ways
         apart = rng.choice([' = "', '="', ": ", ":", "=", " = '", ': "'])
         before = re.sub(r"\S*\s?[=:]\s?[\"']?$", "", before) if label is None else re.sub(r"\s?[=:]\s?[\"']?$", apart, before)
+    before, after = (_SECRET.sub("", t) for t in (before, after))
     if re.search(_SIGNS, before + after):  # other finds nearby would lack their labels
         before, after = (re.sub(_SIGNS, "x", t) for t in (before, after))
     begin = max(0, len(before) - rng.randint(0, WINDOW - 8))
@@ -373,7 +374,7 @@ def _with_tagged(base: list[Span], tagged: list[Span]) -> list[Span]:
     """The patterns' finds and the tagger's that overlap none of them, in order."""
     starts, reach = [a for _, a, _ in base], list(accumulate((b for *_, b in base), max))
     apart = lambda s: not (i := bisect_left(starts, s[2])) or reach[i - 1] <= s[1]
-    return sorted(base + [s for s in tagged if apart(s)], key=lambda s: (s[1], KINDS.index(s[0])))
+    return sorted(base + [s for s in tagged if apart(s)], key=lambda s: (s[1], TAGGED.index(s[0])))
 
 
 def train_from(documents: DataFrame, sample: int = 100, text: str = "text") -> Tagger | None:
