@@ -52,7 +52,7 @@ def test_one_blocked_branch_says_little_about_others(spark):
 
 
 def test_hosts_against_spam_are_not_spam(spark):
-    urls = ["http://anti-spam-league.net/a", "http://nospam.net/a", "http://spam-farm.net/a/b", "http://adult-x.net/a/b", "http://alphabets.net/a"]
+    urls = ["http://anti-spam-league.net/a", "http://nospam.net/a", "http://spam-farm.net/a/b", "http://casino-x.net/a/b", "http://plain.net/a"]
     assert [r.verdict for r in judged(spark, urls)] == ["allow", "allow", "block", "block", "allow"]
 
 

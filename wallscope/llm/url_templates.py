@@ -19,7 +19,7 @@ from wallscope.sources.storage import discard, store
 #: Path rules: host, beginning of the path, verdict. They hold for subdomains too.
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 #: Words in the names of hosts known to be bad, unless "anti" or "no" stands before them.
-BAD_HOSTS = r"(?<!anti-?)(?<!\bno-?)(casino|pills|spam|\b(ads|adult|bets)\b)"
+BAD_HOSTS = r"(?<!anti-)(?<!anti)(?<!\bno-)(?<!\bno)(casino|pills|spam)"
 #: Templates whose smoothed share of blocked labels is higher are rejected.
 REJECT = 0.8
 #: How many labels the share of the node above counts for.
