@@ -52,6 +52,28 @@ def test_quality_counts_match_definitions(spark):
         assert r.base_failed == (len(words) < 50 or 2 * len(covered) > len(words))
 
 
+def test_quality_limits_follow_the_group(spark):
+    """Made-up tables with many "|" are usual in one source and odd in the other; the same text is judged in both."""
+    rng = random.Random(8)
+    prose = lambda: " ".join("".join(rng.choice("aeioutrnsl") for _ in range(rng.randint(2, 9))) for _ in range(rng.randint(60, 400)))
+    table = lambda bars: "".join(w + (" | " if rng.random() < bars else " ") for w in prose().split(" "))
+    rows = [(i, table(rng.uniform(0.1, 0.6)) if i % 2 else prose(), "en", "tables" if i % 2 else "prose", "x") for i in range(800)]
+    same = table(0.5)
+    rows += [(9001, same, "en", "tables", "x"), (9002, same, "en", "prose", "x"), (9003, None, "en", "prose", "x"), (9004, "", None, None, None)]
+    got = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, DOCS)).collect()}
+    assert not got[9001].base_failed and got[9001].kept and not got[9002].kept
+    assert sum(not got[i].kept for i in range(800)) <= 4
+    assert (got[9003].n_words, got[9003].kept, got[9004].kept) == (0, False, False)
+
+
+def test_quality_without_spread_or_rows(spark):
+    """Where all texts measure the same, none is odd."""
+    text = " ".join(f"w{i:03}" for i in range(80))
+    assert [r.kept for r in judge_quality(spark.createDataFrame([(1, text, "en", "s", "x")] * 5, DOCS)).collect()] == [True] * 5
+    assert judge_quality(spark.createDataFrame([], DOCS)).count() == 0
+    assert [r.kept for r in judge_quality(spark.createDataFrame([(1, None, None, None, None)], DOCS)).collect()] == [False]
+
+
 def test_licenses(spark):
     rows = [(1, "Licensed under the Apache-License, version 2.0 or CC-BY; see MIT license.", "en", "s", "x"), *ODD]
     got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, DOCS)).collect()}
@@ -76,6 +98,36 @@ def test_license_tags_names_addresses_and_sentences(spark):
     assert {r.text: [f.license for f in r.licenses] for r in rows} == {t: [w] if w else [] for t, w in wanted.items()}
 
 
+def test_software_without_a_licence(spark):
+    """Sentences that name software or institutions but state no licence."""
+    texts = ["available under postgresql", "The view is available under PostgreSQL 16.", "It runs on python 2.0 and later.", "released under python 2.0",
+             "provided under OpenSSL 3", "Compression is provided under zlib.", "the port is available under BSD", "an Apache helicopter", "served by Apache 2",
+             "published by MIT", "covered by MIT students", "distributed by PSF staff", "the boost library", "an artistic portrait", "Mozilla and Eclipse",
+             "We commit to Python.", "OpenSSL was updated.", "the ISC conference", "zlib is small", "distributed under Apache by our server"]
+    found = scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).where("size(licenses) > 0 or score > 0").collect()
+    assert [(r.text, r.labels) for r in found] == []
+
+
+def test_overlapping_licences_both_stand():
+    """The second find begins inside the first but goes on behind it."""
+    assert [r.label for _, _, r in license_finds(b"apache license mit")] == ["apache", "mit"]
+
+
+def test_base_phrases_match_definitions(spark):
+    """Places of the four phrases in random texts, against a plain search."""
+    rng = random.Random(6)
+    phrases = {("gnu", "general", "public", "license"): "gpl", ("apache", "license"): "apache", ("cc", "by"): "cc-by", ("mit", "license"): "mit"}
+    parts = ["GNU", "general", "Public", "license", "apache", "mit", "cc", "by", "é", "x1"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", "-", ", ", "\n", ""]) for _ in range(rng.choice([0, 3, 40]))) for _ in range(400)] + [None, "mit license " * 50_000]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame([(i, t, "en", "s", "x") for i, t in enumerate(texts)], DOCS)).collect()}
+    for i, t in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+        at = [(k, label) for k in range(len(words)) for p, label in phrases.items() if tuple(words[k:k + len(p)]) == p]
+        r = got[i]
+        assert (r.n_words, r.n_base, r.base_labels) == (len(words), len(at), sorted({x for _, x in at}))
+        assert (r.first_word, r.last_word) == ((at[0][0], at[-1][0]) if at else (None, None))
+
+
 def test_license_finds_do_not_overlap():
     """A long made-up text with a statement in each sentence: the grant stands, not the name inside it."""
     finds = license_finds(b"released under the mit license see cc by sa 4 0 " * 5_000 + b"end")

@@ -4,14 +4,14 @@ Each licence has hand-written patterns for its name and its identifier, and each
 way of stating a licence (a tag, a grant, a heading, an address, a bare name) has a
 frame; together with the characteristic sentences of licence texts they make
 the rules, in the order of how much they prove. A rule is tried only on texts
-with its keyword, which all its matches contain. Where finds overlap, the stronger rule's stands, and of
+with its keyword, which all its matches contain. Where one find contains another, the stronger rule's stands, and of
 equally strong ones the longer: a name inside a grant is not reported again.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -117,12 +117,17 @@ SHORT_NAMES = (
     ("ofl", "ofl", r"ofl( 1 [01])?"),
     ("creative-commons", "creative commons", r"creative commons"),
 )
+#: Short names that are names of software too: a thing may be "available under" it without being licensed so.
+SOFTWARE = ("apache", "bsd", "postgresql", "python 2 0", "openssl", "zlib")
 #: How a licence is stated around a short name; "by" and "with" are left out, as some are names of organisations too.
 SHORT_FRAMES = (
     (r"spdx license identifier {}", 1.0),
-    (r"(licensed|released|distributed|published|available|redistributed|provided|covered) under (the )?(terms (and conditions )?of )?(the |an? )?{}( licen[cs]e)?", 0.9),
+    (r"licensed under (the )?(terms (and conditions )?of )?(the |an? )?{}( licen[cs]e)?", 0.9),
+    (r"(released|distributed|published|available|redistributed|provided|covered) under (the )?(terms (and conditions )?of )?(the |an? )?{} licen[cs]e", 0.9),
     (r"licen[cs]e (is )?(the )?{}", 0.8),
 )
+#: As the grant above, for short names that mean nothing but a licence or an institution.
+BARE_GRANT = (r"(released|distributed|published|available|redistributed|provided|covered) under (the )?(terms (and conditions )?of )?(the |an? )?{}", 0.9)
 #: Addresses of licence texts that end in an identifier.
 URL_FRAME = (r"(opensource|spdx|gnu|choosealicense) (org|com) licen[cs]es?( old licenses)? {}", 0.9)
 #: Other addresses of licence texts, and sentences that only one licence or family has.
@@ -171,8 +176,9 @@ class Rule:
 @lru_cache(maxsize=1)
 def rules() -> tuple[Rule, ...]:
     """All rules, the strongest first."""
+    only_licenses = [n for n in SHORT_NAMES if n[2] not in SOFTWARE]
     stated = [(label, keyword, frame.replace("{}", f"(?:{name})"), strength)
-              for frames, names in ((FRAMES, LICENSES), (SHORT_FRAMES, SHORT_NAMES), ((URL_FRAME,), LICENSES + SHORT_NAMES))
+              for frames, names in ((FRAMES, LICENSES), (SHORT_FRAMES, SHORT_NAMES), ((BARE_GRANT,), only_licenses), ((URL_FRAME,), LICENSES + SHORT_NAMES))
               for frame, strength in frames for label, keyword, name in names]
     return tuple(Rule(label, keyword.encode(), re.compile(rb"(?<![^ ])(?:" + pattern.encode() + rb")(?![^ ])"), strength)
                  for label, keyword, pattern, strength in sorted([*stated, *SIGNATURES], key=lambda r: -r[3]))
@@ -189,14 +195,15 @@ def _phrases() -> tuple[tuple[re.Pattern, bytes, str], ...]:
 
 
 def license_finds(words: bytes) -> list[tuple[int, int, Rule]]:
-    """Start, end and rule of the finds that stand, in ``words`` parted by single blanks."""
-    stand: list[tuple[int, int, Rule]] = []  # in order, without overlaps
+    """Start, end and rule of the finds that stand, in ``words`` parted by single blanks; none contains another."""
+    stand: list[tuple[int, int, Rule]] = []  # in order of their starts, and so of their ends
     starts: list[int] = []
     present = {k for k in _keywords() if k in words}
     finds = [(m.start(), m.end(), r) for r in rules() if r.keyword in present for m in r.pattern.finditer(words)]
     for start, end, rule in sorted(finds, key=lambda f: (-f[2].strength, f[0] - f[1], f[0])):
-        i = bisect(starts, start)
-        if (i == 0 or stand[i - 1][1] <= start) and (i == len(stand) or end <= starts[i]):
+        i = bisect_left(starts, start)
+        inside = (i and stand[i - 1][1] >= end) or (i < len(stand) and starts[i] == start)
+        if not inside and (i == len(stand) or end < stand[i][1]):
             starts.insert(i, start)
             stand.insert(i, (start, end, rule))
     return stand

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from wallscope.sources.storage import store
 
-#: For each adaptive measure: its value, and the least distance from the median that can be odd.
+#: The adaptive measures. Shares are the logarithm of the odds, with half a find added on either side: so a text
+#: without finds still says how rare they may be, and a few finds in a short text weigh little.
 MEASURES = {
-    "symbols": ("n_symbols / n_words", 0.1),
-    "lines": ("n_dup_lines / n_lines", 0.6),
-    "repeats": ("n_repeat_words / n_words", 0.3),
-    "length": ("word_chars / n_words", 3.0),
+    "symbols": "ln((n_symbols + 0.5) / (word_chars - n_symbols + 0.5))",
+    "lines": "ln((n_dup_lines + 0.5) / (n_lines - n_dup_lines + 0.5))",
+    "repeats": "ln((n_repeat_words + 0.5) / (n_words - n_repeat_words + 0.5))",
+    "length": "word_chars / n_words",
 }
-#: How many times the distance from the median to the lower or upper quartile is odd.
+#: How many times the distance from the median to the lower or upper quartile is odd. Quartiles hold still even if a quarter of all texts is spoilt.
 FAR = 8.0
+#: So many documents of a group weigh as much as all groups together.
+PRIOR = 20
 
 
 def _let(value: Column, body) -> Column:
@@ -65,8 +68,8 @@ def judge_quality(df: DataFrame, text: str = "text", group: tuple[str, ...] = ("
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeated``
     of them in repeated runs of three. ``kept``: not that, and no measure of
-    :data:`MEASURES` is odd for the document's group. Null groups are groups
-    of their own. Columns named like an added one are replaced; ``keep`` limits
+    :data:`MEASURES` is odd for the document's group. A null text counts as empty.
+    Null groups are groups of their own. Columns named like an added one are replaced; ``keep`` limits
     the columns of ``df`` that are returned.
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
@@ -74,12 +77,11 @@ def judge_quality(df: DataFrame, text: str = "text", group: tuple[str, ...] = ("
     groups = [F.col(f"`{c}`").cast("string").alias(f"g{i}") for i, c in enumerate(group)]
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.struct(*groups).alias("kind"), text_measures(F.col(f"`{text}`")).alias("m"))
     rows = store(rows.select("row", "kind", "m.w.*", "m.l.*", "m.n_symbols"), "measures")
-    values = {k: F.expr(f"case when n_words > 0 and n_lines > 0 then {v} end") for k, (v, _) in MEASURES.items()}
+    values = {k: F.expr(f"case when n_words > 0 and n_lines > 0 then {v} end") for k, v in MEASURES.items()}
 
-    sketches = rows.groupBy("kind").agg(*[F.kll_sketch_agg_double(v).alias(k) for k, v in values.items()])
-    quantiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    ranges = sketches.select("kind", *[F.when(F.kll_sketch_get_n_double(k) > 0, F.kll_sketch_get_quantile_double(k, quantiles)).alias(k) for k in MEASURES])
-    limits = store(ranges.select(F.col("kind").alias("limit_kind"), *[_limits(F.col(k), least).alias(k) for k, (_, least) in MEASURES.items()]), "limits")
+    sketches = store(rows.groupBy("kind").agg(*[F.kll_sketch_agg_double(v).alias(k) for k, v in values.items()]), "sketches")
+    overall = sketches.agg(*[F.kll_merge_agg_double(k).alias(k) for k in MEASURES]).select(*[_quartiles(F.col(k)).alias(k) for k in MEASURES]).first()
+    limits = store(sketches.select(F.col("kind").alias("limit_kind"), *[_limits(F.col(k), overall[k]).alias(k) for k in MEASURES]), "limits")
 
     odd = F.lit(False)
     for k, v in values.items():
@@ -89,6 +91,23 @@ def judge_quality(df: DataFrame, text: str = "text", group: tuple[str, ...] = ("
     return judged.select("row.*", *added[:5], failed.alias("base_failed"), (~failed & ~odd).alias("kept"))
 
 
-def _limits(q: Column, least: float) -> Column:
-    low, median, high = (F.get(q, F.lit(i)) for i in range(3))
-    return F.struct((median - F.greatest(FAR * (median - low), F.lit(least))).alias("low"), (median + F.greatest(FAR * (high - median), F.lit(least))).alias("high"))
+def _quartiles(sketch: Column) -> Column:
+    """Lower quartile, median and upper quartile; null if the sketch holds nothing."""
+    return F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
+
+
+def _limits(own: Column, overall: list[float] | None) -> Column:
+    """The lowest and highest usual value of a group; null where not even all groups together show any spread.
+
+    Median and distances to the quartiles are the group's own, drawn towards those of all groups if it has few documents.
+    """
+    lower, median, upper = overall or (0.0, 0.0, 0.0)
+    n = F.kll_sketch_get_n_double(own)
+    mean = lambda value, usual: (n * F.coalesce(value, F.lit(0.0)) + PRIOR * usual) / (n + PRIOR)
+
+    def limits(q: Column) -> Column:
+        low, middle, high = (F.get(q, F.lit(i)) for i in range(3))
+        below, above, centre = mean(middle - low, median - lower), mean(high - middle, upper - median), mean(middle, median)
+        return F.struct(F.when(below > 0, centre - FAR * below).alias("low"), F.when(above > 0, centre + FAR * above).alias("high"))
+
+    return _let(_quartiles(own), limits)
