@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
-from wallscope.llm.simhash import (covering_masks, drop_near_duplicates, fingerprint_links, near_duplicates,
+from wallscope.llm import simhash
+from wallscope.llm.simhash import (covering_masks, drop_near_duplicates, finer_masks, fingerprint_links, near_duplicates,
                                    spanning_links)
 
 SCHEMA = "doc_id long, text string, fingerprint string, component_id int"
@@ -65,8 +67,21 @@ def test_masks_hide_any_four_positions():
         assert any(m & differing == 0 for m in masks)
 
 
-def test_large_bucket_keeps_all_connections(spark):
-    """Thousands of fingerprints around one centre: more than one block in each bucket."""
+def test_finer_masks_hide_what_a_mask_hides():
+    rng = random.Random(3)
+    for mask in rng.sample(covering_masks(4), 8):
+        free = [i for i in range(64) if not mask >> i & 1]
+        finer = finer_masks(mask, 4)
+        assert all(f & mask == mask and f != mask for f in finer)
+        for _ in range(300):
+            differing = sum(1 << i for i in rng.sample(free, 4))
+            assert any(f % 2**64 & differing == 0 for f in finer)
+
+
+@pytest.mark.parametrize("direct", [8, 4096])
+def test_large_bucket_keeps_all_connections(spark, monkeypatch, direct):
+    """Many fingerprints around one centre, compared directly or after further masks have parted them."""
+    monkeypatch.setattr(simhash, "DIRECT", direct)
     rng = random.Random(2)
     fps = {0} | {sum(1 << i for i in rng.sample(range(62), rng.choice([2, 3, 5]))) for _ in range(1500)}
     links = fingerprint_links(spark.createDataFrame([(f,) for f in fps], "fp long")).collect()

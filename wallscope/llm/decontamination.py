@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallscope.llm.words import LOWER, MIB, PLAIN, Words, find_words, map_text, text_bytes
+from wallscope.sources.storage import discard, store
 
 #: Every so many words a suffix's position is kept.
 SAMPLE = 8
@@ -156,11 +157,20 @@ def _found(df: DataFrame, benchmark: DataFrame, window: int, text: str, item_id:
     """As :func:`find_contamination`; ``cut`` also takes the spans out of the texts."""
     kept = [c for c in (df.columns if keep is None else keep) if c not in ("hit_spans", "items", "n_words", "n_hit")]
     out = df.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*kept, text])], F.expr("cast(null as array<struct<start:int,end:int>>)").alias("hit_spans"), F.expr("cast(null as array<long>)").alias("items"))
-    blocks = list(_blocks(benchmark.select(F.col(f"`{item_id}`").cast("long").alias("id"), F.col(f"`{item_text}`").cast("string").alias("text")).where("id is not null and text is not null")))
-    for i, items in enumerate(blocks):
-        last = i == len(blocks) - 1
+    usable = benchmark.select(F.col(f"`{item_id}`").cast("long").alias("id"), F.col(f"`{item_text}`").cast("string").alias("text")).where("id is not null and text is not null")
+    blocks, stored = _blocks(usable), None
+    items = next(blocks)
+    while items is not None:
+        following = next(blocks, None)
+        last = following is None
         fields = f"{FOUND}, `{text}` string" if cut and last else FOUND
         out = map_text(out, _search(Phrases(items, window), cut and last), fields, text, kept if last else None, 4 * MIB, ("hit_spans", "items"))
+        if not last:  # this block's finds are written before the next one is searched, so one or two blocks are held at a time
+            out, before = store(out.drop("n_words", "n_hit"), "partly-searched"), stored
+            if before is not None:
+                discard(before)
+            stored = out
+        items = following
     return out
 
 

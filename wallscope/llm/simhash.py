@@ -7,12 +7,15 @@ positions gets a vector of ``radius + 1`` bits; for every non-zero vector ``v``
 a mask keeps the positions whose vector has an odd overlap with ``v``. Any
 ``radius`` positions leave some ``v`` that overlaps none of them oddly, so two
 fingerprints that differ only there agree under that mask: every pair within
-the radius meets in some table, without exception.
+the radius meets in some table, without exception. Where very many agree, further
+masks over the positions that are still free part them in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +27,10 @@ from wallscope.llm.words import LOWER, MIB, find_words, joined_words, map_text
 from wallscope.operators.graph import connected_components
 from wallscope.sources.storage import store
 
-#: Fingerprints compared with each other at once in one task.
-BLOCK = 1024
+#: Fingerprints that agree under a mask are compared with each other directly if there are no more than this.
+DIRECT = 4096
+#: Masks that leave so few positions free need no split: no more than 2 ** FEW distinct fingerprints agree under one.
+FEW = 15
 
 
 def with_fingerprints(df: DataFrame, text: str = "text", shingle: int = 4, keep: list[str] | None = None) -> DataFrame:
@@ -61,7 +66,22 @@ def covering_masks(radius: int) -> list[int]:
     """Bit masks (as signed 64-bit numbers) of which one at least hides any ``radius`` positions."""
     vectors = [i % (2 ** (radius + 1) - 1) + 1 for i in range(64)]
     masks = [sum(1 << i for i, x in enumerate(vectors) if (x & v).bit_count() % 2) for v in range(1, 2 ** (radius + 1))]
-    return [m - 2**64 if m >= 2**63 else m for m in masks]
+    return [_signed(m) for m in masks]
+
+
+def finer_masks(mask: int, radius: int) -> list[int]:
+    """Masks that keep more positions than ``mask``; any ``radius`` of the positions it hides stay hidden under one at least.
+
+    The free positions form ``radius + 2`` blocks, and each mask keeps two of
+    them: differences in ``radius`` positions leave two blocks untouched.
+    """
+    free = [i for i in range(64) if not mask >> i & 1]
+    blocks = [sum(1 << i for i in free[k::radius + 2]) for k in range(radius + 2)]
+    return [_signed(mask % 2**64 | a | b) for a, b in combinations(blocks, 2)]
+
+
+def _signed(bits: int) -> int:
+    return bits - 2**64 if bits >= 2**63 else bits
 
 
 def fingerprint_links(fingerprints: DataFrame, radius: int = 4) -> DataFrame:
@@ -69,47 +89,59 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 4) -> DataFrame:
 
     Not every such pair is listed, but any two are joined by a chain of links
     if they are joined by a chain of pairs. Fingerprints that agree under a
-    mask are compared in blocks of :data:`BLOCK`, each pair of blocks in a row of
-    its own, so a large bucket spreads over tasks and gives at most one link
-    for each of its rows and blocks.
+    mask are compared directly, unless they are more than :data:`DIRECT`: then
+    they meet again under each of its :func:`finer_masks`. After a few such steps so few
+    positions are free that no group can be large, so work grows with
+    the number of fingerprints, however alike they are.
     """
-    tables = F.explode(F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fp").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(covering_masks(radius))]))
-    kept = fingerprints.select("fp", tables.alias("t")).select("fp", "t.*")
-    sizes = kept.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1")
-    sizes = store(sizes, "buckets")
-    pairs = sizes.where("n = 2").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius).select("a", "b")
-
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = (kept.join(sizes.where("n > 2").select("mask", "key", "n"), ["mask", "key"])
-               .withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("fp"), "blocks").cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    cells = (members.groupBy("mask", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-             .agg(F.collect_list("fp").alias("fps")).select("fps"))
-
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for fps in batch.column(0):
-                a, b = spanning_links(fps.values.to_numpy(), radius)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    return pairs.union(cells.mapInArrow(connect, "a long, b long")).distinct()
+    masks, links = covering_masks(radius), []
+    rows = fingerprints.select("fp", F.explode(F.array(*map(F.lit, masks))).alias("mask"))
+    while True:
+        rows = rows.withColumn("key", F.col("fp").bitwiseAND(F.col("mask")))
+        groups = rows.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b"))
+        groups = store(groups.where("n > 1"), "buckets")
+        last = max(64 - (m % 2**64).bit_count() for m in masks) <= FEW
+        crowded = groups.where("false" if last else F.col("n") > DIRECT).select("mask", "key")
+        crowded = None if crowded.isEmpty() else store(crowded, "crowded")  # stored, so that Spark knows how few they are
+        direct = rows if crowded is None else rows.join(crowded, ["mask", "key"], "left_anti")
+        together = direct.join(groups.where("n > 2"), ["mask", "key"], "left_semi").groupBy("mask", "key").agg(F.collect_list("fp").alias("fps"))
+        links += [groups.where("n = 2").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius).select("a", "b"),
+                  together.select("fps").mapInArrow(lambda batches: _connect(batches, radius), "a long, b long")]
+        if crowded is None:
+            return reduce(DataFrame.union, links).distinct()
+        finer = [(m, f) for m in masks for f in finer_masks(m, radius)]
+        masks = [f for _, f in finer]
+        parted = F.broadcast(fingerprints.sparkSession.createDataFrame(finer, "mask long, finer long"))  # depends on the radius alone
+        members = store(rows.join(crowded, ["mask", "key"], "left_semi").select("fp", "mask"), "crowded-members")
+        rows = members.join(parted, "mask").select("fp", F.col("finer").alias("mask"))
+
+
+def _connect(batches: Iterator[pa.RecordBatch], radius: int, small: int = 8) -> Iterator[pa.RecordBatch]:
+    """Links within each row's list; lists of up to ``small`` fingerprints are compared all at once."""
+    for batch in batches:
+        sizes = batch.column(0).value_lengths().to_numpy(zero_copy_only=False)
+        fps, of = batch.column(0).flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+        few = (sizes <= small)[of]
+        links = [spanning_links(batch.column(0)[int(k)].values.to_numpy(), radius) for k in np.flatnonzero(sizes > small)]
+        for apart in range(1, small):
+            near = few[apart:] & (of[apart:] == of[:-apart]) & (np.bitwise_count(fps[apart:] ^ fps[:-apart]) <= radius)
+            links.append((fps[:-apart][near], fps[apart:][near]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*links)], ["a", "b"])
 
 
 def spanning_links(fps: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same fingerprints as all pairs within ``radius`` bits do, one fewer than fingerprints at most."""
-    near = np.bitwise_count(fps[:, None] ^ fps[None, :]) <= radius
-    new = np.ones(len(fps), bool)
-    a, b = [fps[:0]], [fps[:0]]
-    for start in range(len(fps)):
-        todo = [start] if new[start] else []
-        new[start] = False
-        while todo:
+    left, a, b = fps, [fps[:0]], [fps[:0]]
+    while len(left):
+        todo, left = [left[0]], left[1:]
+        while todo and len(left):
             at = todo.pop()
-            found = np.flatnonzero(near[at] & new)
-            new[found] = False
-            todo += found.tolist()
-            a.append(np.full(len(found), fps[at]))
-            b.append(fps[found])
+            near = np.bitwise_count(left ^ at) <= radius
+            if near.any():
+                found, left = left[near], left[~near]
+                todo += found.tolist()
+                a.append(np.full(len(found), at))
+                b.append(found)
     return np.concatenate(a), np.concatenate(b)
 
 
