@@ -38,6 +38,16 @@ def test_string_ids_and_keys(spark):
     assert [tuple(r) for r in copy("friend_profiles", [(5, "Ann", "X", 1, None)])] == [(new[5], None, None, 1, None)]
 
 
+def test_table_ids_are_encrypted_in_compiled_code(spark):
+    links = spark.createDataFrame([(5, 7), (7, None), (-3, 0)], TABLE_SCHEMAS["friend_links"])
+    copy = research_copy("friend_links", links, "s")
+    plan = copy._jdf.queryExecution().optimizedPlan().toString()
+    # One hash a round and id column; the only lambdas left are for the id that would become zero.
+    assert "aggregate(" not in plan and plan.count("Project [") >= 5
+    want = links.select(pseudonym(F.col("user_id"), "s"), pseudonym(F.col("friend_id"), "s")).collect()
+    assert [tuple(r) for r in copy.collect()] == [tuple(r) for r in want]
+
+
 def test_copy_keeps_rows_and_counts(spark, odd, tmp_path):
     spark.conf.set("spark.wallscope.output.dir", str(tmp_path))
     spark.conf.set(jobs.PSEUDONYM_SECRET, "made up for this test")

@@ -27,6 +27,29 @@ USER_COLUMNS: dict[str, list[str]] = {
 }
 
 
+#: Rounds of the cipher behind the pseudonyms.
+ROUNDS = 4
+
+
+def _turn(x: Column, i: int, secret: str) -> Column:
+    """Round ``i`` of the cipher: one half of ``x`` changed by a keyed SHA-256 of the other."""
+    half = x.bitwiseAND(0xFFFFFFFF) if i % 2 else F.shiftright(x, 32)
+    mask = F.conv(F.substring(F.sha2(F.concat_ws(":", F.lit(secret), F.lit(str(i)), half, F.lit(secret)), 256), 1, 8), 16, 10).cast("bigint")
+    return x.bitwiseXOR(F.shiftleft(mask.bitwiseAND(0x7FFFFFFF), 32) if i % 2 else mask)
+
+
+def _encrypt(x: Column, secret: str) -> Column:
+    for i in range(ROUNDS):
+        x = F.get(F.transform(F.array(x), lambda x: _turn(x, i, secret)), F.lit(0))
+    return x
+
+
+def _finish(made: Column, user_id: Column, secret: str) -> Column:
+    """The pseudonym, given what the rounds made of ``user_id``."""
+    # Zero is no user: the id that would become zero gets what zero would become.
+    return F.when(user_id > 0, F.when(made == 0, _encrypt(F.lit(0).cast("bigint"), secret)).otherwise(made)).otherwise(user_id)
+
+
 def pseudonym(user_id: Column, secret: str) -> Column:
     """Another positive BIGINT for each positive id, one to one; other ids stay.
 
@@ -34,18 +57,19 @@ def pseudonym(user_id: Column, secret: str) -> Column:
     changed by a keyed SHA-256 of the other. Whoever has the secret could turn
     it back, nobody else can.
     """
+    return F.get(F.transform(F.array(_encrypt(user_id, secret)), lambda made: _finish(made, user_id, secret)), F.lit(0))
 
-    def encrypt(x: Column) -> Column:
-        def turn(x: Column, i: Column) -> Column:
-            high, low = F.shiftright(x, 32), x.bitwiseAND(0xFFFFFFFF)
-            mask = F.conv(F.substring(F.sha2(F.concat_ws(":", F.lit(secret), i, F.when(i % 2 == 0, high).otherwise(low), F.lit(secret)), 256), 1, 8), 16, 10).cast("bigint")
-            return x.bitwiseXOR(F.when(i % 2 == 0, mask).otherwise(F.shiftleft(mask.bitwiseAND(0x7FFFFFFF), 32)))
 
-        return F.aggregate(F.array(*[F.lit(i) for i in range(4)]), x, turn)
+def _with_pseudonyms(df: DataFrame, ids: dict[str, Column], secret: str) -> DataFrame:
+    """``df`` and, for each name in ``ids``, a column with the :func:`pseudonym` of its id.
 
-    made = encrypt(user_id)
-    # Zero is no user: the id that would become zero gets what zero would become.
-    return F.when(user_id > 0, F.when(made == 0, encrypt(F.lit(0).cast("bigint"))).otherwise(made)).otherwise(user_id)
+    Each round is a projection of its own, so Spark compiles them all and works out each hash once.
+    """
+    df = df.select("*", *[x.alias(f"{name} id") for name, x in ids.items()])
+    df = df.select("*", *[F.when(F.col(f"`{name} id`") > 0, F.col(f"`{name} id`")).alias(name) for name in ids])
+    for i in range(ROUNDS):
+        df = df.withColumns({name: _turn(F.col(f"`{name}`"), i, secret) for name in ids})
+    return df.withColumns({name: _finish(F.col(f"`{name}`"), F.col(f"`{name} id`"), secret) for name in ids})
 
 
 def without_names(text: Column, secret: str) -> Column:
@@ -55,11 +79,15 @@ def without_names(text: Column, secret: str) -> Column:
     return F.when(F.contains(text, F.lit("[id")), F.array_join(parts, "")).otherwise(text)
 
 
-def _key(key: Column, users: tuple[int, ...], parts: int, secret: str) -> Column:
-    """A composite key with pseudonyms in the places ``users``; NULL unless all of these are plain ids."""
+#: Composite keys by table: their number of parts, and which of these are user ids.
+KEYS: dict[str, tuple[int, tuple[int, ...]]] = {"wall_likes": (3, (0, 2)), "group_subs": (2, (0,))}
+
+
+def _key(key: Column, made: dict[int, Column], parts: int) -> Column:
+    """A composite key with the pseudonyms ``made`` in their places; NULL unless all ids there are plain."""
     split = F.split(key, "_", -1)
-    plain = [F.get(split, F.lit(i)).rlike("^(-?[1-9][0-9]*|0)$") for i in users]
-    new = [pseudonym(F.get(split, F.lit(i)).try_cast("bigint"), secret).cast("string") if i in users else F.get(split, F.lit(i)) for i in range(parts)]
+    plain = [F.get(split, F.lit(i)).rlike("^(-?[1-9][0-9]*|0)$") for i in made]
+    new = [made[i].cast("string") if i in made else F.get(split, F.lit(i)) for i in range(parts)]
     return F.when(reduce(Column.__and__, plain) & (F.size(split) == parts), F.concat(*[x for n in new for x in (F.lit("_"), n)][1:]))
 
 
@@ -69,22 +97,24 @@ def research_copy(table: str, df: DataFrame, secret: str) -> DataFrame:
     The columns and their types stay too. String ids that don't parse become NULL.
     """
     types = dict(df.dtypes)
+    parts, users = KEYS.get(table, (0, ()))
+    ids = {f"new {c}": parse_id(c) if types.get(c) == "string" else F.col(c) for c in USER_COLUMNS[table]}
+    ids |= {f"new key {i}": F.get(F.split("key", "_", -1), F.lit(i)).try_cast("bigint") for i in users}
     new: dict[str, Column] = {}
     for column in USER_COLUMNS[table]:
         name, _, field = column.partition(".")
+        made = F.col(f"`new {column}`")
         if field:
-            new[name] = F.when(F.col(name).isNotNull(), F.col(name).withField(field, pseudonym(F.col(column), secret)))
+            new[name] = F.when(F.col(name).isNotNull(), F.col(name).withField(field, made))
         else:
-            new[name] = pseudonym(parse_id(name), secret).cast("string") if types[name] == "string" else pseudonym(F.col(name), secret)
+            new[name] = made.cast(types[name])
     if "text" in types:
         new["text"] = without_names(F.col("text"), secret)
-    if table == "wall_likes":
-        new["key"] = _key(F.col("key"), (0, 2), 3, secret)
-    if table == "group_subs":
-        new["key"] = _key(F.col("key"), (0,), 2, secret)
+    if users:
+        new["key"] = _key(F.col("key"), {i: F.col(f"`new key {i}`") for i in users}, parts)
     if table in ("friend_profiles", "follower_profiles"):
         new |= {name: F.lit(None).cast("string") for name in ("first_name", "last_name")}
-    return df.select(*[new.get(c, F.col(c)).alias(c) for c in df.columns])
+    return _with_pseudonyms(df, ids, secret).select(*[new.get(c, F.col(c)).alias(c) for c in df.columns])
 
 
 def copy_summary(table: str, copy: DataFrame) -> DataFrame:
