@@ -65,6 +65,15 @@ def test_core_numbers_equal_peeling(spark):
     assert max(core.values()) > 5 and friend_core_numbers(links(spark, [])).collect() == []
 
 
+def test_core_numbers_send_no_table_through_the_driver(spark):
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        got = friend_core_numbers(links(spark, [(1, 2), (2, 3), (3, 1), (3, 4)])).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted_rows(got) == [(1, 2, 2), (2, 2, 2), (3, 3, 2), (4, 1, 1)]
+
+
 def test_reach_stays_within_its_error(spark, sf001, odd):
     for folder in (sf001, odd):
         exact = {r[0]: r[1:] for r in duck_for(folder).execute(EXACT_FOLLOWER_REACH_SQL).fetchall()}

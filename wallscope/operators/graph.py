@@ -311,24 +311,36 @@ def core_numbers(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``(vertex, degree, core)`` for an undirected edge list: the largest k whose k-core holds the vertex.
 
     Starts from the degrees; then each vertex takes the largest k for which k of its neighbours have
-    k or more, until nothing changes (Lü et al., 2016). Neighbours are counted
-    by value, up to the vertex's own, so a popular vertex never gathers them all.
-    In a round only vertices next to a change are worked out anew.
+    k or more, until nothing changes (Lü et al., 2016). Each vertex keeps how many neighbours have
+    which value, up to its own, so a popular vertex never gathers them all, and only vertices that
+    change tell their neighbours. The pairs are partitioned once and kept, and no join
+    is a broadcast: what passes through the Spark driver doesn't grow with the graph.
     """
     pairs = store(_both_ways(_canonical(edges, a, b)), "pairs")
-    cores = store(pairs.groupBy("u").agg(F.count(F.lit(1)).alias("degree")).select("u", "degree", F.col("degree").alias("core"), F.lit(True).alias("changed")), "cores")
-    at_least = Window.partitionBy("u").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
-    while not cores.where("changed").isEmpty():
-        touched = pairs.join(cores.where("changed").select(F.col("u").alias("v")), "v", "left_semi").select("u").distinct()
-        near = pairs.join(touched, "u", "left_semi").join(cores.select("u", F.col("core").alias("own")), "u")
-        values = near.join(cores.select(F.col("u").alias("v"), "core"), "v").groupBy("u", F.least("core", "own").alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        new = values.withColumn("n", F.sum("n").over(at_least)).groupBy("u").agg(F.max(F.least("value", "n")).alias("new"))
-        core = F.coalesce("new", "core")
-        after = store(cores.join(new, "u", "left").select("u", "degree", core.alias("core"), (core < F.col("core")).alias("changed")), "cores")
-        discard(cores)
-        cores = after
+    links = pairs.repartition(shuffle_partitions(edges.sparkSession), "u").persist()
+    each, from_top = Window.partitionBy("u"), Window.partitionBy("u").orderBy(F.desc("value"))
+    one = F.lit(1).cast("bigint")
+    news, near = links.groupBy("u").agg(F.count(one).alias("value")).withColumn("n", one), None
+    while True:
+        told = links.join(news.hint("shuffle_hash"), "u").groupBy(F.col("v").alias("u"), "value").agg(F.sum("n").alias("n"))
+        told = told.withColumn("core", F.lit(None).cast("bigint"))
+        counts = near.select(told.columns).unionByName(told) if near else told
+        after = store(
+            counts.withColumn("was", F.coalesce(F.max("core").over(each), F.sum("n").over(each)))
+            .withColumn("core", F.max(F.least("value", F.sum("n").over(from_top))).over(each))
+            .groupBy("u", F.least("value", "core").alias("value"), "was", "core").agg(F.sum("n").alias("n")).where("n > 0"),
+            "near",
+        )
+        if near:
+            discard(near)
+        near = after
+        if not near.agg(F.bool_or(F.col("core") < F.col("was"))).first()[0]:
+            break
+        changed = near.where("core < was").groupBy("u").agg(F.max("was").alias("was"), F.max("core").alias("core"))
+        news = changed.select("u", F.inline(F.array(F.struct(F.col("core").alias("value"), one.alias("n")), F.struct(F.col("was").alias("value"), (-one).alias("n")))))
+    links.unpersist()
     discard(pairs)
-    return cores.select(F.col("u").alias("vertex"), "degree", "core")
+    return near.groupBy(F.col("u").alias("vertex")).agg(F.sum("n").alias("degree"), F.max("core").alias("core"))
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
