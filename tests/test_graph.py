@@ -3,10 +3,11 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.conftest import duck_for
 from wallscope.functions.ids import sql_parse_id
-from wallscope.operators.graph import communities
+from wallscope.operators.graph import _choices, communities
 from wallscope.plans import network
 
 
@@ -129,3 +130,14 @@ def test_communities_finds_planted_groups(spark):
 
 def test_communities_of_no_edges(spark):
     assert communities(spark.createDataFrame([], "a BIGINT, b BIGINT")).collect() == []
+
+
+def test_only_vertices_that_may_move_choose_a_community(spark):
+    """Made-up friendships 2 - 1 - 3: vertex 1 gains as much in either neighbour's community, and takes the smaller id."""
+    near = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (1, 3, 1), (3, 1, 1)], "u BIGINT, v BIGINT, w BIGINT")
+    alone = spark.createDataFrame([(1, 1, 2, 2), (2, 2, 1, 1), (3, 3, 1, 1)], "u BIGINT, c BIGINT, k BIGINT, size BIGINT")
+    got = _choices(near, alone, F.col("u") != 3, parts=2, total=4).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2, 2, True), (2, 2, 1, 1, True)]
+    together = alone.select("u", F.lit(1).cast("bigint").alias("c"), "k", F.lit(4).cast("bigint").alias("size"))
+    got = _choices(near, together, F.col("u") > 0, parts=2, total=4).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2, 1, False), (2, 1, 1, 1, False), (3, 1, 1, 1, False)]

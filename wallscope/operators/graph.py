@@ -8,14 +8,19 @@ not the history.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wallscope.operators.relational import shuffle_partitions
 from wallscope.sources.storage import discard, store, work_root
 
+LINKS_PER_TASK = 250_000  # of a graph whose communities are sought; a task sorts so many in memory
+
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Undirected edges as distinct ``(lo, hi)`` with ``lo < hi``."""
@@ -180,6 +185,7 @@ def communities(edges: DataFrame, a: str = "a", b: str = "b", min_gain: float =
     less than ``min_gain``. In a round about half of the vertices, chosen by hash, may move,
     since neighbours that move at once can swap places for ever. A level ends
     after ``max_rounds`` rounds or when under 1 % of the vertices would still move; later levels go on from there.
+    All links of one vertex are handled by one task.
     """
     pairs = _canonical(edges, a, b)
     weight = F.lit(1).cast("bigint").alias("w")
@@ -214,40 +220,75 @@ def communities(edges: DataFrame, a: str = "a", b: str = "b", min_gain: float =
 
 
 def _settled(links: DataFrame, total: int, max_rounds: int) -> DataFrame:
-    """``(u, c, k)``: the community and degree of each vertex after rounds of moves."""
+    """``(u, c, k)``: the community and degree of each vertex after rounds of moves.
+
+    The links are partitioned by one end once and kept. In a round only the vertices that may move
+    look at their neighbours' communities; the others do so when the moves are too few to go on for sure.
+    """
     labels = store(links.groupBy("u").agg(F.sum("w").alias("k")).select("u", F.col("u").alias("c"), "k"), "labels")
     vertices = labels.count()
-    near = store(links.where(F.col("u") != F.col("v")).join(labels.select("u", "k"), "u"), "near")
+    parts = 1 + links.count() // LINKS_PER_TASK
+    near = links.where(F.col("u") != F.col("v")).repartition(parts, "v").persist()
     for i in range(max_rounds):
         # Stored, so that adaptive execution can split the join at a large community.
         sizes = store(labels.groupBy("c").agg(F.sum("k").alias("size")), "sizes")
-        choices = (
-            near.join(labels.select(F.col("u").alias("v"), "c"), "v").select("u", "k", "c", "w", F.lit(False).alias("own"))
-            .unionByName(labels.select("u", "k", "c", F.lit(0).cast("bigint").alias("w"), F.lit(True).alias("own")))
-            .groupBy("u", "k", "c").agg(F.sum("w").alias("w"), F.bool_or("own").alias("own"))
-            .join(sizes, "c")
-        )
-        others = F.col("size") - F.when(F.col("own"), F.col("k")).otherwise(0)
-        gain = F.col("w") - F.col("k") * others / F.lit(float(total))
-        best = choices.withColumn("gain", gain).groupBy("u", "k").agg(
-            F.max(F.struct("gain", (-F.col("c")).alias("minus_c"))).alias("best"),
-            F.max(F.when(F.col("own"), F.struct("gain", "c"))).alias("stay"),
-        )
-        unsettled = F.col("best.gain") > F.col("stay.gain") + 1e-9
-        moves = unsettled & (F.xxhash64("u", F.lit(i)) % 2 == 0)
-        after = store(
-            best.select("u", F.when(moves, -F.col("best.minus_c")).otherwise(F.col("stay.c")).alias("c"), "k", unsettled.alias("unsettled")),
-            "labels",
+        sized = labels.join(sizes, "c")
+        may_move = F.xxhash64("u", F.lit(i)) % 2 == 0
+        moved = _choices(near, sized, may_move, parts, total).select(
+            "u", F.when(F.col("unsettled"), F.col("best")).otherwise(F.col("c")).alias("c"), "k", "unsettled"
         )
+        after = store(moved.unionByName(labels.where(~may_move).select("u", "c", "k", F.lit(False).alias("unsettled"))), "labels")
+        unsettled = after.where("unsettled").count()
+        if unsettled * 100 < vertices and i + 1 < max_rounds:
+            unsettled += _choices(near, sized, ~may_move, parts, total).where("unsettled").count()
         discard(sizes)
         discard(labels)
         labels = after
-        if labels.where("unsettled").count() * 100 < vertices:
+        if unsettled * 100 < vertices:
             break
-    discard(near)
+    near.unpersist()
     return labels
 
 
+def _choices(near: DataFrame, sized: DataFrame, asked: Column, parts: int, total: int) -> DataFrame:
+    """``(u, c, k, best, unsettled)`` of the vertices ``u`` that are asked: see :func:`_best_communities`."""
+    none = F.lit(0).cast("bigint")
+    told = near.where(asked).join(sized.select(F.col("u").alias("v"), "c", "size").hint("shuffle_hash"), "v")
+    own = sized.where(asked).select("u", "c", "size", none.alias("w"), "k")
+    return told.select("u", "c", "size", "w", none.alias("k")).unionByName(own).repartition(parts, "u").mapInArrow(
+        partial(_best_communities, total=total), "u BIGINT, c BIGINT, k BIGINT, best BIGINT, unsettled BOOLEAN"
+    )
+
+
+def _best_communities(batches: Iterator[pa.RecordBatch], total: int) -> Iterator[pa.RecordBatch]:
+    """Per vertex its community, its degree, the community that gains most, and whether that is better than staying.
+
+    Takes all rows ``(u, c, size, w, k)`` of some vertices: ``w`` links of ``u`` lead to community ``c``.
+    One row of each vertex, for its own community, has its degree ``k``; in the others it is 0.
+    """
+    rows = [b for b in batches if b.num_rows]
+    if not rows:
+        return
+    table = pa.Table.from_batches(rows)
+    u, c, size, w, k = (table[name].to_numpy() for name in ("u", "c", "size", "w", "k"))
+    order = np.lexsort((c, u))
+    u, c, size, w, k = u[order], c[order], size[order], w[order], k[order]
+    pair = np.flatnonzero(np.r_[True, (u[1:] != u[:-1]) | (c[1:] != c[:-1])])
+    w, k = np.add.reduceat(w, pair), np.add.reduceat(k, pair)
+    u, c, size = u[pair], c[pair], size[pair]
+    first = np.flatnonzero(np.r_[True, u[1:] != u[:-1]])
+    vertex = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(u)]))
+    own = np.flatnonzero(k)
+    gain = w - k[own][vertex] * (size - k) / float(total)
+    most = np.maximum.reduceat(gain, first)
+    top = np.flatnonzero(gain == most[vertex])
+    best = top[np.unique(vertex[top], return_index=True)[1]]  # of equal gains, the smallest community
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in (u[own], c[own], k[own], c[best], most > gain[own] + 1e-9)],
+        names=["u", "c", "k", "best", "unsettled"],
+    )
+
+
 def _modularity(links: DataFrame, total: int) -> float:
     """Modularity of a graph whose vertices are communities and whose loops hold their inner edges."""
     per = links.groupBy("u").agg(
