@@ -211,7 +211,7 @@ def _open_windows(rows: pa.RecordBatch, window: int):
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         whole = pa.RecordBatch.from_arrays([batch.column("row"), *batch.column("found").flatten()], ["row", "text", "doc", "shared", "repeated"])
-        for rows in pieces(whole, "text", 8 * MIB):
+        for rows in pieces(whole, "text", 2 * MIB):
             piece = _Piece(rows.column("text"))
             _, starts, ends = piece.matches(rows.column("shared"), rows.column("doc").to_numpy(zero_copy_only=False), window)
             at = piece.listed(rows.column("repeated"))[0]

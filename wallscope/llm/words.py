@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 MIB = 1 << 20
+#: Bytes whose words are hashed at once.
+BLOCK = MIB // 4
 
 #: Bytes as they are, and with A-Z turned into a-z.
 SAME = np.arange(256, dtype=np.uint8)
@@ -96,8 +98,17 @@ class Words:
         return np.arange(len(self.starts)) - np.repeat(self.first[:-1], self.counts)
 
     def hashes(self, seed: int = 1) -> np.ndarray:
-        """A 64-bit hash of each word's bytes."""
-        return run_hashes(_byte_values(seed)[self.data], self.starts, self.ends, seed)
+        """A 64-bit hash of each word's bytes.
+
+        Hashing takes many times the memory of the bytes, so it goes by blocks of whole words.
+        """
+        values, out, at = _byte_values(seed), np.zeros(len(self.starts), np.uint64), 0
+        while at < len(out):
+            begin = self.starts[at]
+            to = max(at + 1, int(np.searchsorted(self.ends, begin + BLOCK, side="right")))
+            out[at:to] = run_hashes(values[self.data[begin:self.ends[to - 1]]], self.starts[at:to] - begin, self.ends[at:to] - begin, seed)
+            at = to
+        return out
 
 
 def find_words(texts: pa.Array, part_of_word: np.ndarray = SPACED, letters: np.ndarray = SAME) -> Words:
@@ -155,12 +166,17 @@ def _byte_values(seed: int) -> np.ndarray:
 
 def joined_words(words: Words, kept: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of the kept words, each followed by one blank, and where each word begins and ends there."""
-    starts, sizes = words.starts, words.ends - words.starts + 1
+    starts, ends = words.starts, words.ends
     if kept is not None:
-        starts, sizes = starts[kept], sizes[kept]
-    to = np.concatenate([[0], np.cumsum(sizes)])
-    data = np.append(words.data, np.uint8(32))[np.arange(to[-1]) + np.repeat(starts - to[:-1], sizes)]
-    data[to[1:] - 1] = 32
+        starts, ends = starts[kept], ends[kept]
+    to = np.concatenate([[0], np.cumsum(ends - starts + 1)])
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    edges[starts] += 1
+    edges[ends] -= 1
+    letters = np.ones(to[-1], bool)
+    letters[to[1:] - 1] = False
+    data = np.full(to[-1], 32, np.uint8)
+    data[letters] = words.data[np.cumsum(edges[:-1], dtype=np.int8).view(bool)]
     return data, to[:-1], to[1:] - 1
 
 
